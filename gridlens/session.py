@@ -8,6 +8,7 @@ operators use ``try_*`` functions wherever a value may be invalid.
 from __future__ import annotations
 
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -53,14 +54,16 @@ def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
     setting is unset (tests and local runs), and is then registered on the
     session so that ``DataFrame.checkpoint`` writes to the same place.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        if fallback is None:
-            raise ValueError("spark.checkpoint.dir is unset and no fallback folder was given")
-        root = fallback
-        os.makedirs(root, exist_ok=True) if "://" not in root else None
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root
+    if fallback is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir is unset; a cluster must name a shared folder there")
+        # Single-machine session: a private scratch folder is shared by all of its tasks.
+        fallback = tempfile.mkdtemp(prefix="gridlens-checkpoints-")
+    if "://" not in fallback:
+        os.makedirs(fallback, exist_ok=True)
+    spark.conf.set("spark.checkpoint.dir", fallback)
+    spark.sparkContext.setCheckpointDir(fallback)
+    return fallback

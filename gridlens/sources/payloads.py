@@ -36,12 +36,15 @@ def json_array(body: Column, schema: T.ArrayType) -> Column:
     return F.when(F.ltrim(body).startswith("["), F.from_json(body, schema))
 
 
-def parse_minute_payloads(payloads: DataFrame) -> DataFrame:
-    """One raw reading row per record of each minute response, tagged with its meter."""
+def parse_minute_payloads(payloads: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One raw reading row per record of each minute response, tagged with its meter.
+
+    ``keep`` names request columns to carry along (e.g. ``fetched_at``).
+    """
     p = payloads.filter(F.col("kind") == "minute").select(
-        "request_id", "meter_id", json_array(F.col("body"), MINUTE_RECORD).alias("records"))
-    rows = p.select("request_id", "meter_id", F.posexplode("records").alias("record_index", "r"))
-    return rows.select(
+        "request_id", "meter_id", *keep, json_array(F.col("body"), MINUTE_RECORD).alias("records"))
+    rows = p.select("request_id", "meter_id", *keep, F.posexplode("records").alias("record_index", "r"))
+    return rows.select(*keep,
         "request_id",
         F.col("record_index").cast("int").alias("record_index"),
         "meter_id",
