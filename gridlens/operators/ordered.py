@@ -112,11 +112,13 @@ def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
                   weight: Column, name: str) -> DataFrame:
     """Add the running sum of ``weight`` per series in ``order`` (current row included).
 
+    NULL weights count as 0.
+
     Same scheme as ``with_position``: per-(series, bucket) totals become
     offsets, and the running sum is only taken within one bucket of one series.
     """
     keys = list(keys)
-    b = df.withColumn("_bucket", bucket).withColumn("_w", weight)
+    b = df.withColumn("_bucket", bucket).withColumn("_w", F.coalesce(weight, F.lit(0)))
     totals = b.groupBy(*keys, "_bucket").agg(F.sum("_w").alias("_t"))
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, "_bucket", F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_off"))

@@ -169,3 +169,102 @@ def meter_data_freshness(spark: SparkSession, root: str, as_of: str = "2026-04-1
     minutes = (F.unix_micros(t) - F.unix_micros("last_reading")) / 60_000_000
     return out.select("meter_id", "name", "last_reading", "last_received", minutes.alias("minutes_since"),
                       (F.col("last_reading").isNull() | (minutes > 60)).alias("is_stale"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names); the
+# tests compare the jobs above with these statements.
+
+# Clean readings: parse times, NaN to NULL, keep the latest landing per meter and instant.
+CLEAN_READINGS_SQL = r"""
+WITH std AS (
+  SELECT meter_id,
+    timezone('UTC', CASE
+      WHEN regexp_full_match(time, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})')
+        THEN try_cast(time AS TIMESTAMPTZ)
+      WHEN regexp_full_match(time, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+        THEN try_cast(time || '+00:00' AS TIMESTAMPTZ) END) AS timestamp_utc,
+    CASE WHEN isnan(a) THEN NULL ELSE a END AS active_power_W,
+    CASE WHEN isnan(rp) THEN NULL ELSE rp END AS reactive_power_VAr,
+    timezone('UTC', received_at) AS received_at, batch_id
+  FROM minute_readings
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY meter_id, timestamp_utc
+                               ORDER BY received_at DESC, batch_id DESC) AS rn
+  FROM std WHERE timestamp_utc IS NOT NULL
+)
+SELECT meter_id, timestamp_utc, active_power_W, reactive_power_VAr, received_at, batch_id
+FROM ranked WHERE rn = 1
+"""
+
+HOURLY_ROLLUP_SQL = f"""
+WITH clean AS ({CLEAN_READINGS_SQL})
+SELECT meter_id, date_trunc('hour', timestamp_utc) AS time, avg(active_power_W) AS active_power_W,
+       avg(reactive_power_VAr) AS reactive_power_VAr, count(*) AS n_readings
+FROM clean GROUP BY 1, 2
+"""
+
+METER_STATISTICS_SQL = f"""
+WITH clean AS ({CLEAN_READINGS_SQL})
+SELECT meter_id, avg(active_power_W) AS mean_power, max(active_power_W) AS max_power,
+       min(active_power_W) AS min_power, stddev_samp(active_power_W) AS std_power, count(*) AS total_readings,
+       min(timestamp_utc) AS first_ts, max(timestamp_utc) AS last_ts
+FROM clean GROUP BY meter_id
+"""
+
+MINUTE_COVERAGE_SQL = f"""
+WITH clean AS ({CLEAN_READINGS_SQL}), g AS (
+  SELECT meter_id, min(timestamp_utc) AS first_ts, max(timestamp_utc) AS last_ts, count(*) AS n_readings
+  FROM clean GROUP BY meter_id)
+SELECT meter_id, first_ts, last_ts, n_readings,
+       CAST(floor(epoch_us(last_ts - first_ts) / 60000000.0) AS BIGINT) AS span_minutes,
+       100 * (1 - n_readings / (floor(epoch_us(last_ts - first_ts) / 60000000.0) + 1)) AS missing_pct
+FROM g
+"""
+
+DAILY_BASE_LOAD_SQL = f"""
+WITH clean AS ({CLEAN_READINGS_SQL})
+SELECT meter_id, CAST(timestamp_utc AS DATE) AS date, min(active_power_W) AS base_load
+FROM clean WHERE active_power_W IS NOT NULL GROUP BY 1, 2
+"""
+
+DAILY_PEAKS_SQL = f"""
+WITH clean AS ({CLEAN_READINGS_SQL}), d AS (
+  SELECT meter_id, CAST(timestamp_utc AS DATE) AS date, timestamp_utc, active_power_W,
+         row_number() OVER (PARTITION BY meter_id, CAST(timestamp_utc AS DATE)
+                            ORDER BY active_power_W DESC, timestamp_utc) AS rn
+  FROM clean WHERE active_power_W IS NOT NULL)
+SELECT meter_id, date, active_power_W AS daily_max, timestamp_utc AS peak_ts, hour(timestamp_utc) AS peak_hour,
+       isodow(date) - 1 AS weekday, isodow(date) >= 6 AS is_weekend
+FROM d WHERE rn = 1
+"""
+
+WEEKEND_RATIO_SQL = f"""
+WITH clean AS ({CLEAN_READINGS_SQL}), g AS (
+  SELECT meter_id,
+         avg(CASE WHEN isodow(timestamp_utc) <= 5 THEN active_power_W END) AS weekday_mean,
+         avg(CASE WHEN isodow(timestamp_utc) >= 6 THEN active_power_W END) AS weekend_mean
+  FROM clean WHERE active_power_W IS NOT NULL GROUP BY meter_id)
+SELECT meter_id, weekday_mean, weekend_mean,
+       CASE WHEN weekday_mean <> 0 THEN weekend_mean / weekday_mean END AS weekend_ratio
+FROM g
+"""
+
+DAY_COMPLETENESS_SQL = f"""
+WITH clean AS ({CLEAN_READINGS_SQL}), d AS (
+  SELECT meter_id, CAST(timestamp_utc AS DATE) AS date, count(*) AS n FROM clean GROUP BY 1, 2)
+SELECT meter_id, count(*) AS observed_days, count(*) FILTER (WHERE n >= 1152) AS complete_days,
+       count(*) - count(*) FILTER (WHERE n >= 1152) AS dropped_days
+FROM d GROUP BY meter_id
+"""
+
+PARSE_WEATHER_SQL = r"""
+SELECT station_id,
+  timezone('UTC', CASE
+    WHEN regexp_full_match(referenceTime, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})')
+      THEN try_cast(referenceTime AS TIMESTAMPTZ)
+    WHEN regexp_full_match(referenceTime, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+      THEN try_cast(referenceTime || '+00:00' AS TIMESTAMPTZ) END) AS time,
+  CASE WHEN isnan(observations[1].value) THEN NULL ELSE observations[1].value END AS air_temperature
+FROM weather_observations
+WHERE time IS NOT NULL
+"""
