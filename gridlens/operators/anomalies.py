@@ -23,7 +23,7 @@ def _frame_stats(w: Window, rows: int, value: str):
 
 
 def spike_flags(clean: DataFrame, rows: int = 30, k: float = 3.0, short_rows: int = 5,
-                percentile: float = 0.99) -> DataFrame:
+                percentile: float = 0.99, step_changes: bool = True) -> DataFrame:
     """Per clean reading: rolling statistics, spike flags and step-change flags.
 
     * ``is_spike``: power above mean + k * sample deviation of the current and
@@ -32,7 +32,8 @@ def spike_flags(clean: DataFrame, rows: int = 30, k: float = 3.0, short_rows: in
       ``short_rows`` readings.  With the current reading in a frame of at most
       five, a z-score cannot exceed (n - 1) / sqrt(n) < 2, so both stay false.
     * ``is_rapid_increase`` / ``is_rapid_change``: the signed / absolute change
-      from the previous reading above the meter's exact 99th percentile.
+      from the previous reading above the meter's exact 99th percentile
+      (computed only with ``step_changes``; otherwise those columns are NULL / false).
     """
     lookback = max(rows, short_rows) - 1
     cols = {
@@ -44,9 +45,13 @@ def spike_flags(clean: DataFrame, rows: int = 30, k: float = 3.0, short_rows: in
     }
     x = ordered.apply_row_frames(clean.select("meter_id", TS, P), ["meter_id"], [TS], F.to_date(TS), lookback, cols)
     x = x.withColumn("change", F.col(P) - F.col("_prev")).withColumn("abs_change", F.abs(F.col("change")))
-    inc = ranks.exact_percentiles(x, ["meter_id"], "change", {"inc_threshold": percentile}).drop("n")
-    chg = ranks.exact_percentiles(x, ["meter_id"], "abs_change", {"chg_threshold": percentile}).drop("n")
-    x = x.join(inc, "meter_id", "left").join(chg, "meter_id", "left")
+    if step_changes:
+        inc = ranks.exact_percentiles(x, ["meter_id"], "change", {"inc_threshold": percentile}).drop("n")
+        chg = ranks.exact_percentiles(x, ["meter_id"], "abs_change", {"chg_threshold": percentile}).drop("n")
+        x = x.join(inc, "meter_id", "left").join(chg, "meter_id", "left")
+    else:
+        x = x.withColumn("inc_threshold", F.lit(None).cast("double")) \
+            .withColumn("chg_threshold", F.lit(None).cast("double"))
     p = F.col(P)
 
     def above(mean, std, kk):

@@ -108,16 +108,19 @@ def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str, probs: dic
     rows = []
     for name, p in probs.items():
         r = F.lit(float(p)) * (F.col("n") - 1)
-        rows.append(sizes.select(*keys, "n", F.lit(name).alias("_name"), r.alias("_r"),
-                                 F.floor(r).cast("bigint").alias("_lo_pos"), F.ceil(r).cast("bigint").alias("_hi_pos")))
+        for side, pos in (("lo", F.floor(r)), ("hi", F.ceil(r))):
+            rows.append(sizes.select(*keys, "n", F.lit(name).alias("_name"), F.lit(side).alias("_side"),
+                                     r.alias("_r"), pos.cast("bigint").alias("_q")))
     targets = rows[0]
     for extra in rows[1:]:
         targets = targets.unionByName(extra)
-    lo = values_at(ranked, keys, value, targets, "_lo_pos").withColumnRenamed("_val", "_lo_val")
-    hi = values_at(ranked, keys, value, targets.select(*keys, "_name", "_hi_pos"), "_hi_pos") \
-        .select(*keys, "_name", F.col("_val").alias("_hi_val"))
-    both = lo.join(hi, [*keys, "_name"])
+    # Both closest ranks of every probability are located in one pass.
+    found = values_at(ranked, keys, value, targets, "_q")
+    pair = found.groupBy(*keys, "n", "_name").agg(
+        F.max("_r").alias("_r"), F.min("_q").alias("_lo_pos"),
+        F.max(F.when(F.col("_side") == "lo", F.col("_val"))).alias("_lo_val"),
+        F.max(F.when(F.col("_side") == "hi", F.col("_val"))).alias("_hi_val"))
     frac = F.col("_r") - F.col("_lo_pos")
     interp = F.when(frac == 0, F.col("_lo_val")).otherwise(F.col("_lo_val") + frac * (F.col("_hi_val") - F.col("_lo_val")))
-    g = both.groupBy(*keys, "n").agg(*[F.max(F.when(F.col("_name") == name, interp)).alias(name) for name in probs])
+    g = pair.groupBy(*keys, "n").agg(*[F.max(F.when(F.col("_name") == name, interp)).alias(name) for name in probs])
     return g

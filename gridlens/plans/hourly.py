@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridlens.operators import quality, segments
 from gridlens.plans import inputs
+from gridlens.plans.minute import CLEAN_READINGS_SQL
 
 
 def detect_nulls(spark: SparkSession, root: str) -> DataFrame:
@@ -99,3 +100,13 @@ def last_n_readings(spark: SparkSession, root: str, n: int = 24) -> DataFrame:
                                                F.col("import").desc_nulls_last())
     return (h.withColumn("recency", F.row_number().over(w)).filter(F.col("recency") <= n)
             .select("meter_id", F.col("recency").cast("int").alias("recency"), "time", "import"))
+
+
+# Reference SQL (DuckDB) for day_completeness with its default threshold.
+DAY_COMPLETENESS_SQL = f"""
+WITH clean AS ({CLEAN_READINGS_SQL}), d AS (
+  SELECT meter_id, CAST(timestamp_utc AS DATE) AS date, count(*) AS n FROM clean GROUP BY 1, 2)
+SELECT meter_id, count(*) AS observed_days, count(*) FILTER (WHERE n >= 1152) AS complete_days,
+       count(*) - count(*) FILTER (WHERE n >= 1152) AS dropped_days
+FROM d GROUP BY meter_id
+"""

@@ -249,14 +249,6 @@ SELECT meter_id, weekday_mean, weekend_mean,
 FROM g
 """
 
-DAY_COMPLETENESS_SQL = f"""
-WITH clean AS ({CLEAN_READINGS_SQL}), d AS (
-  SELECT meter_id, CAST(timestamp_utc AS DATE) AS date, count(*) AS n FROM clean GROUP BY 1, 2)
-SELECT meter_id, count(*) AS observed_days, count(*) FILTER (WHERE n >= 1152) AS complete_days,
-       count(*) - count(*) FILTER (WHERE n >= 1152) AS dropped_days
-FROM d GROUP BY meter_id
-"""
-
 PARSE_WEATHER_SQL = r"""
 SELECT station_id,
   timezone('UTC', CASE

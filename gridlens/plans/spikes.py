@@ -9,16 +9,16 @@ from gridlens.operators import anomalies, profiles
 from gridlens.plans import inputs
 
 
-def _flags(spark: SparkSession, root: str) -> DataFrame:
-    return anomalies.spike_flags(inputs.clean(spark, root))
+def _flags(spark: SparkSession, root: str, step_changes: bool = True) -> DataFrame:
+    return anomalies.spike_flags(inputs.clean(spark, root), step_changes=step_changes)
 
 
 def rolling_spikes(spark: SparkSession, root: str) -> DataFrame:
-    return anomalies.rolling_spikes(_flags(spark, root))
+    return anomalies.rolling_spikes(_flags(spark, root, step_changes=False))
 
 
 def tiered_spikes(spark: SparkSession, root: str) -> DataFrame:
-    return anomalies.tiered_spikes(_flags(spark, root))
+    return anomalies.tiered_spikes(_flags(spark, root, step_changes=False))
 
 
 def rapid_increases(spark: SparkSession, root: str) -> DataFrame:
@@ -46,7 +46,7 @@ def spike_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_anomaly_days(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
-    return anomalies.top_anomaly_days(_flags(spark, root), k)
+    return anomalies.top_anomaly_days(_flags(spark, root, step_changes=False), k)
 
 
 def minute_load_report(spark: SparkSession, root: str) -> DataFrame:
@@ -58,7 +58,8 @@ def minute_load_report(spark: SparkSession, root: str) -> DataFrame:
         F.transform(F.array_sort(F.collect_list(F.struct("rank", "peak_hour"))), lambda s: s["peak_hour"])
         .alias("top_hours"))
     wk = profiles.weekend_ratio(clean)
-    sp = anomalies.spike_totals(anomalies.spike_flags(clean)).select("meter_id", "spike_count", "spike_pct")
+    sp = anomalies.spike_totals(anomalies.spike_flags(clean, step_changes=False)).select(
+        "meter_id", "spike_count", "spike_pct")
     out = load.join(cov, "meter_id").join(top, "meter_id", "left").join(wk, "meter_id", "left") \
         .join(sp, "meter_id", "left")
     return out.select("meter_id", "first_ts", "last_ts", "missing_pct", "peak_load", "mean_load", "base_load",
