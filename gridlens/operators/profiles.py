@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gridlens.functions.calendar import calendar_columns, is_weekend, minute_of_day, weekday
 from gridlens.operators import ranks
+from gridlens.operators.readings import CLEAN_MEASURES
 
 P = "active_power_W"
 TS = "timestamp_utc"
@@ -189,3 +190,11 @@ def representative_days(clean: DataFrame, min_rows: int = 1380) -> DataFrame:
     g = d.groupBy("meter_id").agg(F.min(F.when(~we, F.col("date"))).alias("weekday_date"),
                                   F.min(F.when(we, F.col("date"))).alias("weekend_date"))
     return meters.join(g, "meter_id", "left")
+
+
+def latest_reading(clean: DataFrame, as_of: str, minutes: int = 5) -> DataFrame:
+    """Each meter's newest clean reading in the ``minutes`` up to ``as_of``; meters without one are absent."""
+    t = F.to_timestamp(F.lit(as_of))
+    recent = clean.filter((F.col(TS) >= t - F.expr(f"INTERVAL {int(minutes)} MINUTES")) & (F.col(TS) <= t))
+    best = recent.groupBy("meter_id").agg(F.max_by(F.struct(TS, *CLEAN_MEASURES), F.col(TS)).alias("r"))
+    return best.select("meter_id", f"r.{TS}", *[f"r.{m}" for m in CLEAN_MEASURES])

@@ -139,6 +139,10 @@ def representative_days(spark: SparkSession, root: str, min_rows: int = 1380) ->
     return profiles.representative_days(inputs.clean(spark, root), min_rows)
 
 
+def latest_reading(spark: SparkSession, root: str, as_of: str = "2026-04-05 12:00:00") -> DataFrame:
+    return profiles.latest_reading(inputs.clean(spark, root), as_of)
+
+
 def hour_of_day_profile(spark: SparkSession, root: str) -> DataFrame:
     return profiles.hour_of_day_profile(inputs.hourly(spark, root))
 
