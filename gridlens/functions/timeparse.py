@@ -13,35 +13,28 @@ from pyspark.sql import functions as F
 ISO_ZONED = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
 # Zone-less 'YYYY-MM-DD HH:MM:SS', read as UTC.
 PLAIN_UTC = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+# Either of the two shapes above, in one expression.
+INSTANT_SHAPES = r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})| \d{2}:\d{2}:\d{2})$"
 # ISO date-time with an offset or Z, as written by building services (fraction optional).
 ISO_OFFSET_LOCAL = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?)(Z|[+-]\d{2}:\d{2})$"
 
-_ZONED_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
-_LOCAL_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _micros_only(s: Column) -> Column:
-    """Spark keeps microseconds; drop any further fraction digits before parsing."""
-    return F.regexp_replace(s, r"(\.\d{6})\d+", "$1")
-
-
 def parse_instant(c: Column | str) -> Column:
     """Parse reading-time text into a UTC instant, NULL when it is not a valid time.
 
     Accepted: ``2026-03-02T10:15:23.412Z``, ``2026-03-02T10:15:23+01:00`` (converted
     to UTC) and ``2026-03-02 10:15:23`` (no zone, read as UTC).  Impossible
-    dates, empty text and anything else give NULL.
+    dates, empty text and anything else give NULL.  One regular expression
+    admits exactly these shapes; Spark's native string-to-timestamp cast then
+    does the parsing (zone-less text is read in the session zone, pinned to UTC
+    by ``gridlens.session.ensure_utc``).
     """
     s = _col(c)
-    zoned = F.try_to_timestamp(_micros_only(s), F.lit(_ZONED_FORMAT))
-    plain = F.try_to_timestamp(F.concat(F.regexp_replace(s, " ", "T"), F.lit("Z")), F.lit(_ZONED_FORMAT))
-    return (F.when(s.rlike(ISO_ZONED), zoned)
-            .when(s.rlike(PLAIN_UTC), plain)
-            .cast("timestamp"))
+    return F.when(s.rlike(INSTANT_SHAPES), s.try_cast("timestamp"))
 
 
 def parse_wall_clock(c: Column | str) -> Column:
@@ -52,9 +45,7 @@ def parse_wall_clock(c: Column | str) -> Column:
     """
     s = _col(c)
     local = F.regexp_extract(s, ISO_OFFSET_LOCAL, 1)
-    parsed = F.try_to_timestamp(_micros_only(local), F.lit(_LOCAL_FORMAT))
-    # The session zone is UTC (see gridlens.session), so the cast keeps the written digits.
-    return F.when(s.rlike(ISO_OFFSET_LOCAL), parsed.cast("timestamp_ntz"))
+    return F.when(s.rlike(ISO_OFFSET_LOCAL), local.try_cast("timestamp_ntz"))
 
 
 def nan_to_null(c: Column | str) -> Column:

@@ -46,9 +46,15 @@ def spike_flags(clean: DataFrame, rows: int = 30, k: float = 3.0, short_rows: in
     x = ordered.apply_row_frames(clean.select("meter_id", TS, P), ["meter_id"], [TS], F.to_date(TS), lookback, cols)
     x = x.withColumn("change", F.col(P) - F.col("_prev")).withColumn("abs_change", F.abs(F.col("change")))
     if step_changes:
-        inc = ranks.exact_percentiles(x, ["meter_id"], "change", {"inc_threshold": percentile}).drop("n")
-        chg = ranks.exact_percentiles(x, ["meter_id"], "abs_change", {"chg_threshold": percentile}).drop("n")
-        x = x.join(inc, "meter_id", "left").join(chg, "meter_id", "left")
+        # Both thresholds in one pass: the signed and absolute changes are stacked under a kind key.
+        stacked = x.select("meter_id", F.explode(F.array(
+            F.struct(F.lit("inc").alias("kind"), F.col("change").alias("v")),
+            F.struct(F.lit("chg").alias("kind"), F.col("abs_change").alias("v")))).alias("s"))
+        q = ranks.exact_percentiles(stacked.select("meter_id", "s.kind", "s.v"), ["meter_id", "kind"], "v",
+                                    {"t": percentile})
+        thr = q.groupBy("meter_id").agg(F.max(F.when(F.col("kind") == "inc", F.col("t"))).alias("inc_threshold"),
+                                        F.max(F.when(F.col("kind") == "chg", F.col("t"))).alias("chg_threshold"))
+        x = x.join(thr, "meter_id", "left")
     else:
         x = x.withColumn("inc_threshold", F.lit(None).cast("double")) \
             .withColumn("chg_threshold", F.lit(None).cast("double"))

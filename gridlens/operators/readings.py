@@ -59,9 +59,11 @@ def latest_landing(standardized: DataFrame) -> DataFrame:
     Rows still tied are whole-row copies, so taking the maximal struct is exact
     and independent of batch order.  Rows without a time are left out.
     """
-    s = standardized.filter(F.col("timestamp_utc").isNotNull())
-    best = s.groupBy("meter_id", "timestamp_utc").agg(
+    # Rows without a time form one group per meter and are dropped after the aggregate,
+    # so the time is parsed once (a filter before it would repeat the parse).
+    best = standardized.groupBy("meter_id", "timestamp_utc").agg(
         F.max(F.struct("received_at", "batch_id", *CLEAN_MEASURES)).alias("b"))
+    best = best.filter(F.col("timestamp_utc").isNotNull())
     return best.select("meter_id", "timestamp_utc", *[F.col(f"b.{m}").alias(m) for m in CLEAN_MEASURES],
                        F.col("b.received_at").alias("received_at"), F.col("b.batch_id").alias("batch_id"))
 

@@ -1,21 +1,62 @@
 """Shared inputs of the jobs, built from the landed tables under a root folder.
 
-Each function returns a lazy DataFrame; jobs that need the same input build
-the same plan, and Spark reuses exchanges within a query.
+The two inputs that most jobs reuse, the clean minute readings and the model
+hours, are written once as tables under ``spark.checkpoint.dir`` and read
+back: a job's plan then starts from a compact Parquet table instead of
+repeating the parsing, de-duplication and joins in every branch, and the
+lineage is cut.  A written table is keyed by a fingerprint of its input files
+(path, size, modification time), so changed inputs give a new table.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.operators import readings
+from gridlens.session import checkpoint_root
 from gridlens.sources import payloads
-from gridlens.sources.tables import read_table
+from gridlens.sources.tables import read_table, table_path
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the files under ``paths`` (names, sizes, modification times)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for p in paths:
+        hp = jvm.org.apache.hadoop.fs.Path(p)
+        fs = hp.getFileSystem(conf)
+        if not fs.exists(hp):
+            parts.append(f"{p}:missing")
+            continue
+        files = fs.listFiles(hp, True)
+        while files.hasNext():
+            st = files.next()
+            parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+    return hashlib.sha256("|".join(sorted(parts)).encode()).hexdigest()[:24]
+
+
+def materialized(spark: SparkSession, name: str, root: str, tables: list[str], build) -> DataFrame:
+    """The table ``build()`` returns, written once under the checkpoint folder and read back."""
+    key = fingerprint(spark, [table_path(root, t) for t in tables])
+    path = f"{checkpoint_root(spark).rstrip('/')}/gridlens-tables/{name}-{key}"
+    jvm = spark.sparkContext._jvm
+    done = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    if not done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done):
+        build().write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def clean_plan(spark: SparkSession, root: str) -> DataFrame:
+    """The clean readings as a plan over the landed table (no written table)."""
+    return readings.clean_readings(read_table(spark, root, "minute_readings"))
 
 
 def clean(spark: SparkSession, root: str) -> DataFrame:
     """Clean minute readings: one row per meter and instant, latest landing wins."""
-    return readings.clean_readings(read_table(spark, root, "minute_readings"))
+    return materialized(spark, "clean-minutes", root, ["minute_readings"], lambda: clean_plan(spark, root))
 
 
 def standardized(spark: SparkSession, root: str) -> DataFrame:
@@ -42,7 +83,10 @@ def hourly_temperature(spark: SparkSession, root: str) -> DataFrame:
 
 
 def model_hours(spark: SparkSession, root: str) -> DataFrame:
-    return readings.model_hours(hourly_temperature(spark, root))
+    """One row per meter and hour with consumption and temperature (a written table)."""
+    tables = ["hourly_measures", "meter_payloads", "weather_observations", "meter_registry"]
+    return materialized(spark, "model-hours", root, tables,
+                        lambda: readings.model_hours(hourly_temperature(spark, root)))
 
 
 def rollup(spark: SparkSession, root: str) -> DataFrame:

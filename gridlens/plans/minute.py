@@ -22,7 +22,7 @@ def ingest_minute_readings(spark: SparkSession, root: str) -> DataFrame:
 
 def merge_minute_batches(spark: SparkSession, root: str) -> DataFrame:
     """The clean readings table: one row per meter and instant, latest landing wins."""
-    return inputs.clean(spark, root)
+    return inputs.clean_plan(spark, root)
 
 
 def parse_minute_payloads(spark: SparkSession, root: str) -> DataFrame:
