@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridlens.operators import quality, segments
 from gridlens.plans import inputs
-from gridlens.plans.minute import CLEAN_READINGS_SQL
+from gridlens.plans.minute import CLEAN_READINGS_SQL, HOURLY_SERIES_SQL
 
 
 def detect_nulls(spark: SparkSession, root: str) -> DataFrame:
@@ -110,3 +110,73 @@ SELECT meter_id, count(*) AS observed_days, count(*) FILTER (WHERE n >= 1152) AS
        count(*) - count(*) FILTER (WHERE n >= 1152) AS dropped_days
 FROM d GROUP BY meter_id
 """
+
+
+DETECT_NULLS_SQL = f"""
+WITH s AS ({HOURLY_SERIES_SQL})
+SELECT meter_id, time, "import", 'null_value' AS anomaly_type, 'high' AS anomaly_severity FROM s WHERE "import" IS NULL
+"""
+
+DETECT_NEGATIVES_SQL = f"""
+WITH s AS ({HOURLY_SERIES_SQL})
+SELECT meter_id, time, "import", 'negative_value' AS anomaly_type, 'high' AS anomaly_severity FROM s WHERE "import" < 0
+"""
+
+DETECT_MISSING_HOURS_SQL = f"""
+WITH s AS ({HOURLY_SERIES_SQL}), b AS (
+  SELECT meter_id, date_trunc('hour', min(time)) AS lo,
+         CASE WHEN date_trunc('hour', max(time)) = max(time) THEN max(time)
+              ELSE date_trunc('hour', max(time)) + INTERVAL 1 HOUR END AS hi
+  FROM s GROUP BY meter_id
+), grid AS (
+  SELECT meter_id, unnest(generate_series(lo, hi, INTERVAL 1 HOUR)) AS time FROM b
+)
+SELECT g.meter_id, g.time, CAST(NULL AS DOUBLE) AS "import", 'missing_hour' AS anomaly_type, 'medium' AS anomaly_severity
+FROM grid g ANTI JOIN s ON s.meter_id = g.meter_id AND s.time = g.time
+"""
+
+QUALITY_BY_METER_SQL = f"""
+WITH s AS ({HOURLY_SERIES_SQL}), g AS (
+  SELECT meter_id, count(*) AS total_rows, count(*) FILTER (WHERE "import" IS NULL) AS null_count,
+         count(*) FILTER (WHERE "import" < 0) AS negative_count, count(DISTINCT time) AS present,
+         date_trunc('hour', min(time)) AS lo,
+         CASE WHEN date_trunc('hour', max(time)) = max(time) THEN max(time)
+              ELSE date_trunc('hour', max(time)) + INTERVAL 1 HOUR END AS hi
+  FROM s GROUP BY meter_id
+), e AS (
+  SELECT *, CAST((epoch_us(hi) - epoch_us(lo)) / 3600000000 AS BIGINT) + 1 AS expected_hours FROM g
+)
+SELECT meter_id, total_rows, null_count, negative_count, expected_hours - present AS missing_count, expected_hours,
+       100.0 * null_count / total_rows AS null_pct, 100.0 * negative_count / total_rows AS negative_pct,
+       100.0 * (expected_hours - present) / expected_hours AS missing_pct
+FROM e
+"""
+
+QUALITY_SUMMARY_SQL = f"""
+WITH q AS ({QUALITY_BY_METER_SQL}), t AS (
+  SELECT coalesce(sum(total_rows), 0)::BIGINT AS total_rows, coalesce(sum(null_count), 0)::BIGINT AS null_count,
+         coalesce(sum(negative_count), 0)::BIGINT AS negative_count,
+         coalesce(sum(missing_count), 0)::BIGINT AS missing_count,
+         coalesce(sum(expected_hours), 0)::BIGINT AS expected_hours FROM q)
+SELECT *, CASE WHEN total_rows <> 0 THEN 100.0 * null_count / total_rows END AS null_pct,
+       CASE WHEN total_rows <> 0 THEN 100.0 * negative_count / total_rows END AS negative_pct,
+       CASE WHEN expected_hours <> 0 THEN 100.0 * missing_count / expected_hours END AS missing_pct
+FROM t
+"""
+
+GAP_REPORT_SQL = f"""
+WITH s AS ({HOURLY_SERIES_SQL}), d AS (
+  SELECT meter_id, epoch_us(time - lag(time) OVER (PARTITION BY meter_id ORDER BY time)) / 3600000000.0 AS h FROM s)
+SELECT meter_id, count(*) AS n_rows, count(*) FILTER (WHERE h > 1.5) AS gap_count,
+       max(h) FILTER (WHERE h > 1.5) AS largest_gap_hours
+FROM d GROUP BY meter_id
+"""
+
+REGISTER_DELTA_SQL = f"""
+WITH s AS ({HOURLY_SERIES_SQL})
+SELECT meter_id, startTime AS timestamp, "import" AS active_power,
+       (endMeasureImport - startMeasureImport) / 3600 AS phase1_current,
+       (endMeasureImport - startMeasureImport) / 3600 AS phase2_current,
+       (endMeasureImport - startMeasureImport) / 3600 AS phase3_current
+FROM s
+"""

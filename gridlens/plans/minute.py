@@ -264,3 +264,51 @@ SELECT station_id,
 FROM weather_observations
 WHERE time IS NOT NULL
 """
+
+# Hourly series: the hourly export plus the records of valid hourly responses, repeats counted once.
+HOURLY_SERIES_SQL = r"""
+WITH rec AS (
+  SELECT meter_id, unnest(from_json(CAST(body AS JSON),
+    '[{"startTime":"VARCHAR","endTime":"VARCHAR","duration":"DOUBLE","startMeasureImport":"DOUBLE",
+       "endMeasureImport":"DOUBLE","startMeasureExport":"DOUBLE","endMeasureExport":"DOUBLE",
+       "import":"DOUBLE","export":"DOUBLE"}]')) AS r
+  FROM meter_payloads
+  WHERE kind = 'hourly' AND json_valid(body) AND json_type(CAST(body AS JSON)) = 'ARRAY'
+), parsed AS (
+  SELECT meter_id,
+    timezone('UTC', CASE
+      WHEN regexp_full_match(r.startTime, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})')
+        THEN try_cast(r.startTime AS TIMESTAMPTZ)
+      WHEN regexp_full_match(r.startTime, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+        THEN try_cast(r.startTime || '+00:00' AS TIMESTAMPTZ) END) AS startTime,
+    timezone('UTC', CASE
+      WHEN regexp_full_match(r.endTime, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})')
+        THEN try_cast(r.endTime AS TIMESTAMPTZ)
+      WHEN regexp_full_match(r.endTime, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+        THEN try_cast(r.endTime || '+00:00' AS TIMESTAMPTZ) END) AS endTime,
+    r.duration, r.startMeasureImport, r.endMeasureImport, r.startMeasureExport, r.endMeasureExport,
+    r.import, r.export
+  FROM rec
+), landed AS (
+  SELECT meter_id, timezone('UTC', startTime) AS startTime, timezone('UTC', endTime) AS endTime,
+    CASE WHEN isnan(duration) THEN NULL ELSE duration END AS duration,
+    CASE WHEN isnan(startMeasureImport) THEN NULL ELSE startMeasureImport END AS startMeasureImport,
+    CASE WHEN isnan(endMeasureImport) THEN NULL ELSE endMeasureImport END AS endMeasureImport,
+    CASE WHEN isnan(startMeasureExport) THEN NULL ELSE startMeasureExport END AS startMeasureExport,
+    CASE WHEN isnan(endMeasureExport) THEN NULL ELSE endMeasureExport END AS endMeasureExport,
+    CASE WHEN isnan("import") THEN NULL ELSE "import" END AS "import",
+    CASE WHEN isnan(export) THEN NULL ELSE export END AS export
+  FROM hourly_measures
+), rows AS (
+  SELECT DISTINCT * FROM (SELECT * FROM landed UNION ALL SELECT * FROM parsed) WHERE startTime IS NOT NULL
+)
+SELECT *, date_trunc('hour', startTime) AS time FROM rows
+"""
+
+INGEST_HOURLY_MEASURES_SQL = HOURLY_SERIES_SQL
+
+HOUR_OF_DAY_PROFILE_SQL = f"""
+WITH s AS ({HOURLY_SERIES_SQL})
+SELECT meter_id, hour(time) AS hour, avg("import") AS mean_import, max("import") AS max_import, count(*) AS n_rows
+FROM s GROUP BY 1, 2
+"""

@@ -18,6 +18,15 @@ CASES = {
     "weekend_ratio": (minute.weekend_ratio, minute.WEEKEND_RATIO_SQL),
     "day_completeness": (hourly.day_completeness, hourly.DAY_COMPLETENESS_SQL),
     "parse_weather": (minute.parse_weather, minute.PARSE_WEATHER_SQL),
+    "ingest_hourly_measures": (minute.ingest_hourly_measures, minute.INGEST_HOURLY_MEASURES_SQL),
+    "hour_of_day_profile": (minute.hour_of_day_profile, minute.HOUR_OF_DAY_PROFILE_SQL),
+    "detect_nulls": (hourly.detect_nulls, hourly.DETECT_NULLS_SQL),
+    "detect_negatives": (hourly.detect_negatives, hourly.DETECT_NEGATIVES_SQL),
+    "detect_missing_hours": (hourly.detect_missing_hours, hourly.DETECT_MISSING_HOURS_SQL),
+    "quality_by_meter": (hourly.quality_by_meter, hourly.QUALITY_BY_METER_SQL),
+    "quality_summary": (hourly.quality_summary, hourly.QUALITY_SUMMARY_SQL),
+    "gap_report": (hourly.gap_report, hourly.GAP_REPORT_SQL),
+    "register_delta": (hourly.register_delta, hourly.REGISTER_DELTA_SQL),
 }
 
 
