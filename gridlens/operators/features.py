@@ -91,11 +91,10 @@ def peak_hour_label(assigned: DataFrame) -> DataFrame:
     lab = x.groupBy(*key).agg(F.min_by("hour", F.struct(-F.col("import"), F.col("time"))).alias("_label"))
     last = a.groupBy(*key).agg(F.max("hour").alias("_last"))
     groups = last.join(lab, key, "left")
-    # One row, so broadcasting it is bounded.
-    any_label = groups.agg(F.max(F.col("_label").isNotNull().cast("int")).alias("_any")).withColumn("_k", F.lit(1))
-    g = groups.withColumn("_k", F.lit(1)).join(F.broadcast(any_label), "_k")
-    g = g.select(*key, F.when(F.coalesce(F.col("_any"), F.lit(0)) == 1, F.col("_label"))
-                 .otherwise(F.col("_last")).cast("int").alias("peak_hour"))
+    # Whether any group has a label at all: a scalar subquery, evaluated once.
+    any_label = groups.agg(F.coalesce(F.max(F.col("_label").isNotNull().cast("int")), F.lit(0))).scalar()
+    g = groups.select(*key, F.when(any_label == 1, F.col("_label"))
+                      .otherwise(F.col("_last")).cast("int").alias("peak_hour"))
     return a.join(g, key).select("meter_id", "time", "interval_id", "peak_hour")
 
 

@@ -212,10 +212,10 @@ def forest_forecast(days: DataFrame, split: DataFrame, features: list[str], targ
     out = test.select("meter_id", "date", *[c for t, stem in targets.items()
                                             for c in (F.col(t).cast("double").alias(f"actual_{stem}"),
                                                       F.col(f"predicted_{stem}"))])
-    # One row of errors over all test rows, broadcast back (its size is fixed).
-    errors = out.agg(*[F.avg(F.abs(F.col(f"actual_{stem}") - F.col(f"predicted_{stem}"))).alias(f"mae_{stem}")
-                       for stem in targets.values()]).withColumn("_k", F.lit(1))
-    return out.withColumn("_k", F.lit(1)).join(F.broadcast(errors), "_k").drop("_k")
+    # Mean absolute errors over all test rows, as scalar subqueries evaluated once.
+    maes = [out.agg(F.avg(F.abs(F.col(f"actual_{stem}") - F.col(f"predicted_{stem}")))).scalar().alias(f"mae_{stem}")
+            for stem in targets.values()]
+    return out.select("*", *maes)
 
 
 def save_artifact(path: str, intervals: DataFrame, thresholds: DataFrame, models: IntervalModels) -> str:
