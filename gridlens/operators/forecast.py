@@ -256,3 +256,20 @@ def artifact_exists(spark: SparkSession, path: str) -> bool:
         return spark.read.text(f"{path}/manifest").first() is not None
     except Exception:
         return False
+
+
+def forecast_overlay(last_rows: DataFrame, thresholds: DataFrame, warnings: DataFrame) -> DataFrame:
+    """The data of the forecast chart: recent rows, the base threshold, and one point per warned peak.
+
+    ``last_rows`` is ``meter_id, time, import`` (e.g. the last 24 hourly rows);
+    each warning becomes a point at the meter's last time plus its minutes until
+    the peak, valued at the predicted total.
+    """
+    history = last_rows.join(thresholds, "meter_id", "left").select(
+        "meter_id", F.lit("history").alias("kind"), "time", F.col("import").alias("value"), "threshold")
+    last = last_rows.groupBy("meter_id").agg(F.max("time").alias("_last"))
+    points = warnings.join(last, "meter_id").join(thresholds, "meter_id", "left").select(
+        "meter_id", F.lit("forecast").alias("kind"),
+        F.timestamp_micros(F.unix_micros("_last") + F.col("minutes_until_peak") * 60_000_000).alias("time"),
+        F.col("total_predicted_peak").alias("value"), "threshold")
+    return history.unionByName(points)

@@ -118,3 +118,14 @@ def anomaly_samples(findings: DataFrame, k: int = 5) -> DataFrame:
     return top.join(counts, "anomaly_type").select(
         "anomaly_type", F.col("sample_rank").cast("int").alias("sample_rank"), "meter_id", "time", "import",
         F.greatest(F.col("_n") - k, F.lit(0)).cast("bigint").alias("remaining"))
+
+
+def anomaly_timeline(findings: DataFrame) -> DataFrame:
+    """Each finding's 0-based index in time order within its type and meter, with the type's count.
+
+    A meter's findings of one type are at most its hours, so the window is bounded by a meter's span.
+    """
+    w = Window.partitionBy("anomaly_type", "meter_id").orderBy("time")
+    counts = findings.groupBy("anomaly_type").agg(F.count(F.lit(1)).alias("type_count"))
+    return findings.withColumn("index", (F.row_number().over(w) - 1).cast("bigint")).join(counts, "anomaly_type") \
+        .select("anomaly_type", "meter_id", "time", "import", "index", "type_count")

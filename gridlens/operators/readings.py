@@ -185,3 +185,56 @@ def asof_temperature(clean: DataFrame, weather: DataFrame, registry: DataFrame,
     out = out.join(last, (out["_station"] == last["_lst"]) & (out[ts] >= last["_lfrom"]), "left")
     temp = F.when(F.col("_from").isNotNull(), F.col("_closed_t")).otherwise(F.col("_open_t"))
     return out.select(*clean.columns, temp.alias("air_temperature"))
+
+
+def standardize(df: DataFrame, column_map: dict[str, str], keep: list[str] | None = None,
+                time_columns: tuple[str, ...] = ()) -> DataFrame:
+    """Keep the listed columns that exist, rename them and type them; no row is dropped.
+
+    ``time_columns`` (source names) are parsed as instants; other numeric
+    columns fold NaN into NULL.
+    """
+    keep = keep if keep is not None else list(column_map)
+    cols = []
+    for c in keep:
+        if c not in df.columns:
+            continue
+        out = column_map.get(c, c)
+        if c in time_columns:
+            cols.append(parse_instant(F.col(c)).alias(out))
+        elif dict(df.dtypes)[c] in ("double", "float"):
+            cols.append(nan_to_null(F.col(c)).alias(out))
+        else:
+            cols.append(F.col(c).alias(out))
+    return df.select(*cols)
+
+
+def select_meters(df: DataFrame, meter_ids: list[str] | str, key: str = "meter_id") -> DataFrame:
+    """Rows of one meter or of a list of meters (exact match)."""
+    ids = [meter_ids] if isinstance(meter_ids, str) else list(meter_ids)
+    return df.filter(F.col(key).isin(ids))
+
+
+def time_range(df: DataFrame, ts: str, date_from: str, date_to: str) -> DataFrame:
+    """Rows with ``date_from <= ts < date_to`` (half-open; NULL times excluded)."""
+    return df.filter((F.col(ts) >= F.to_timestamp(F.lit(date_from))) & (F.col(ts) < F.to_timestamp(F.lit(date_to))))
+
+
+def trailing_window(df: DataFrame, ts: str, as_of: str, hours: int = 24) -> DataFrame:
+    """Rows of the last ``hours`` hours up to ``as_of`` (both ends included)."""
+    t = F.to_timestamp(F.lit(as_of))
+    return df.filter(F.col(ts).between(t - F.expr(f"INTERVAL {int(hours)} HOURS"), t))
+
+
+def append_readings(first: DataFrame, *more: DataFrame) -> DataFrame:
+    """Union by column name, keeping duplicates; columns missing on one side become NULL."""
+    out = first
+    for m in more:
+        out = out.unionByName(m, allowMissingColumns=True)
+    return out
+
+
+def distinct_meters(df: DataFrame, key: str = "meter_id") -> DataFrame:
+    """The distinct meter ids, each with the number of meters (one small aggregate)."""
+    ids = df.select(key).distinct()
+    return ids.select(key, ids.agg(F.count(F.lit(1))).scalar().alias("n_meters"))

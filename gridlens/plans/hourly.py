@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridlens.operators import quality, segments
+from gridlens.operators import quality, readings, segments
 from gridlens.plans import inputs
 from gridlens.plans.minute import CLEAN_READINGS_SQL, HOURLY_SERIES_SQL
 
@@ -49,6 +49,16 @@ def quality_report_findings(spark: SparkSession, root: str) -> DataFrame:
     return quality.detect_all(inputs.rollup(spark, root), value="active_power_W")
 
 
+def anomaly_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """The plotted data of the audit: each finding's index in time order per type and meter."""
+    return quality.anomaly_timeline(quality.detect_all(inputs.hourly(spark, root)))
+
+
+def distinct_meters(spark: SparkSession, root: str) -> DataFrame:
+    """The meters present in the hourly series and their number."""
+    return readings.distinct_meters(inputs.hourly(spark, root))
+
+
 def gap_report(spark: SparkSession, root: str) -> DataFrame:
     return segments.gap_report(inputs.hourly(spark, root))
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from gridlens.operators import features, forecast, segments
 from gridlens.operators.forecast import LIMITED, BoostSettings
 from gridlens.plans import forecasting, inputs
+from gridlens.plans import hourly as hourly_plans
 from gridlens.session import checkpoint_root
 from gridlens.sources.tables import table_path
 
@@ -90,6 +91,17 @@ def predict_peaks(spark: SparkSession, root: str, path: str, as_of: str = AS_OF)
     return forecast.peak_warnings(scored, intervals, as_of)
 
 
+def forecast_overlay(spark: SparkSession, root: str, as_of: str = AS_OF, n: int = 24) -> DataFrame:
+    """The forecast chart's data: each meter's last ``n`` hourly rows, its threshold and its warned peaks."""
+    path = fit(spark, root)
+    intervals, thresholds, _, scored = _score(spark, root, path, as_of)
+    warnings = forecast.peak_warnings(scored, intervals, as_of)
+    t = F.to_timestamp(F.lit(as_of))
+    recent = hourly_plans.last_n_readings(spark, root, n).filter(F.col("time") <= t) \
+        .select("meter_id", "time", "import")
+    return forecast.forecast_overlay(recent, thresholds, warnings)
+
+
 def forecast_with_fallback(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     intervals, thresholds, assigned, scored = _score(spark, root, fit(spark, root), as_of)
     stat = features.statistical_forecast(assigned, intervals, thresholds, as_of)
