@@ -312,3 +312,54 @@ WITH s AS ({HOURLY_SERIES_SQL})
 SELECT meter_id, hour(time) AS hour, avg("import") AS mean_import, max("import") AS max_import, count(*) AS n_rows
 FROM s GROUP BY 1, 2
 """
+
+MINUTE_OF_DAY_PROFILE_SQL = f"""
+WITH clean AS ({CLEAN_READINGS_SQL})
+SELECT meter_id, hour(timestamp_utc) * 60 + minute(timestamp_utc) AS minute_of_day, avg(active_power_W) AS mean_power
+FROM clean GROUP BY 1, 2
+"""
+
+DAY_OF_WEEK_PROFILE_SQL = f"""
+WITH clean AS ({CLEAN_READINGS_SQL})
+SELECT meter_id, isodow(timestamp_utc) - 1 AS weekday, hour(timestamp_utc) * 60 + minute(timestamp_utc) AS minute_of_day,
+       avg(active_power_W) AS mean_power
+FROM clean GROUP BY 1, 2, 3
+"""
+
+WEEKDAY_WEEKEND_PROFILE_SQL = f"""
+WITH clean AS ({CLEAN_READINGS_SQL})
+SELECT meter_id, hour(timestamp_utc) AS hour,
+       avg(active_power_W) FILTER (WHERE isodow(timestamp_utc) <= 5) AS weekday_mean,
+       avg(active_power_W) FILTER (WHERE isodow(timestamp_utc) >= 6) AS weekend_mean
+FROM clean GROUP BY 1, 2
+"""
+
+LOAD_SUMMARY_SQL = f"""
+WITH clean AS ({CLEAN_READINGS_SQL}), x AS (SELECT * FROM clean WHERE active_power_W IS NOT NULL),
+daily AS (SELECT meter_id, CAST(timestamp_utc AS DATE) AS date, min(active_power_W) AS mn FROM x GROUP BY 1, 2),
+g AS (SELECT meter_id, max(active_power_W) AS peak_load, avg(active_power_W) AS mean_load FROM x GROUP BY 1)
+SELECT g.meter_id, peak_load, mean_load, (SELECT avg(mn) FROM daily d WHERE d.meter_id = g.meter_id) AS base_load,
+       CASE WHEN mean_load <> 0 THEN peak_load / mean_load END AS peak_to_average
+FROM g
+"""
+
+PEAK_HOUR_DISTRIBUTION_SQL = f"""
+WITH p AS ({DAILY_PEAKS_SQL})
+SELECT meter_id, peak_hour, is_weekend, count(*) AS n_days FROM p GROUP BY 1, 2, 3
+"""
+
+LATE_ARRIVAL_REPORT_SQL = r"""
+WITH std AS (
+  SELECT meter_id,
+    timezone('UTC', CASE
+      WHEN regexp_full_match(time, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})')
+        THEN try_cast(time AS TIMESTAMPTZ)
+      WHEN regexp_full_match(time, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+        THEN try_cast(time || '+00:00' AS TIMESTAMPTZ) END) AS ts,
+    timezone('UTC', received_at) AS received_at
+  FROM minute_readings
+), d AS (SELECT *, epoch_us(received_at - ts) / 1e6 AS delay FROM std WHERE ts IS NOT NULL)
+SELECT meter_id, CAST(ts AS DATE) AS date, count(*) AS n_rows, count(*) FILTER (WHERE delay > 3600) AS n_late,
+       max(delay) AS max_delay_seconds, count(*) - count(DISTINCT ts) AS n_repeated
+FROM d GROUP BY 1, 2
+"""

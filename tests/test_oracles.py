@@ -27,6 +27,12 @@ CASES = {
     "quality_summary": (hourly.quality_summary, hourly.QUALITY_SUMMARY_SQL),
     "gap_report": (hourly.gap_report, hourly.GAP_REPORT_SQL),
     "register_delta": (hourly.register_delta, hourly.REGISTER_DELTA_SQL),
+    "minute_of_day_profile": (minute.minute_of_day_profile, minute.MINUTE_OF_DAY_PROFILE_SQL),
+    "day_of_week_profile": (minute.day_of_week_profile, minute.DAY_OF_WEEK_PROFILE_SQL),
+    "weekday_weekend_profile": (minute.weekday_weekend_profile, minute.WEEKDAY_WEEKEND_PROFILE_SQL),
+    "load_summary": (minute.load_summary, minute.LOAD_SUMMARY_SQL),
+    "peak_hour_distribution": (minute.peak_hour_distribution, minute.PEAK_HOUR_DISTRIBUTION_SQL),
+    "late_arrival_report": (minute.late_arrival_report, minute.LATE_ARRIVAL_REPORT_SQL),
 }
 
 
