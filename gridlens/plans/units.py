@@ -165,3 +165,42 @@ def building_hourly_load(spark: SparkSession, root: str) -> DataFrame:
                        "total_import", "n_meters")
     return unit_level.unionByName(site)
 
+
+
+# Reference SQL (DuckDB) for the unit series and its variability.
+UNIT_SERIES_SQL = r"""
+WITH e AS (
+  SELECT request_id, data_href, fetched_at, date_from, date_to,
+         unnest(from_json(CAST(body AS JSON), '[{"Start":"VARCHAR","Value":"DOUBLE"}]')) AS r
+  FROM unit_energy_payloads
+  WHERE json_valid(body) AND json_type(CAST(body AS JSON)) = 'ARRAY'
+), p AS (
+  SELECT request_id, data_href, fetched_at,
+    CASE WHEN regexp_full_match(r.Start, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})')
+         THEN timezone('UTC', try_cast(r.Start AS TIMESTAMPTZ)) END AS start_utc,
+    CASE WHEN regexp_full_match(r.Start, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})')
+         THEN try_cast(regexp_extract(r.Start, '^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?)', 1) AS TIMESTAMP) END
+      AS start_local,
+    r.Value AS value, try_cast(date_from AS DATE) AS lo, try_cast(date_to AS DATE) AS hi
+  FROM e
+), k AS (
+  SELECT *, row_number() OVER (PARTITION BY data_href, start_utc ORDER BY fetched_at DESC, request_id DESC) AS rn
+  FROM p WHERE start_utc IS NOT NULL AND start_local IS NOT NULL
+    AND start_local >= CAST(lo AS TIMESTAMP) AND start_local < CAST(hi AS TIMESTAMP)
+)
+SELECT data_href, start_utc, start_local, value, request_id FROM k WHERE rn = 1
+"""
+
+PARSE_ENERGY_SERIES_SQL = UNIT_SERIES_SQL
+
+VARIABILITY_SQL = f"""
+WITH s AS ({UNIT_SERIES_SQL}), g AS (
+  SELECT data_href, stddev_pop(value) AS std_dev, avg(value) AS mean FROM s WHERE value IS NOT NULL GROUP BY 1)
+SELECT data_href, std_dev, mean, CASE WHEN mean <> 0 THEN std_dev / mean END AS coeff_var FROM g
+"""
+
+LAST_COMPLETE_WEEK_SQL = f"""
+WITH s AS ({UNIT_SERIES_SQL}), m AS (SELECT CAST(date_trunc('week', DATE '{AS_OF}') AS TIMESTAMP) AS m)
+SELECT data_href, CAST(m.m - INTERVAL 7 DAY AS DATE) AS week_start, start_local, value
+FROM s, m WHERE start_local >= m.m - INTERVAL 7 DAY AND start_local < m.m
+"""

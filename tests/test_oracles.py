@@ -5,9 +5,10 @@ import os
 import duckdb
 import pytest
 
-from gridlens.plans import hourly, minute
+from gridlens.plans import hourly, minute, units
 
-TABLES = ["minute_readings", "weather_observations", "hourly_measures", "meter_payloads", "meter_registry"]
+TABLES = ["minute_readings", "weather_observations", "hourly_measures", "meter_payloads", "meter_registry",
+          "unit_energy_payloads"]
 
 CASES = {
     "hourly_rollup": (minute.hourly_rollup, minute.HOURLY_ROLLUP_SQL),
@@ -33,6 +34,9 @@ CASES = {
     "load_summary": (minute.load_summary, minute.LOAD_SUMMARY_SQL),
     "peak_hour_distribution": (minute.peak_hour_distribution, minute.PEAK_HOUR_DISTRIBUTION_SQL),
     "late_arrival_report": (minute.late_arrival_report, minute.LATE_ARRIVAL_REPORT_SQL),
+    "parse_energy_series": (units.parse_energy_series, units.PARSE_ENERGY_SERIES_SQL),
+    "variability": (units.variability_query, units.VARIABILITY_SQL),
+    "last_complete_week": (units.last_complete_week, units.LAST_COMPLETE_WEEK_SQL),
 }
 
 
