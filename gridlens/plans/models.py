@@ -118,12 +118,15 @@ def robust_forecast(spark: SparkSession, root: str, as_of: str = AS_OF, min_rows
     Lag depth adapts to the history: the week-back lags are used only when the
     kept history is longer than a week of assigned rows.
     """
+    checkpoint_root(spark)
+    # Reused intermediates are checkpointed to the shared folder: this cuts their lineage,
+    # so each later branch reads them instead of re-planning the whole chain.
     kept = segments.best_covered_meter(segments.continuous_segments(inputs.hourly(spark, root), min_rows))
     hours = inputs.model_hours(spark, root).join(kept.select("meter_id", "time").distinct(), ["meter_id", "time"],
-                                                 "left_semi")
-    intervals = features.time_intervals(hours)
-    thresholds = features.base_thresholds(hours)
-    assigned = features.assign_interval(hours, intervals)
+                                                 "left_semi").checkpoint()
+    intervals = features.time_intervals(hours).checkpoint()
+    thresholds = features.base_thresholds(hours).checkpoint()
+    assigned = features.assign_interval(hours, intervals).checkpoint()
     n = assigned.count()
     use = features.LAG_COLUMNS if n > 168 + 24 else [c for c in features.LAG_COLUMNS if not c.startswith("lag7")]
     lags = features.lag_features(assigned, keep=["meter_id", "time", "hour", "interval_id", "import", "air_temperature"])
@@ -131,7 +134,7 @@ def robust_forecast(spark: SparkSession, root: str, as_of: str = AS_OF, min_rows
     x = lags.join(labels, ["meter_id", "time"]).join(thresholds, "meter_id", "left")
     is_peak = F.coalesce(F.col("import") > F.col("threshold"), F.lit(False))
     training = x.withColumn("peak_amount", F.when(is_peak, F.col("import") - F.col("threshold")).otherwise(0.0)) \
-        .dropna(subset=use)
+        .dropna(subset=use).checkpoint()
     models = forecast.train_interval_models(training, LIMITED, features=use)
     t = F.to_timestamp(F.lit(as_of))
     latest = training.filter(F.col("time") <= t).groupBy("meter_id", "interval_id").agg(
