@@ -101,10 +101,17 @@ def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str, probs: dic
     order (0-based), as in the usual 'linear' method.  Returns ``keys..., n``
     and one column per entry of ``probs``; groups without non-null values are
     absent.
+
+    Only the buckets holding a wanted position are opened: one counting pass
+    gives per-bucket sizes and offsets (groups x buckets), each wanted position
+    is located in its bucket, and only that bucket's distinct values (a band of
+    about 0.02% of the value) are counted and ranked.
     """
     keys = list(keys)
-    ranked = value_ranks(df, keys, value)
-    sizes = ranked.groupBy(*keys).agg(F.max("_n").alias("n"))
+    x = df.filter(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"),
+                                                   order_bucket(F.col(value)).alias("_b"))
+    offsets = bucket_offsets(df, keys, value)
+    sizes = offsets.groupBy(*keys).agg(F.max("_n").alias("n"))
     rows = []
     for name, p in probs.items():
         r = F.lit(float(p)) * (F.col("n") - 1)
@@ -114,13 +121,19 @@ def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str, probs: dic
     targets = rows[0]
     for extra in rows[1:]:
         targets = targets.unionByName(extra)
-    # Both closest ranks of every probability are located in one pass.
-    found = values_at(ranked, keys, value, targets, "_q")
+    located = targets.join(offsets, keys).filter(
+        (F.col("_q") >= F.col("_boff")) & (F.col("_q") < F.col("_boff") + F.col("_bc")))
+    wanted = located.select(*keys, "_b").distinct()
+    # Distinct values of the wanted buckets only, with their first position inside the bucket.
+    band = x.join(wanted, [*keys, "_b"], "left_semi").groupBy(*keys, "_b", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    inner = Window.partitionBy(*keys, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
+    band = band.withColumn("_in", F.coalesce(F.sum("_c").over(inner), F.lit(0)))
+    found = located.join(band, [*keys, "_b"]).filter(
+        (F.col("_q") >= F.col("_boff") + F.col("_in")) & (F.col("_q") < F.col("_boff") + F.col("_in") + F.col("_c")))
     pair = found.groupBy(*keys, "n", "_name").agg(
         F.max("_r").alias("_r"), F.min("_q").alias("_lo_pos"),
-        F.max(F.when(F.col("_side") == "lo", F.col("_val"))).alias("_lo_val"),
-        F.max(F.when(F.col("_side") == "hi", F.col("_val"))).alias("_hi_val"))
+        F.max(F.when(F.col("_side") == "lo", F.col("_v"))).alias("_lo_val"),
+        F.max(F.when(F.col("_side") == "hi", F.col("_v"))).alias("_hi_val"))
     frac = F.col("_r") - F.col("_lo_pos")
     interp = F.when(frac == 0, F.col("_lo_val")).otherwise(F.col("_lo_val") + frac * (F.col("_hi_val") - F.col("_lo_val")))
-    g = pair.groupBy(*keys, "n").agg(*[F.max(F.when(F.col("_name") == name, interp)).alias(name) for name in probs])
-    return g
+    return pair.groupBy(*keys, "n").agg(*[F.max(F.when(F.col("_name") == name, interp)).alias(name) for name in probs])
