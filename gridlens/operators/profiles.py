@@ -153,14 +153,19 @@ def load_duration_curve(clean: DataFrame, chunk: int = 100_000) -> DataFrame:
 
 
 def load_duration_markers(clean: DataFrame) -> DataFrame:
-    """Power at positions floor(0.05 n) and floor(0.5 n) of the descending order."""
-    r = ranks.value_ranks(clean, ["meter_id"], P, descending=True)
-    sizes = r.groupBy("meter_id").agg(F.max("_n").alias("n"))
-    targets = sizes.select("meter_id", "n", F.lit("p5_load").alias("_name"),
-                           F.floor(F.col("n") * 0.05).cast("bigint").alias("_q")) \
-        .unionByName(sizes.select("meter_id", "n", F.lit("p50_load").alias("_name"),
-                                  F.floor(F.col("n") * 0.5).cast("bigint").alias("_q")))
-    v = ranks.values_at(r, ["meter_id"], P, targets, "_q")
+    """Power at positions floor(0.05 n) and floor(0.5 n) of the descending order (no interpolation).
+
+    Descending position q is ascending position n - 1 - q; both are read with
+    the bucket-located lookup of ``ranks.values_at_positions``.
+    """
+    offsets = ranks.bucket_offsets(clean, ["meter_id"], P)
+    sizes = offsets.groupBy("meter_id").agg(F.max("_n").alias("n"))
+    targets = None
+    for name, share in (("p5_load", 0.05), ("p50_load", 0.5)):
+        t = sizes.select("meter_id", "n", F.lit(name).alias("_name"),
+                         (F.col("n") - 1 - F.floor(F.col("n") * share)).cast("bigint").alias("_q"))
+        targets = t if targets is None else targets.unionByName(t)
+    v = ranks.values_at_positions(clean, ["meter_id"], P, targets, offsets)
     return v.groupBy("meter_id", "n").agg(F.max(F.when(F.col("_name") == "p5_load", F.col("_val"))).alias("p5_load"),
                                           F.max(F.when(F.col("_name") == "p50_load", F.col("_val"))).alias("p50_load"))
 

@@ -12,8 +12,10 @@ distinct value (a partial aggregate), then placed on the group's sorted axis:
 * inside a bucket, a running sum over its distinct values gives each value's
   first position.
 
-The result, one row per (group, distinct value) with its count and first
-0-based position, answers exact percentiles and the load-duration curve.
+``value_ranks`` places every distinct value (the load-duration curve needs
+them all).  ``exact_percentiles`` and ``values_at_positions`` need only a few
+positions: they count per bucket once, locate each wanted position in its
+bucket and rank only the distinct values of those buckets.
 """
 
 from __future__ import annotations
@@ -75,25 +77,6 @@ def bucket_offsets(df: DataFrame, keys: Sequence[str], value: str, descending: b
                     F.sum("_bc").over(Window.partitionBy(*keys)).alias("_n"))
 
 
-def values_at(ranked: DataFrame, keys: Sequence[str], value: str, targets: DataFrame, pos_col: str) -> DataFrame:
-    """The value at 0-based position ``pos_col`` of each target row's group.
-
-    ``targets`` holds ``keys..., pos_col`` (plus any other columns).  The join
-    runs on (keys, bucket) after locating each target's bucket, so a large
-    group is spread over its buckets.
-    """
-    keys = list(keys)
-    buckets = ranked.groupBy(*keys, "_b").agg(F.min("_start").alias("_lo"), F.sum("_c").alias("_cnt"))
-    t = targets.alias("t")
-    located = t.join(buckets.alias("bk"), [*keys], "inner").filter(
-        (F.col(pos_col) >= F.col("_lo")) & (F.col(pos_col) < F.col("_lo") + F.col("_cnt"))
-    ).drop("_lo", "_cnt")
-    r = ranked.select(*keys, "_b", F.col(value).alias("_val"), "_start", "_c")
-    out = located.join(r, [*keys, "_b"]).filter(
-        (F.col(pos_col) >= F.col("_start")) & (F.col(pos_col) < F.col("_start") + F.col("_c")))
-    return out.drop("_b", "_start", "_c")
-
-
 def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str, probs: dict[str, float]) -> DataFrame:
     """Exact percentiles per group with linear interpolation between closest ranks.
 
@@ -108,8 +91,6 @@ def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str, probs: dic
     about 0.02% of the value) are counted and ranked.
     """
     keys = list(keys)
-    x = df.filter(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"),
-                                                   order_bucket(F.col(value)).alias("_b"))
     offsets = bucket_offsets(df, keys, value)
     sizes = offsets.groupBy(*keys).agg(F.max("_n").alias("n"))
     rows = []
@@ -121,15 +102,7 @@ def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str, probs: dic
     targets = rows[0]
     for extra in rows[1:]:
         targets = targets.unionByName(extra)
-    located = targets.join(offsets, keys).filter(
-        (F.col("_q") >= F.col("_boff")) & (F.col("_q") < F.col("_boff") + F.col("_bc")))
-    wanted = located.select(*keys, "_b").distinct()
-    # Distinct values of the wanted buckets only, with their first position inside the bucket.
-    band = x.join(wanted, [*keys, "_b"], "left_semi").groupBy(*keys, "_b", "_v").agg(F.count(F.lit(1)).alias("_c"))
-    inner = Window.partitionBy(*keys, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
-    band = band.withColumn("_in", F.coalesce(F.sum("_c").over(inner), F.lit(0)))
-    found = located.join(band, [*keys, "_b"]).filter(
-        (F.col("_q") >= F.col("_boff") + F.col("_in")) & (F.col("_q") < F.col("_boff") + F.col("_in") + F.col("_c")))
+    found = values_at_positions(df, keys, value, targets, offsets).withColumnRenamed("_val", "_v")
     pair = found.groupBy(*keys, "n", "_name").agg(
         F.max("_r").alias("_r"), F.min("_q").alias("_lo_pos"),
         F.max(F.when(F.col("_side") == "lo", F.col("_v"))).alias("_lo_val"),
@@ -137,3 +110,25 @@ def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str, probs: dic
     frac = F.col("_r") - F.col("_lo_pos")
     interp = F.when(frac == 0, F.col("_lo_val")).otherwise(F.col("_lo_val") + frac * (F.col("_hi_val") - F.col("_lo_val")))
     return pair.groupBy(*keys, "n").agg(*[F.max(F.when(F.col("_name") == name, interp)).alias(name) for name in probs])
+
+
+def values_at_positions(df: DataFrame, keys: Sequence[str], value: str, targets: DataFrame,
+                        offsets: DataFrame | None = None) -> DataFrame:
+    """The value at 0-based ascending position ``_q`` for each target row (``keys..., _q, ...``).
+
+    Adds ``_val``.  Each position is located in its bucket through the bucket
+    offsets; only the distinct values of those buckets are counted and ranked.
+    """
+    keys = list(keys)
+    offsets = offsets if offsets is not None else bucket_offsets(df, keys, value)
+    x = df.filter(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_val"),
+                                                   order_bucket(F.col(value)).alias("_b"))
+    located = targets.join(offsets.select(*keys, "_b", "_bc", "_boff"), keys).filter(
+        (F.col("_q") >= F.col("_boff")) & (F.col("_q") < F.col("_boff") + F.col("_bc")))
+    wanted = located.select(*keys, "_b").distinct()
+    band = x.join(wanted, [*keys, "_b"], "left_semi").groupBy(*keys, "_b", "_val").agg(F.count(F.lit(1)).alias("_c"))
+    inner = Window.partitionBy(*keys, "_b").orderBy("_val").rowsBetween(Window.unboundedPreceding, -1)
+    band = band.withColumn("_in", F.coalesce(F.sum("_c").over(inner), F.lit(0)))
+    found = located.join(band, [*keys, "_b"]).filter(
+        (F.col("_q") >= F.col("_boff") + F.col("_in")) & (F.col("_q") < F.col("_boff") + F.col("_in") + F.col("_c")))
+    return found.drop("_b", "_bc", "_boff", "_in", "_c")
