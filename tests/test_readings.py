@@ -1,5 +1,6 @@
 """Clean readings, as-of temperature and resampling."""
 import datetime as dt
+import random
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -43,7 +44,6 @@ def test_asof_temperature_is_backward_and_keeps_matched_nulls(spark):
 
 
 def test_asof_temperature_matches_pandas_merge_asof(spark):
-    import random
     rnd = random.Random(1)
     w = sorted({(T0 + dt.timedelta(minutes=rnd.randrange(0, 5000))) for _ in range(60)})
     wt = [(t, None if rnd.random() < 0.1 else round(rnd.uniform(-5, 5), 1)) for t in w]
