@@ -99,13 +99,15 @@ def register_delta(spark: SparkSession, root: str) -> DataFrame:
                     cur.alias("phase1_current"), cur.alias("phase2_current"), cur.alias("phase3_current"))
 
 
-def last_n_readings(spark: SparkSession, root: str, n: int = 24) -> DataFrame:
-    """Each meter's last ``n`` hourly rows, most recent first.
+def last_n_readings(spark: SparkSession, root: str, n: int = 24, as_of: str | None = None) -> DataFrame:
+    """Each meter's last ``n`` hourly rows (at or before ``as_of`` when given), most recent first.
 
     ``row_number() <= n`` is planned with a partial per-partition group limit
     before the shuffle, so a long series never reaches one task whole.
     """
     h = inputs.hourly(spark, root)
+    if as_of is not None:
+        h = h.filter(F.col("time") <= F.to_timestamp(F.lit(as_of)))
     w = Window.partitionBy("meter_id").orderBy(F.col("time").desc(), F.col("startTime").desc(),
                                                F.col("import").desc_nulls_last())
     return (h.withColumn("recency", F.row_number().over(w)).filter(F.col("recency") <= n)

@@ -96,9 +96,7 @@ def forecast_overlay(spark: SparkSession, root: str, as_of: str = AS_OF, n: int
     path = fit(spark, root)
     intervals, thresholds, _, scored = _score(spark, root, path, as_of)
     warnings = forecast.peak_warnings(scored, intervals, as_of)
-    t = F.to_timestamp(F.lit(as_of))
-    recent = hourly_plans.last_n_readings(spark, root, n).filter(F.col("time") <= t) \
-        .select("meter_id", "time", "import")
+    recent = hourly_plans.last_n_readings(spark, root, n, as_of).select("meter_id", "time", "import")
     return forecast.forecast_overlay(recent, thresholds, warnings)
 
 
