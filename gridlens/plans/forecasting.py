@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.operators import decompose, features, forecast, readings
 from gridlens.plans import inputs
+from gridlens.plans.minute import MODEL_HOURS_SQL
 
 AS_OF = "2026-04-06 10:30:00"
 
@@ -126,3 +127,12 @@ def statistical_forecast(spark: SparkSession, root: str, as_of: str = AS_OF) ->
 def holdout_split(spark: SparkSession, root: str, seed: int = 42, test_fraction: float = 0.2,
                   mode: str = "random") -> DataFrame:
     return forecast.holdout_split(daily_lag_features(spark, root), seed, test_fraction, mode)
+
+
+# Reference SQL (DuckDB): each meter's median consumption splits its hours into base and peak.
+BASE_PEAK_SPLIT_SQL = f"""
+WITH h AS ({MODEL_HOURS_SQL}), t AS (SELECT meter_id, quantile_cont("import", 0.5) AS threshold FROM h GROUP BY meter_id)
+SELECT h.meter_id, h.time, h."import", t.threshold, coalesce(h."import" > t.threshold, false) AS is_peak,
+       CASE WHEN coalesce(h."import" > t.threshold, false) THEN h."import" - t.threshold ELSE 0.0 END AS peak_amount
+FROM h LEFT JOIN t USING (meter_id)
+"""

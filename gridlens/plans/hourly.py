@@ -192,3 +192,52 @@ SELECT meter_id, startTime AS timestamp, "import" AS active_power,
        (endMeasureImport - startMeasureImport) / 3600 AS phase3_current
 FROM s
 """
+
+DETECT_ALL_SQL = f"""
+SELECT * FROM ({DETECT_NULLS_SQL}) UNION ALL SELECT * FROM ({DETECT_NEGATIVES_SQL})
+UNION ALL SELECT * FROM ({DETECT_MISSING_HOURS_SQL})
+"""
+
+ANOMALY_SAMPLES_SQL = f"""
+WITH f AS ({DETECT_ALL_SQL}), r AS (
+  SELECT *, row_number() OVER (PARTITION BY anomaly_type ORDER BY meter_id, time, "import" NULLS FIRST) AS sample_rank,
+         count(*) OVER (PARTITION BY anomaly_type) AS n
+  FROM f)
+SELECT anomaly_type, sample_rank, meter_id, time, "import", greatest(n - 5, 0) AS remaining FROM r WHERE sample_rank <= 5
+"""
+
+COMPLETE_DAYS_SQL = f"""
+WITH clean AS ({CLEAN_READINGS_SQL}), d AS (
+  SELECT meter_id, CAST(timestamp_utc AS DATE) AS date FROM clean GROUP BY 1, 2 HAVING count(*) >= 1152)
+SELECT c.meter_id, c.timestamp_utc, d.date, c.active_power_W
+FROM clean c JOIN d ON d.meter_id = c.meter_id AND d.date = CAST(c.timestamp_utc AS DATE)
+"""
+
+_SEGMENTS_SQL = f"""
+WITH s AS ({HOURLY_SERIES_SQL}), g AS (
+  SELECT meter_id, time, startTime, "import",
+         CASE WHEN lag(time) OVER w IS NULL OR time - lag(time) OVER w > INTERVAL 90 MINUTE THEN 1 ELSE 0 END AS st
+  FROM s WINDOW w AS (PARTITION BY meter_id ORDER BY time, startTime, "import")
+), i AS (
+  SELECT *, sum(st) OVER (PARTITION BY meter_id ORDER BY time, startTime, "import"
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS segment_id FROM g
+)
+SELECT meter_id, time, startTime, "import", CAST(segment_id AS INTEGER) AS segment_id,
+       count(*) OVER (PARTITION BY meter_id, segment_id) AS segment_rows
+FROM i
+"""
+
+CONTINUOUS_SEGMENTS_SQL = f"SELECT * FROM ({_SEGMENTS_SQL}) WHERE segment_rows >= 72"
+
+LARGEST_SEGMENT_SQL = f"""
+WITH s AS ({_SEGMENTS_SQL}), b AS (
+  SELECT meter_id, arg_min(segment_id, (-segment_rows, segment_id)) AS best FROM (SELECT DISTINCT meter_id, segment_id,
+  segment_rows FROM s) GROUP BY meter_id)
+SELECT s.* FROM s JOIN b ON b.meter_id = s.meter_id AND b.best = s.segment_id
+"""
+
+BEST_COVERED_METER_SQL = f"""
+WITH s AS ({CONTINUOUS_SEGMENTS_SQL}), m AS (
+  SELECT meter_id FROM s GROUP BY meter_id ORDER BY count(*) DESC, meter_id LIMIT 1)
+SELECT s.* FROM s JOIN m USING (meter_id)
+"""

@@ -363,3 +363,42 @@ SELECT meter_id, CAST(ts AS DATE) AS date, count(*) AS n_rows, count(*) FILTER (
        max(delay) AS max_delay_seconds, count(*) - count(DISTINCT ts) AS n_repeated
 FROM d GROUP BY 1, 2
 """
+
+DAILY_PROFILE_MATRIX_SQL = f"""
+WITH r AS ({HOURLY_ROLLUP_SQL})
+SELECT meter_id, CAST(time AS DATE) AS date,
+""" + ",\n".join(f"       max(CASE WHEN hour(time) = {i} THEN active_power_W END) AS hour_{i}" for i in range(24)) + """
+FROM r GROUP BY 1, 2
+"""
+
+POWER_FACTOR_SQL = f"""
+WITH clean AS ({CLEAN_READINGS_SQL}), p AS (
+  SELECT meter_id, timestamp_utc, sqrt(active_power_W * active_power_W + reactive_power_VAr * reactive_power_VAr) AS s,
+         active_power_W AS pw FROM clean)
+SELECT meter_id, timestamp_utc, s AS apparent_power, CASE WHEN s <> 0 THEN pw / s END AS power_factor,
+       avg(CASE WHEN s <> 0 THEN pw / s END) OVER (PARTITION BY meter_id) AS mean_power_factor
+FROM p
+"""
+
+REPRESENTATIVE_DAYS_SQL = f"""
+WITH clean AS ({CLEAN_READINGS_SQL}), d AS (
+  SELECT meter_id, CAST(timestamp_utc AS DATE) AS date, count(*) AS n FROM clean GROUP BY 1, 2)
+SELECT meter_id, min(date) FILTER (WHERE n >= 1380 AND isodow(date) <= 5) AS weekday_date,
+       min(date) FILTER (WHERE n >= 1380 AND isodow(date) >= 6) AS weekend_date
+FROM d GROUP BY meter_id
+"""
+
+HOURLY_TEMPERATURE_DATASET_SQL = f"""
+WITH s AS ({HOURLY_SERIES_SQL}), w AS ({PARSE_WEATHER_SQL})
+SELECT s.*, w.air_temperature
+FROM s LEFT JOIN meter_registry r ON r.meter_id = s.meter_id
+       LEFT JOIN w ON w.station_id = r.station_id AND w.time = s.time
+"""
+
+MODEL_HOURS_SQL = f"""
+WITH t AS ({HOURLY_TEMPERATURE_DATASET_SQL}), k AS (
+  SELECT *, row_number() OVER (PARTITION BY meter_id, time ORDER BY startTime DESC, "import" DESC NULLS LAST) AS rn,
+         avg(air_temperature) OVER (PARTITION BY meter_id, time) AS temp
+  FROM t)
+SELECT meter_id, time, hour(time) AS hour, "import", temp AS air_temperature FROM k WHERE rn = 1
+"""

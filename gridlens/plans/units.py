@@ -204,3 +204,12 @@ WITH s AS ({UNIT_SERIES_SQL}), m AS (SELECT CAST(date_trunc('week', DATE '{AS_OF
 SELECT data_href, CAST(m.m - INTERVAL 7 DAY AS DATE) AS week_start, start_local, value
 FROM s, m WHERE start_local >= m.m - INTERVAL 7 DAY AND start_local < m.m
 """
+
+BACKFILL_WINDOWS_SQL = """
+WITH p AS (SELECT TIMESTAMP '2025-11-03 00:00:00' AS lo, TIMESTAMP '2026-04-13 00:00:00' AS hi, INTERVAL 7 DAY AS step),
+k AS (SELECT r.meter_id, unnest(generate_series(0, CAST(ceil(epoch_us(p.hi - p.lo) / 604800000000.0) AS BIGINT) - 1)) AS k,
+             p.lo, p.hi FROM meter_registry r, p WHERE p.hi > p.lo)
+SELECT meter_id, CAST(k AS INTEGER) AS window_index, lo + k * INTERVAL 7 DAY AS window_start,
+       least(lo + (k + 1) * INTERVAL 7 DAY, hi) AS window_end
+FROM k
+"""

@@ -5,7 +5,7 @@ import os
 import duckdb
 import pytest
 
-from gridlens.plans import hourly, minute, units
+from gridlens.plans import forecasting, hourly, minute, units
 
 TABLES = ["minute_readings", "weather_observations", "hourly_measures", "meter_payloads", "meter_registry",
           "unit_energy_payloads"]
@@ -37,6 +37,19 @@ CASES = {
     "parse_energy_series": (units.parse_energy_series, units.PARSE_ENERGY_SERIES_SQL),
     "variability": (units.variability_query, units.VARIABILITY_SQL),
     "last_complete_week": (units.last_complete_week, units.LAST_COMPLETE_WEEK_SQL),
+    "daily_profile_matrix": (minute.daily_profile_matrix, minute.DAILY_PROFILE_MATRIX_SQL),
+    "power_factor": (minute.power_factor, minute.POWER_FACTOR_SQL),
+    "representative_days": (minute.representative_days, minute.REPRESENTATIVE_DAYS_SQL),
+    "hourly_temperature_dataset": (minute.hourly_temperature_dataset, minute.HOURLY_TEMPERATURE_DATASET_SQL),
+    "model_hours": (minute.model_hours, minute.MODEL_HOURS_SQL),
+    "detect_all": (hourly.detect_all, hourly.DETECT_ALL_SQL),
+    "anomaly_samples": (hourly.anomaly_samples, hourly.ANOMALY_SAMPLES_SQL),
+    "complete_days": (hourly.complete_days, hourly.COMPLETE_DAYS_SQL),
+    "continuous_segments": (hourly.continuous_segments, hourly.CONTINUOUS_SEGMENTS_SQL),
+    "largest_segment": (hourly.largest_segment, hourly.LARGEST_SEGMENT_SQL),
+    "best_covered_meter": (hourly.best_covered_meter, hourly.BEST_COVERED_METER_SQL),
+    "backfill_windows": (units.backfill_windows, units.BACKFILL_WINDOWS_SQL),
+    "base_peak_split": (forecasting.base_peak_split, forecasting.BASE_PEAK_SPLIT_SQL),
 }
 
 
