@@ -188,7 +188,15 @@ WITH std AS (
       WHEN regexp_full_match(time, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
         THEN try_cast(time || '+00:00' AS TIMESTAMPTZ) END) AS timestamp_utc,
     CASE WHEN isnan(a) THEN NULL ELSE a END AS active_power_W,
+    CASE WHEN isnan(an) THEN NULL ELSE an END AS active_power_neg_W,
     CASE WHEN isnan(rp) THEN NULL ELSE rp END AS reactive_power_VAr,
+    CASE WHEN isnan(rn) THEN NULL ELSE rn END AS reactive_power_neg_VAr,
+    CASE WHEN isnan(i1) THEN NULL ELSE i1 END AS phase1_current_A,
+    CASE WHEN isnan(i2) THEN NULL ELSE i2 END AS phase2_current_A,
+    CASE WHEN isnan(i3) THEN NULL ELSE i3 END AS phase3_current_A,
+    CASE WHEN isnan(u1) THEN NULL ELSE u1 END AS phase1_voltage_V,
+    CASE WHEN isnan(u2) THEN NULL ELSE u2 END AS phase2_voltage_V,
+    CASE WHEN isnan(u3) THEN NULL ELSE u3 END AS phase3_voltage_V,
     timezone('UTC', received_at) AS received_at, batch_id
   FROM minute_readings
 ), ranked AS (
@@ -196,10 +204,14 @@ WITH std AS (
                                ORDER BY received_at DESC, batch_id DESC) AS rn
   FROM std WHERE timestamp_utc IS NOT NULL
 )
-SELECT meter_id, timestamp_utc, active_power_W, reactive_power_VAr, received_at, batch_id
+SELECT meter_id, timestamp_utc, active_power_W, active_power_neg_W, reactive_power_VAr, reactive_power_neg_VAr,
+       phase1_current_A, phase2_current_A, phase3_current_A, phase1_voltage_V, phase2_voltage_V, phase3_voltage_V,
+       received_at, batch_id
 FROM ranked WHERE rn = 1
 """
 
+MERGE_MINUTE_BATCHES_SQL = CLEAN_READINGS_SQL
+
 HOURLY_ROLLUP_SQL = f"""
 WITH clean AS ({CLEAN_READINGS_SQL})
 SELECT meter_id, date_trunc('hour', timestamp_utc) AS time, avg(active_power_W) AS active_power_W,
@@ -402,3 +414,61 @@ WITH t AS ({HOURLY_TEMPERATURE_DATASET_SQL}), k AS (
   FROM t)
 SELECT meter_id, time, hour(time) AS hour, "import", temp AS air_temperature FROM k WHERE rn = 1
 """
+
+DESCRIBE_POWER_SQL = f"""
+WITH clean AS ({CLEAN_READINGS_SQL})
+SELECT meter_id, count(active_power_W) AS n, avg(active_power_W) AS mean, stddev_samp(active_power_W) AS std,
+       min(active_power_W) AS min, quantile_cont(active_power_W, 0.25) AS q25,
+       quantile_cont(active_power_W, 0.5) AS q50, quantile_cont(active_power_W, 0.75) AS q75,
+       max(active_power_W) AS max
+FROM clean WHERE active_power_W IS NOT NULL GROUP BY meter_id
+"""
+
+LOAD_DURATION_MARKERS_SQL = f"""
+WITH clean AS ({CLEAN_READINGS_SQL}), r AS (
+  SELECT meter_id, active_power_W AS p, row_number() OVER (PARTITION BY meter_id ORDER BY active_power_W DESC) - 1 AS pos,
+         count(*) OVER (PARTITION BY meter_id) AS n
+  FROM clean WHERE active_power_W IS NOT NULL)
+SELECT meter_id, n, max(p) FILTER (WHERE pos = floor(0.05 * n)) AS p5_load,
+       max(p) FILTER (WHERE pos = floor(0.5 * n)) AS p50_load
+FROM r GROUP BY meter_id, n
+"""
+
+TOP_PEAK_HOURS_SQL = f"""
+WITH p AS ({DAILY_PEAKS_SQL}), c AS (SELECT meter_id, peak_hour, count(*) AS n_days FROM p GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY meter_id ORDER BY n_days DESC, peak_hour) AS rank FROM c)
+SELECT meter_id, CAST(rank AS INTEGER) AS rank, peak_hour, n_days FROM r WHERE rank <= 3
+"""
+
+HISTORICAL_PEAK_HOUR_SQL = f"""
+WITH p AS ({HOUR_OF_DAY_PROFILE_SQL}), r AS (
+  SELECT *, row_number() OVER (PARTITION BY meter_id ORDER BY mean_import DESC, hour) AS rn
+  FROM p WHERE mean_import IS NOT NULL)
+SELECT meter_id, hour AS peak_hour, mean_import AS peak_mean FROM r WHERE rn = 1
+"""
+
+LATEST_READING_SQL = f"""
+WITH clean AS ({CLEAN_READINGS_SQL}), r AS (
+  SELECT *, row_number() OVER (PARTITION BY meter_id ORDER BY timestamp_utc DESC) AS rn FROM clean
+  WHERE timestamp_utc BETWEEN TIMESTAMP '2026-04-05 11:55:00' AND TIMESTAMP '2026-04-05 12:00:00')
+SELECT meter_id, timestamp_utc, active_power_W, active_power_neg_W, reactive_power_VAr, reactive_power_neg_VAr, phase1_current_A, phase2_current_A, phase3_current_A, phase1_voltage_V, phase2_voltage_V, phase3_voltage_V FROM r WHERE rn = 1
+"""
+
+CALENDAR_FEATURES_SQL = f"""
+WITH clean AS ({CLEAN_READINGS_SQL})
+SELECT meter_id, timestamp_utc, active_power_W, CAST(timestamp_utc AS DATE) AS date, hour(timestamp_utc) AS hour,
+       minute(timestamp_utc) AS minute, day(timestamp_utc) AS day, month(timestamp_utc) AS month,
+       isodow(timestamp_utc) - 1 AS weekday, strftime(timestamp_utc, '%A') AS day_name,
+       strftime(timestamp_utc, '%H:%M') AS time_hhmm, hour(timestamp_utc) * 60 + minute(timestamp_utc) AS minute_of_day,
+       isodow(timestamp_utc) >= 6 AS is_weekend
+FROM clean
+"""
+
+ENRICH_MINUTE_TEMPERATURE_SQL = f"""
+WITH clean AS ({CLEAN_READINGS_SQL}), w AS ({PARSE_WEATHER_SQL}),
+obs AS (SELECT station_id, time, avg(air_temperature) AS air_temperature FROM w GROUP BY 1, 2),
+c AS (SELECT clean.*, r.station_id FROM clean LEFT JOIN meter_registry r USING (meter_id))
+SELECT c.meter_id, c.timestamp_utc, c.active_power_W, c.active_power_neg_W, c.reactive_power_VAr, c.reactive_power_neg_VAr, c.phase1_current_A, c.phase2_current_A, c.phase3_current_A, c.phase1_voltage_V, c.phase2_voltage_V, c.phase3_voltage_V, c.received_at, c.batch_id,
+       o.air_temperature
+FROM c ASOF LEFT JOIN obs o ON o.station_id = c.station_id AND c.timestamp_utc >= o.time
+"""

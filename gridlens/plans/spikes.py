@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridlens.operators import anomalies, profiles
 from gridlens.plans import inputs
+from gridlens.plans.minute import CLEAN_READINGS_SQL
 
 
 def _flags(spark: SparkSession, root: str, step_changes: bool = True) -> DataFrame:
@@ -65,3 +66,20 @@ def minute_load_report(spark: SparkSession, root: str) -> DataFrame:
     return out.select("meter_id", "first_ts", "last_ts", "missing_pct", "peak_load", "mean_load", "base_load",
                       "peak_to_average", F.coalesce("top_hours", F.array().cast("array<int>")).alias("top_hours"),
                       "weekday_mean", "weekend_mean", "weekend_ratio", "spike_count", "spike_pct")
+
+
+# Reference SQL (DuckDB) over the clean readings.
+ROLLING_SPIKES_SQL = f"""
+WITH clean AS ({CLEAN_READINGS_SQL}), w AS (
+  SELECT meter_id, timestamp_utc, active_power_W AS power,
+         avg(active_power_W) OVER f AS rolling_mean, stddev_samp(active_power_W) OVER f AS rolling_std
+  FROM clean WINDOW f AS (PARTITION BY meter_id ORDER BY timestamp_utc ROWS BETWEEN 29 PRECEDING AND CURRENT ROW))
+SELECT *, coalesce(power > rolling_mean + 3 * rolling_std, false) AS is_spike FROM w
+"""
+
+DAILY_P95_OUTLIERS_SQL = f"""
+WITH clean AS ({CLEAN_READINGS_SQL}), d AS (
+  SELECT meter_id, CAST(timestamp_utc AS DATE) AS date, timestamp_utc, active_power_W AS power FROM clean),
+q AS (SELECT meter_id, date, quantile_cont(power, 0.95) AS p95 FROM d GROUP BY 1, 2)
+SELECT d.meter_id, d.date, d.timestamp_utc, d.power, q.p95 FROM d JOIN q USING (meter_id, date) WHERE d.power > q.p95
+"""

@@ -5,7 +5,7 @@ import os
 import duckdb
 import pytest
 
-from gridlens.plans import forecasting, hourly, minute, units
+from gridlens.plans import forecasting, hourly, minute, spikes, units
 
 TABLES = ["minute_readings", "weather_observations", "hourly_measures", "meter_payloads", "meter_registry",
           "unit_energy_payloads"]
@@ -50,6 +50,16 @@ CASES = {
     "best_covered_meter": (hourly.best_covered_meter, hourly.BEST_COVERED_METER_SQL),
     "backfill_windows": (units.backfill_windows, units.BACKFILL_WINDOWS_SQL),
     "base_peak_split": (forecasting.base_peak_split, forecasting.BASE_PEAK_SPLIT_SQL),
+    "describe_power": (minute.describe_power, minute.DESCRIBE_POWER_SQL),
+    "load_duration_markers": (minute.load_duration_markers, minute.LOAD_DURATION_MARKERS_SQL),
+    "top_peak_hours": (minute.top_peak_hours, minute.TOP_PEAK_HOURS_SQL),
+    "historical_peak_hour": (minute.historical_peak_hour, minute.HISTORICAL_PEAK_HOUR_SQL),
+    "calendar_features": (minute.calendar_features, minute.CALENDAR_FEATURES_SQL),
+    "rolling_spikes": (spikes.rolling_spikes, spikes.ROLLING_SPIKES_SQL),
+    "daily_p95_outliers": (spikes.daily_p95_outliers, spikes.DAILY_P95_OUTLIERS_SQL),
+    "merge_minute_batches": (minute.merge_minute_batches, minute.MERGE_MINUTE_BATCHES_SQL),
+    "latest_reading": (minute.latest_reading, minute.LATEST_READING_SQL),
+    "enrich_minute_temperature": (minute.enrich_minute_temperature, minute.ENRICH_MINUTE_TEMPERATURE_SQL),
 }
 
 
