@@ -136,3 +136,55 @@ SELECT h.meter_id, h.time, h."import", t.threshold, coalesce(h."import" > t.thre
        CASE WHEN coalesce(h."import" > t.threshold, false) THEN h."import" - t.threshold ELSE 0.0 END AS peak_amount
 FROM h LEFT JOIN t USING (meter_id)
 """
+
+TIME_INTERVALS_SQL = f"""
+WITH h AS ({MODEL_HOURS_SQL}), m AS (SELECT DISTINCT meter_id FROM h),
+p AS (SELECT m.meter_id, g.hour, (SELECT avg("import") FROM h WHERE h.meter_id = m.meter_id AND h.hour = g.hour) AS mean
+      FROM m, (SELECT unnest(range(24)) AS hour) g),
+v AS (SELECT meter_id, hour, mean, lag(mean) OVER w AS prv, lead(mean) OVER w AS nxt
+      FROM p WINDOW w AS (PARTITION BY meter_id ORDER BY hour)),
+b AS (SELECT meter_id, hour AS b FROM v WHERE hour BETWEEN 1 AND 22 AND mean < prv AND mean < nxt
+      UNION SELECT meter_id, 0 FROM m UNION SELECT meter_id, 23 FROM m),
+i AS (SELECT meter_id, b AS start, lead(b) OVER (PARTITION BY meter_id ORDER BY b) AS "end",
+             row_number() OVER (PARTITION BY meter_id ORDER BY b) - 1 AS interval_id FROM b)
+SELECT meter_id, CAST(interval_id AS INTEGER) AS interval_id, CAST(start AS INTEGER) AS start,
+       CAST("end" AS INTEGER) AS "end", 'Interval ' || CAST(interval_id + 1 AS VARCHAR) AS label
+FROM i WHERE "end" IS NOT NULL
+"""
+
+ASSIGN_INTERVAL_SQL = f"""
+WITH h AS ({MODEL_HOURS_SQL}), i AS ({TIME_INTERVALS_SQL})
+SELECT h.meter_id, h.time, h.hour, i.interval_id, h."import", h.air_temperature
+FROM h JOIN i ON i.meter_id = h.meter_id AND h.hour >= i.start AND h.hour < i."end"
+"""
+
+LAG_FEATURES_SQL = f"""
+WITH a AS ({ASSIGN_INTERVAL_SQL})
+SELECT meter_id, time, interval_id,
+       lag("import", 24) OVER w AS lag1_import, lag("import", 48) OVER w AS lag2_import,
+       lag("import", 72) OVER w AS lag3_import, lag("import", 168) OVER w AS lag7_import,
+       lag(air_temperature, 24) OVER w AS lag1_temp, lag(air_temperature, 48) OVER w AS lag2_temp,
+       lag(air_temperature, 168) OVER w AS lag7_temp
+FROM a WINDOW w AS (PARTITION BY meter_id ORDER BY time)
+"""
+
+PEAK_HOUR_LABEL_SQL = f"""
+WITH a AS ({ASSIGN_INTERVAL_SQL}), g AS (
+  SELECT meter_id, CAST(time AS DATE) AS d, interval_id,
+         arg_min(hour, (-"import", time)) FILTER (WHERE "import" IS NOT NULL) AS label, max(hour) AS last_hour
+  FROM a GROUP BY 1, 2, 3),
+anyl AS (SELECT count(label) > 0 AS has FROM g)
+SELECT a.meter_id, a.time, a.interval_id, CAST(CASE WHEN anyl.has THEN g.label ELSE g.last_hour END AS INTEGER) AS peak_hour
+FROM a JOIN g ON g.meter_id = a.meter_id AND g.d = CAST(a.time AS DATE) AND g.interval_id = a.interval_id, anyl
+"""
+
+STATISTICAL_FORECAST_SQL = f"""
+WITH a AS ({ASSIGN_INTERVAL_SQL}), i AS ({TIME_INTERVALS_SQL}), b AS ({BASE_PEAK_SPLIT_SQL}),
+t AS (SELECT DISTINCT meter_id, threshold FROM b),
+g AS (SELECT meter_id, interval_id, avg("import") AS predicted_total, arg_min(hour, (-"import", time)) AS predicted_hour
+      FROM a WHERE "import" IS NOT NULL GROUP BY 1, 2)
+SELECT i.meter_id, i.interval_id, i.label, g.predicted_total, CAST(g.predicted_hour AS INTEGER) AS predicted_hour,
+       greatest(0.0, g.predicted_total - t.threshold) AS predicted_amount, 'low' AS reliability
+FROM i JOIN g USING (meter_id, interval_id) LEFT JOIN t USING (meter_id)
+WHERE hour(TIMESTAMP '{AS_OF}') <= i."end"
+"""

@@ -241,3 +241,25 @@ WITH s AS ({CONTINUOUS_SEGMENTS_SQL}), m AS (
   SELECT meter_id FROM s GROUP BY meter_id ORDER BY count(*) DESC, meter_id LIMIT 1)
 SELECT s.* FROM s JOIN m USING (meter_id)
 """
+
+INFER_CADENCE_SQL = f"""
+WITH clean AS ({CLEAN_READINGS_SQL}), s AS (
+  SELECT meter_id, epoch_us(timestamp_utc - lag(timestamp_utc) OVER (PARTITION BY meter_id ORDER BY timestamp_utc)) / 1e6
+         AS step FROM clean),
+g AS (SELECT meter_id, min(step) AS min_step, quantile_cont(step, 0.5) AS median_step, max(step) AS max_step
+      FROM s GROUP BY meter_id)
+SELECT meter_id, min_step, median_step, max_step, min_step = max_step AS is_regular, median_step < 3600 AS sub_hourly FROM g
+"""
+
+CADENCE_HISTOGRAM_SQL = f"""
+WITH s AS ({HOURLY_SERIES_SQL}), d AS (
+  SELECT meter_id, epoch_us(time - lag(time) OVER (PARTITION BY meter_id ORDER BY time, startTime)) / 60e6 AS delta FROM s),
+x AS (SELECT * FROM d WHERE delta IS NOT NULL),
+r AS (SELECT meter_id, min(delta) AS lo, max(delta) AS hi FROM x GROUP BY meter_id),
+b AS (SELECT x.meter_id, CASE WHEN r.hi = r.lo THEN 0
+                              ELSE least(CAST(floor((x.delta - r.lo) / ((r.hi - r.lo) / 50)) AS INTEGER), 49) END AS bin
+      FROM x JOIN r USING (meter_id)),
+c AS (SELECT meter_id, bin, count(*) AS n FROM b GROUP BY 1, 2)
+SELECT r.meter_id, CAST(g.bin AS INTEGER) AS bin, r.lo + g.bin * (r.hi - r.lo) / 50 AS bin_low, coalesce(c.n, 0) AS count
+FROM r CROSS JOIN (SELECT unnest(range(50)) AS bin) g LEFT JOIN c ON c.meter_id = r.meter_id AND c.bin = g.bin
+"""

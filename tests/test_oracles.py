@@ -60,6 +60,13 @@ CASES = {
     "merge_minute_batches": (minute.merge_minute_batches, minute.MERGE_MINUTE_BATCHES_SQL),
     "latest_reading": (minute.latest_reading, minute.LATEST_READING_SQL),
     "enrich_minute_temperature": (minute.enrich_minute_temperature, minute.ENRICH_MINUTE_TEMPERATURE_SQL),
+    "time_intervals": (forecasting.time_intervals, forecasting.TIME_INTERVALS_SQL),
+    "assign_interval": (forecasting.assign_interval, forecasting.ASSIGN_INTERVAL_SQL),
+    "lag_features": (forecasting.lag_features, forecasting.LAG_FEATURES_SQL),
+    "peak_hour_label": (forecasting.peak_hour_label, forecasting.PEAK_HOUR_LABEL_SQL),
+    "statistical_forecast": (forecasting.statistical_forecast, forecasting.STATISTICAL_FORECAST_SQL),
+    "infer_cadence": (hourly.infer_cadence, hourly.INFER_CADENCE_SQL),
+    "cadence_histogram": (hourly.cadence_histogram, hourly.CADENCE_HISTOGRAM_SQL),
 }
 
 
