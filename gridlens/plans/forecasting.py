@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.operators import decompose, features, forecast, readings
 from gridlens.plans import inputs
-from gridlens.plans.minute import MODEL_HOURS_SQL
+from gridlens.plans.minute import CLEAN_READINGS_SQL, HOURLY_TEMPERATURE_DATASET_SQL, MODEL_HOURS_SQL
 
 AS_OF = "2026-04-06 10:30:00"
 
@@ -188,3 +188,38 @@ SELECT i.meter_id, i.interval_id, i.label, g.predicted_total, CAST(g.predicted_h
 FROM i JOIN g USING (meter_id, interval_id) LEFT JOIN t USING (meter_id)
 WHERE hour(TIMESTAMP '{AS_OF}') <= i."end"
 """
+
+NORMALIZE_PROFILES_SQL = f"""
+WITH clean AS ({CLEAN_READINGS_SQL}),
+full_days AS (SELECT meter_id, CAST(timestamp_utc AS DATE) AS date FROM clean GROUP BY 1, 2 HAVING count(*) >= 1152),
+means AS (SELECT c.meter_id, CAST(c.timestamp_utc AS DATE) AS date, hour(c.timestamp_utc) AS hour, avg(c.active_power_W) AS raw
+          FROM clean c JOIN full_days f ON f.meter_id = c.meter_id AND f.date = CAST(c.timestamp_utc AS DATE) GROUP BY 1, 2, 3),
+grid AS (SELECT f.meter_id, f.date, g.hour FROM full_days f, (SELECT unnest(range(24)) AS hour) g),
+x AS (SELECT grid.*, means.raw, max(means.raw) OVER d AS m, count(means.raw) OVER d AS k
+      FROM grid LEFT JOIN means USING (meter_id, date, hour) WINDOW d AS (PARTITION BY grid.meter_id, grid.date))
+SELECT meter_id, date, CAST(hour AS INTEGER) AS hour, raw, CASE WHEN k = 24 AND m > 0 THEN raw / m ELSE raw END AS value,
+       k = 24 AND m > 0 AS is_normalized
+FROM x
+"""
+
+MEAN_NORMALIZED_PROFILE_SQL = f"""
+SELECT meter_id, hour, avg(value) AS mean_value FROM ({NORMALIZE_PROFILES_SQL}) GROUP BY 1, 2
+"""
+
+DAILY_DECOMPOSITION_SQL = f"""
+WITH n AS ({NORMALIZE_PROFILES_SQL}), b AS (
+  SELECT meter_id, date, quantile_cont(value, 0.5) AS b, count(value) AS k, count(*) AS r FROM n GROUP BY 1, 2),
+g AS (SELECT n.meter_id, n.date, b.k, b.r, sum(least(n.value, b.b)) AS base, sum(greatest(n.value - b.b, 0)) AS peak,
+             arg_min(n.hour, (-(n.value - b.b), n.hour)) AS h
+      FROM n JOIN b USING (meter_id, date) GROUP BY 1, 2, 3, 4)
+SELECT meter_id, date, CASE WHEN k = 24 AND r = 24 THEN base END AS total_base_load,
+       CASE WHEN k = 24 AND r = 24 THEN peak END AS total_peak_load,
+       CAST(CASE WHEN k = 24 AND r = 24 THEN h END AS INTEGER) AS peak_load_hour
+FROM g
+"""
+
+DAILY_TEMPERATURE_JOIN_SQL = f"""
+WITH d AS ({DAILY_DECOMPOSITION_SQL}), t AS ({HOURLY_TEMPERATURE_DATASET_SQL}),
+temps AS (SELECT CAST(time AS DATE) AS date, avg(air_temperature) AS temperature FROM t GROUP BY 1)
+SELECT d.*, temps.temperature FROM d LEFT JOIN temps USING (date)
+"""

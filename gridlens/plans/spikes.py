@@ -83,3 +83,47 @@ WITH clean AS ({CLEAN_READINGS_SQL}), d AS (
 q AS (SELECT meter_id, date, quantile_cont(power, 0.95) AS p95 FROM d GROUP BY 1, 2)
 SELECT d.meter_id, d.date, d.timestamp_utc, d.power, q.p95 FROM d JOIN q USING (meter_id, date) WHERE d.power > q.p95
 """
+
+_FLAGS_SQL = f"""
+WITH clean AS ({CLEAN_READINGS_SQL}), w AS (
+  SELECT meter_id, timestamp_utc, active_power_W AS power,
+         avg(active_power_W) OVER f30 AS m30, stddev_samp(active_power_W) OVER f30 AS s30,
+         avg(active_power_W) OVER f5 AS m5, stddev_samp(active_power_W) OVER f5 AS s5,
+         active_power_W - lag(active_power_W) OVER o AS change
+  FROM clean
+  WINDOW o AS (PARTITION BY meter_id ORDER BY timestamp_utc),
+         f30 AS (PARTITION BY meter_id ORDER BY timestamp_utc ROWS BETWEEN 29 PRECEDING AND CURRENT ROW),
+         f5 AS (PARTITION BY meter_id ORDER BY timestamp_utc ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)),
+t AS (SELECT meter_id, quantile_cont(change, 0.99) AS inc_t, quantile_cont(abs(change), 0.99) AS chg_t FROM w GROUP BY 1)
+SELECT w.meter_id, w.timestamp_utc, coalesce(power > m30 + 3 * s30, false) AS is_spike,
+       coalesce(power > m5 + 2 * s5, false) AS anomaly_mild, coalesce(power > m5 + 3 * s5, false) AS anomaly_extreme,
+       coalesce(change > inc_t, false) AS is_rapid_increase, coalesce(abs(change) > chg_t, false) AS is_rapid_change
+FROM w JOIN t USING (meter_id)
+"""
+
+SPIKE_TOTALS_SQL = f"""
+WITH f AS ({_FLAGS_SQL})
+SELECT meter_id, count(*) AS n_rows, count(*) FILTER (WHERE is_spike) AS spike_count,
+       100.0 * count(*) FILTER (WHERE is_spike) / count(*) AS spike_pct,
+       count(*) FILTER (WHERE anomaly_mild) AS mild_count, count(*) FILTER (WHERE anomaly_extreme) AS extreme_count,
+       count(*) FILTER (WHERE is_rapid_increase) AS rapid_increase_count,
+       count(*) FILTER (WHERE is_rapid_change) AS rapid_change_count,
+       count(*) FILTER (WHERE is_spike AND isodow(timestamp_utc) <= 5) AS weekday_spikes,
+       count(*) FILTER (WHERE is_spike AND isodow(timestamp_utc) >= 6) AS weekend_spikes
+FROM f GROUP BY meter_id
+"""
+
+SPIKES_BY_HOUR_SQL = f"""
+WITH f AS ({_FLAGS_SQL})
+SELECT meter_id, hour(timestamp_utc) AS hour, isodow(timestamp_utc) >= 6 AS is_weekend, count(*) AS n_rows,
+       count(*) FILTER (WHERE is_spike) AS spike_count, count(*) FILTER (WHERE anomaly_mild) AS mild_count,
+       count(*) FILTER (WHERE anomaly_extreme) AS extreme_count, count(*) FILTER (WHERE is_rapid_change) AS rapid_change_count
+FROM f GROUP BY 1, 2, 3
+"""
+
+TOP_ANOMALY_DAYS_SQL = f"""
+WITH f AS ({_FLAGS_SQL}), d AS (
+  SELECT meter_id, CAST(timestamp_utc AS DATE) AS date, count(*) FILTER (WHERE is_spike) AS spike_count FROM f GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY meter_id ORDER BY spike_count DESC, date) AS rank FROM d)
+SELECT meter_id, CAST(rank AS INTEGER) AS rank, date, spike_count FROM r WHERE rank <= 5
+"""

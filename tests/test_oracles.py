@@ -67,6 +67,13 @@ CASES = {
     "statistical_forecast": (forecasting.statistical_forecast, forecasting.STATISTICAL_FORECAST_SQL),
     "infer_cadence": (hourly.infer_cadence, hourly.INFER_CADENCE_SQL),
     "cadence_histogram": (hourly.cadence_histogram, hourly.CADENCE_HISTOGRAM_SQL),
+    "normalize_profiles": (forecasting.normalize_profiles, forecasting.NORMALIZE_PROFILES_SQL),
+    "mean_normalized_profile": (forecasting.mean_normalized_profile, forecasting.MEAN_NORMALIZED_PROFILE_SQL),
+    "daily_decomposition": (forecasting.daily_decomposition, forecasting.DAILY_DECOMPOSITION_SQL),
+    "daily_temperature_join": (forecasting.daily_temperature_join, forecasting.DAILY_TEMPERATURE_JOIN_SQL),
+    "spike_totals": (spikes.spike_totals, spikes.SPIKE_TOTALS_SQL),
+    "spikes_by_hour": (spikes.spikes_by_hour, spikes.SPIKES_BY_HOUR_SQL),
+    "top_anomaly_days": (spikes.top_anomaly_days, spikes.TOP_ANOMALY_DAYS_SQL),
 }
 
 
