@@ -223,3 +223,13 @@ WITH d AS ({DAILY_DECOMPOSITION_SQL}), t AS ({HOURLY_TEMPERATURE_DATASET_SQL}),
 temps AS (SELECT CAST(time AS DATE) AS date, avg(air_temperature) AS temperature FROM t GROUP BY 1)
 SELECT d.*, temps.temperature FROM d LEFT JOIN temps USING (date)
 """
+
+DAILY_LAG_FEATURES_SQL = f"""
+WITH d AS ({DAILY_TEMPERATURE_JOIN_SQL}), l AS (
+  SELECT *, lag(total_peak_load, 1) OVER w AS lag1, lag(total_peak_load, 2) OVER w AS lag2,
+         lag(total_peak_load, 7) OVER w AS lag7
+  FROM d WINDOW w AS (PARTITION BY meter_id ORDER BY date))
+SELECT meter_id, date, lag1, lag2, lag7, temperature, total_peak_load, peak_load_hour FROM l
+WHERE lag1 IS NOT NULL AND lag2 IS NOT NULL AND lag7 IS NOT NULL AND temperature IS NOT NULL
+  AND total_peak_load IS NOT NULL AND peak_load_hour IS NOT NULL
+"""

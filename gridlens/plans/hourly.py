@@ -263,3 +263,23 @@ c AS (SELECT meter_id, bin, count(*) AS n FROM b GROUP BY 1, 2)
 SELECT r.meter_id, CAST(g.bin AS INTEGER) AS bin, r.lo + g.bin * (r.hi - r.lo) / 50 AS bin_low, coalesce(c.n, 0) AS count
 FROM r CROSS JOIN (SELECT unnest(range(50)) AS bin) g LEFT JOIN c ON c.meter_id = r.meter_id AND c.bin = g.bin
 """
+
+QUALITY_REPORT_SQL = f"""
+WITH clean AS ({CLEAN_READINGS_SQL}),
+r AS (SELECT meter_id, date_trunc('hour', timestamp_utc) AS time, avg(active_power_W) AS v FROM clean GROUP BY 1, 2),
+g AS (SELECT meter_id, count(*) AS total_rows, count(*) FILTER (WHERE v IS NULL) AS null_count,
+             count(*) FILTER (WHERE v < 0) AS negative_count,
+             CAST((epoch_us(max(time)) - epoch_us(min(time))) / 3600000000 AS BIGINT) + 1 AS expected_hours
+      FROM r GROUP BY meter_id),
+m AS (SELECT meter_id, total_rows, null_count, negative_count, expected_hours - total_rows AS missing_count, expected_hours
+      FROM g),
+a AS (SELECT * FROM m UNION ALL
+      SELECT NULL, sum(total_rows), sum(null_count), sum(negative_count), sum(missing_count), sum(expected_hours) FROM m)
+SELECT meter_id, CAST(total_rows AS BIGINT) AS total_rows, CAST(null_count AS BIGINT) AS null_count,
+       CAST(negative_count AS BIGINT) AS negative_count, CAST(missing_count AS BIGINT) AS missing_count,
+       CAST(expected_hours AS BIGINT) AS expected_hours,
+       CASE WHEN total_rows <> 0 THEN 100.0 * null_count / total_rows END AS null_pct,
+       CASE WHEN total_rows <> 0 THEN 100.0 * negative_count / total_rows END AS negative_pct,
+       CASE WHEN expected_hours <> 0 THEN 100.0 * missing_count / expected_hours END AS missing_pct
+FROM a
+"""

@@ -472,3 +472,53 @@ SELECT c.meter_id, c.timestamp_utc, c.active_power_W, c.active_power_neg_W, c.re
        o.air_temperature
 FROM c ASOF LEFT JOIN obs o ON o.station_id = c.station_id AND c.timestamp_utc >= o.time
 """
+
+_TIME_SQL = r"""timezone('UTC', CASE
+      WHEN regexp_full_match({c}, '\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}:\d{{2}}(\.\d{{1,9}})?(Z|[+-]\d{{2}}:\d{{2}})')
+        THEN try_cast({c} AS TIMESTAMPTZ)
+      WHEN regexp_full_match({c}, '\d{{4}}-\d{{2}}-\d{{2}} \d{{2}}:\d{{2}}:\d{{2}}')
+        THEN try_cast({c} || '+00:00' AS TIMESTAMPTZ) END)"""
+
+INGEST_MINUTE_READINGS_SQL = "SELECT meter_id, " + _TIME_SQL.format(c="time") + """ AS timestamp_utc,
+""" + ",\n".join(f"  CASE WHEN isnan({a}) THEN NULL ELSE {a} END AS {b}" for a, b in [
+    ("a", "active_power_W"), ("an", "active_power_neg_W"), ("rp", "reactive_power_VAr"),
+    ("rn", "reactive_power_neg_VAr"), ("i1", "phase1_current_A"), ("i2", "phase2_current_A"),
+    ("i3", "phase3_current_A"), ("u1", "phase1_voltage_V"), ("u2", "phase2_voltage_V"),
+    ("u3", "phase3_voltage_V")]) + """,
+  timezone('UTC', received_at) AS received_at, batch_id
+FROM minute_readings
+"""
+
+PARSE_MINUTE_PAYLOADS_SQL = """
+WITH rec AS (
+  SELECT request_id, meter_id, unnest(from_json(CAST(body AS JSON),
+    '[{"time":"VARCHAR","a":"DOUBLE","an":"DOUBLE","rp":"DOUBLE","rn":"DOUBLE","i1":"DOUBLE","i2":"DOUBLE",
+       "i3":"DOUBLE","u1":"DOUBLE","u2":"DOUBLE","u3":"DOUBLE"}]')) AS r,
+    unnest(range(CAST(json_array_length(CAST(body AS JSON)) AS BIGINT))) AS record_index
+  FROM meter_payloads
+  WHERE kind = 'minute' AND json_valid(body) AND json_type(CAST(body AS JSON)) = 'ARRAY'
+)
+SELECT request_id, CAST(record_index AS INTEGER) AS record_index, meter_id, r.time AS time,
+  """ + _TIME_SQL.format(c="r.time") + """ AS timestamp_utc,
+  r.a AS a, r.an AS an, r.rp AS rp, r.rn AS rn, r.i1 AS i1, r.i2 AS i2, r.i3 AS i3, r.u1 AS u1, r.u2 AS u2, r.u3 AS u3
+FROM rec
+"""
+
+METER_DATA_FRESHNESS_SQL = f"""
+WITH clean AS ({CLEAN_READINGS_SQL}), t AS (SELECT TIMESTAMP '2026-04-13 00:00:00' AS t),
+l AS (SELECT meter_id, max(timestamp_utc) AS last_reading, max(received_at) AS last_received
+      FROM clean, t WHERE received_at <= t.t AND timestamp_utc <= t.t GROUP BY meter_id)
+SELECT r.meter_id, r.name, l.last_reading, l.last_received,
+       epoch_us(t.t - l.last_reading) / 60e6 AS minutes_since,
+       l.last_reading IS NULL OR epoch_us(t.t - l.last_reading) / 60e6 > 60 AS is_stale
+FROM meter_registry r LEFT JOIN l USING (meter_id), t
+"""
+
+LOAD_DURATION_CURVE_SQL = f"""
+WITH clean AS ({CLEAN_READINGS_SQL}), r AS (
+  SELECT meter_id, active_power_W AS power,
+         row_number() OVER (PARTITION BY meter_id ORDER BY active_power_W DESC) - 1 AS position,
+         count(*) OVER (PARTITION BY meter_id) AS n
+  FROM clean WHERE active_power_W IS NOT NULL)
+SELECT meter_id, position, power, CASE WHEN n > 1 THEN 100.0 * position / (n - 1) END AS pct_time FROM r
+"""

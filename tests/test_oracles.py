@@ -74,6 +74,12 @@ CASES = {
     "spike_totals": (spikes.spike_totals, spikes.SPIKE_TOTALS_SQL),
     "spikes_by_hour": (spikes.spikes_by_hour, spikes.SPIKES_BY_HOUR_SQL),
     "top_anomaly_days": (spikes.top_anomaly_days, spikes.TOP_ANOMALY_DAYS_SQL),
+    "ingest_minute_readings": (minute.ingest_minute_readings, minute.INGEST_MINUTE_READINGS_SQL),
+    "parse_minute_payloads": (minute.parse_minute_payloads, minute.PARSE_MINUTE_PAYLOADS_SQL),
+    "meter_data_freshness": (minute.meter_data_freshness, minute.METER_DATA_FRESHNESS_SQL),
+    "load_duration_curve": (minute.load_duration_curve, minute.LOAD_DURATION_CURVE_SQL),
+    "quality_report": (hourly.quality_report, hourly.QUALITY_REPORT_SQL),
+    "daily_lag_features": (forecasting.daily_lag_features, forecasting.DAILY_LAG_FEATURES_SQL),
 }
 
 
