@@ -91,6 +91,18 @@ def predict_peaks(spark: SparkSession, root: str, path: str, as_of: str = AS_OF)
     return forecast.peak_warnings(scored, intervals, as_of)
 
 
+def warnings_and_alerts(spark: SparkSession, root: str, as_of: str = AS_OF) -> tuple[DataFrame, DataFrame]:
+    """Warnings and 30-45 minute alerts from one scoring of the fitted forecaster.
+
+    The scored rows (one per meter and open interval) are checkpointed once
+    and both outputs are read from them.
+    """
+    checkpoint_root(spark)
+    intervals, _, _, scored = _score(spark, root, fit(spark, root), as_of)
+    scored = scored.checkpoint()
+    return forecast.peak_warnings(scored, intervals, as_of), forecast.peak_alerts(scored, as_of)
+
+
 def forecast_overlay(spark: SparkSession, root: str, as_of: str = AS_OF, n: int = 24) -> DataFrame:
     """The forecast chart's data: each meter's last ``n`` hourly rows, its threshold and its warned peaks."""
     path = fit(spark, root)

@@ -30,9 +30,8 @@ class Reforecaster:
         as_of = newest.strftime("%Y-%m-%d %H:%M:%S")
         self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         stamp = [F.lit(int(epoch)).alias("epoch"), F.to_timestamp(F.lit(as_of)).alias("as_of")]
-        warnings = models.fit_predict_peaks(self.spark, self.root, as_of)
+        warnings, alerts = models.warnings_and_alerts(self.spark, self.root, as_of)
         warnings.select("*", *stamp).write.mode("overwrite").partitionBy("epoch").parquet(f"{self.work}/warnings")
-        alerts = models.peak_alerts(self.spark, self.root, as_of)
         alerts.select("*", *stamp).write.mode("overwrite").partitionBy("epoch").parquet(f"{self.work}/alerts")
 
     def start(self, landing: str, every: str | None = "15 minutes", files_per_batch: int | None = None):
