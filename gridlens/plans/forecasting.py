@@ -233,3 +233,63 @@ SELECT meter_id, date, lag1, lag2, lag7, temperature, total_peak_load, peak_load
 WHERE lag1 IS NOT NULL AND lag2 IS NOT NULL AND lag7 IS NOT NULL AND temperature IS NOT NULL
   AND total_peak_load IS NOT NULL AND peak_load_hour IS NOT NULL
 """
+
+_LAG_NAMES = "lag1_import, lag2_import, lag3_import, lag7_import, lag1_temp, lag2_temp, lag7_temp"
+
+TRAINING_FEATURES_SQL = f"""
+WITH a AS ({ASSIGN_INTERVAL_SQL}), l AS ({LAG_FEATURES_SQL}), p AS ({PEAK_HOUR_LABEL_SQL}),
+t AS (SELECT DISTINCT meter_id, threshold FROM ({BASE_PEAK_SPLIT_SQL}))
+SELECT a.meter_id, a.time, a.hour, a.interval_id, a."import", a.air_temperature,
+       l.lag1_import, l.lag2_import, l.lag3_import, l.lag7_import, l.lag1_temp, l.lag2_temp, l.lag7_temp,
+       p.peak_hour, t.threshold, coalesce(a."import" > t.threshold, false) AS is_peak,
+       CASE WHEN coalesce(a."import" > t.threshold, false) THEN a."import" - t.threshold ELSE 0.0 END AS peak_amount
+FROM a JOIN l USING (meter_id, time) JOIN p USING (meter_id, time) LEFT JOIN t USING (meter_id)
+WHERE l.lag1_import IS NOT NULL AND l.lag2_import IS NOT NULL AND l.lag3_import IS NOT NULL
+  AND l.lag7_import IS NOT NULL AND l.lag1_temp IS NOT NULL AND l.lag2_temp IS NOT NULL AND l.lag7_temp IS NOT NULL
+"""
+
+SCALE_FEATURES_SQL = f"""
+WITH f AS ({TRAINING_FEATURES_SQL})
+SELECT meter_id, time, interval_id,
+""" + ",\n".join(
+    f"  CASE WHEN stddev_pop({c}) OVER i = 0 THEN 0.0 ELSE ({c} - avg({c}) OVER i) / stddev_pop({c}) OVER i END AS {c}"
+    for c in _LAG_NAMES.split(", ")) + """
+FROM f WINDOW i AS (PARTITION BY interval_id)
+"""
+
+UPCOMING_INTERVAL_FEATURES_SQL = f"""
+WITH f AS ({TRAINING_FEATURES_SQL}), i AS ({TIME_INTERVALS_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY meter_id, interval_id ORDER BY time DESC) AS rn
+      FROM f WHERE time <= TIMESTAMP '{AS_OF}')
+SELECT i.meter_id, i.interval_id, i.start, i."end", r.time, {_LAG_NAMES}, r.threshold
+FROM i JOIN r ON r.meter_id = i.meter_id AND r.interval_id = i.interval_id AND r.rn = 1
+WHERE hour(TIMESTAMP '{AS_OF}') < i."end"
+"""
+
+_FULL_SLOTS_SQL = f"""
+WITH clean AS ({CLEAN_READINGS_SQL}),
+s AS (SELECT meter_id, time_bucket(INTERVAL 15 MINUTE, timestamp_utc) AS slot_start, avg(active_power_W) AS power
+      FROM clean GROUP BY 1, 2),
+b AS (SELECT meter_id, min(slot_start) AS lo, max(slot_start) AS hi FROM s GROUP BY 1),
+g AS (SELECT meter_id, unnest(generate_series(lo, hi, INTERVAL 15 MINUTE)) AS slot_start FROM b),
+r AS (SELECT g.meter_id, g.slot_start, s.power FROM g LEFT JOIN s USING (meter_id, slot_start)),
+d AS (SELECT meter_id, CAST(slot_start AS DATE) AS date FROM r GROUP BY 1, 2 HAVING count(power) = 96)
+SELECT r.meter_id, d.date, r.slot_start, r.power FROM r JOIN d ON d.meter_id = r.meter_id AND d.date = CAST(r.slot_start AS DATE)
+"""
+
+MORPHOLOGICAL_IMFS_SQL = f"""
+WITH x AS ({_FULL_SLOTS_SQL}),
+r1 AS (SELECT *, (max(power) OVER w + min(power) OVER w) / 2 AS m1 FROM x
+       WINDOW w AS (PARTITION BY meter_id, date ORDER BY slot_start ROWS BETWEEN 4 PRECEDING AND 3 FOLLOWING)),
+r2 AS (SELECT *, (max(m1) OVER w + min(m1) OVER w) / 2 AS m2 FROM r1
+       WINDOW w AS (PARTITION BY meter_id, date ORDER BY slot_start ROWS BETWEEN 4 PRECEDING AND 3 FOLLOWING)),
+r3 AS (SELECT *, (max(m2) OVER w + min(m2) OVER w) / 2 AS m3 FROM r2
+       WINDOW w AS (PARTITION BY meter_id, date ORDER BY slot_start ROWS BETWEEN 4 PRECEDING AND 3 FOLLOWING))
+SELECT meter_id, slot_start, power, power - m1 AS imf1, m1 - m2 AS imf2, m2 - m3 AS imf3, m3 AS residual FROM r3
+"""
+
+SIGNED_BRANCHES_SQL = f"""
+SELECT meter_id, slot_start, greatest(imf1, 0) AS c0, greatest(imf2, 0) AS c1, greatest(imf3, 0) AS c2,
+       greatest(-imf1, 0) AS c3, greatest(-imf2, 0) AS c4, greatest(-imf3, 0) AS c5
+FROM ({MORPHOLOGICAL_IMFS_SQL})
+"""

@@ -127,3 +127,17 @@ WITH f AS ({_FLAGS_SQL}), d AS (
 r AS (SELECT *, row_number() OVER (PARTITION BY meter_id ORDER BY spike_count DESC, date) AS rank FROM d)
 SELECT meter_id, CAST(rank AS INTEGER) AS rank, date, spike_count FROM r WHERE rank <= 5
 """
+
+_FLAG_VALUES_SQL = _FLAGS_SQL.replace(
+    "SELECT w.meter_id, w.timestamp_utc, coalesce(",
+    "SELECT w.meter_id, w.timestamp_utc, w.power, w.change, abs(w.change) AS abs_change, t.inc_t, t.chg_t, coalesce(")
+
+TIERED_SPIKES_SQL = f"SELECT meter_id, timestamp_utc, power, anomaly_mild, anomaly_extreme FROM ({_FLAG_VALUES_SQL})"
+
+RAPID_INCREASES_SQL = f"""
+SELECT meter_id, timestamp_utc, change, inc_t AS threshold, is_rapid_increase FROM ({_FLAG_VALUES_SQL})
+"""
+
+RAPID_CHANGES_SQL = f"""
+SELECT meter_id, timestamp_utc, abs_change, chg_t AS threshold, is_rapid_change FROM ({_FLAG_VALUES_SQL})
+"""

@@ -80,6 +80,14 @@ CASES = {
     "load_duration_curve": (minute.load_duration_curve, minute.LOAD_DURATION_CURVE_SQL),
     "quality_report": (hourly.quality_report, hourly.QUALITY_REPORT_SQL),
     "daily_lag_features": (forecasting.daily_lag_features, forecasting.DAILY_LAG_FEATURES_SQL),
+    "training_features": (forecasting.training_features, forecasting.TRAINING_FEATURES_SQL),
+    "scale_features": (forecasting.scale_features, forecasting.SCALE_FEATURES_SQL),
+    "upcoming_interval_features": (forecasting.upcoming_interval_features, forecasting.UPCOMING_INTERVAL_FEATURES_SQL),
+    "morphological_imfs": (forecasting.morphological_imfs, forecasting.MORPHOLOGICAL_IMFS_SQL),
+    "signed_branches": (forecasting.signed_branches, forecasting.SIGNED_BRANCHES_SQL),
+    "tiered_spikes": (spikes.tiered_spikes, spikes.TIERED_SPIKES_SQL),
+    "rapid_increases": (spikes.rapid_increases, spikes.RAPID_INCREASES_SQL),
+    "rapid_changes": (spikes.rapid_changes, spikes.RAPID_CHANGES_SQL),
 }
 
 
