@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.operators import decompose, features, forecast, readings
 from gridlens.plans import inputs
-from gridlens.plans.minute import CLEAN_READINGS_SQL, HOURLY_TEMPERATURE_DATASET_SQL, MODEL_HOURS_SQL
+from gridlens.plans.minute import (CLEAN_READINGS_SQL, FULL_SLOT_DAYS_SQL, HOURLY_TEMPERATURE_DATASET_SQL,
+                                   MODEL_HOURS_SQL)
 
 AS_OF = "2026-04-06 10:30:00"
 
@@ -266,19 +267,8 @@ FROM i JOIN r ON r.meter_id = i.meter_id AND r.interval_id = i.interval_id AND r
 WHERE hour(TIMESTAMP '{AS_OF}') < i."end"
 """
 
-_FULL_SLOTS_SQL = f"""
-WITH clean AS ({CLEAN_READINGS_SQL}),
-s AS (SELECT meter_id, time_bucket(INTERVAL 15 MINUTE, timestamp_utc) AS slot_start, avg(active_power_W) AS power
-      FROM clean GROUP BY 1, 2),
-b AS (SELECT meter_id, min(slot_start) AS lo, max(slot_start) AS hi FROM s GROUP BY 1),
-g AS (SELECT meter_id, unnest(generate_series(lo, hi, INTERVAL 15 MINUTE)) AS slot_start FROM b),
-r AS (SELECT g.meter_id, g.slot_start, s.power FROM g LEFT JOIN s USING (meter_id, slot_start)),
-d AS (SELECT meter_id, CAST(slot_start AS DATE) AS date FROM r GROUP BY 1, 2 HAVING count(power) = 96)
-SELECT r.meter_id, d.date, r.slot_start, r.power FROM r JOIN d ON d.meter_id = r.meter_id AND d.date = CAST(r.slot_start AS DATE)
-"""
-
 MORPHOLOGICAL_IMFS_SQL = f"""
-WITH x AS ({_FULL_SLOTS_SQL}),
+WITH x AS ({FULL_SLOT_DAYS_SQL}),
 r1 AS (SELECT *, (max(power) OVER w + min(power) OVER w) / 2 AS m1 FROM x
        WINDOW w AS (PARTITION BY meter_id, date ORDER BY slot_start ROWS BETWEEN 4 PRECEDING AND 3 FOLLOWING)),
 r2 AS (SELECT *, (max(m1) OVER w + min(m1) OVER w) / 2 AS m2 FROM r1
@@ -293,3 +283,4 @@ SELECT meter_id, slot_start, greatest(imf1, 0) AS c0, greatest(imf2, 0) AS c1, g
        greatest(-imf1, 0) AS c3, greatest(-imf2, 0) AS c4, greatest(-imf3, 0) AS c5
 FROM ({MORPHOLOGICAL_IMFS_SQL})
 """
+

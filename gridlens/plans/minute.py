@@ -522,3 +522,42 @@ WITH clean AS ({CLEAN_READINGS_SQL}), r AS (
   FROM clean WHERE active_power_W IS NOT NULL)
 SELECT meter_id, position, power, CASE WHEN n > 1 THEN 100.0 * position / (n - 1) END AS pct_time FROM r
 """
+
+RESAMPLE_MEAN_SQL = f"""
+WITH clean AS ({CLEAN_READINGS_SQL}),
+s AS (SELECT meter_id, time_bucket(INTERVAL 15 MINUTE, timestamp_utc) AS slot_start, avg(active_power_W) AS power
+      FROM clean GROUP BY 1, 2),
+b AS (SELECT meter_id, min(slot_start) AS lo, max(slot_start) AS hi FROM s GROUP BY 1),
+g AS (SELECT meter_id, unnest(generate_series(lo, hi, INTERVAL 15 MINUTE)) AS slot_start FROM b)
+SELECT g.meter_id, g.slot_start, s.power FROM g LEFT JOIN s USING (meter_id, slot_start)
+"""
+
+PARSE_HOURLY_PAYLOADS_SQL = """
+WITH rec AS (
+  SELECT request_id, meter_id, unnest(from_json(CAST(body AS JSON),
+    '[{"startTime":"VARCHAR","endTime":"VARCHAR","duration":"DOUBLE","startMeasureImport":"DOUBLE",
+       "endMeasureImport":"DOUBLE","startMeasureExport":"DOUBLE","endMeasureExport":"DOUBLE",
+       "import":"DOUBLE","export":"DOUBLE"}]')) AS r,
+    unnest(range(CAST(json_array_length(CAST(body AS JSON)) AS BIGINT))) AS record_index
+  FROM meter_payloads
+  WHERE kind = 'hourly' AND json_valid(body) AND json_type(CAST(body AS JSON)) = 'ARRAY'
+)
+SELECT request_id, CAST(record_index AS INTEGER) AS record_index, meter_id,
+  """ + _TIME_SQL.format(c="r.startTime") + """ AS startTime,
+  """ + _TIME_SQL.format(c="r.endTime") + """ AS endTime,
+  r.duration AS duration, r.startMeasureImport AS startMeasureImport, r.endMeasureImport AS endMeasureImport,
+  r.startMeasureExport AS startMeasureExport, r.endMeasureExport AS endMeasureExport, r.import AS "import",
+  r.export AS export
+FROM rec
+"""
+
+FULL_SLOT_DAYS_SQL = f"""
+WITH clean AS ({CLEAN_READINGS_SQL}),
+s AS (SELECT meter_id, time_bucket(INTERVAL 15 MINUTE, timestamp_utc) AS slot_start, avg(active_power_W) AS power
+      FROM clean GROUP BY 1, 2),
+b AS (SELECT meter_id, min(slot_start) AS lo, max(slot_start) AS hi FROM s GROUP BY 1),
+g AS (SELECT meter_id, unnest(generate_series(lo, hi, INTERVAL 15 MINUTE)) AS slot_start FROM b),
+r AS (SELECT g.meter_id, g.slot_start, s.power FROM g LEFT JOIN s USING (meter_id, slot_start)),
+d AS (SELECT meter_id, CAST(slot_start AS DATE) AS date FROM r GROUP BY 1, 2 HAVING count(power) = 96)
+SELECT r.meter_id, d.date, r.slot_start, r.power FROM r JOIN d ON d.meter_id = r.meter_id AND d.date = CAST(r.slot_start AS DATE)
+"""

@@ -88,6 +88,9 @@ CASES = {
     "tiered_spikes": (spikes.tiered_spikes, spikes.TIERED_SPIKES_SQL),
     "rapid_increases": (spikes.rapid_increases, spikes.RAPID_INCREASES_SQL),
     "rapid_changes": (spikes.rapid_changes, spikes.RAPID_CHANGES_SQL),
+    "resample_mean": (minute.resample_mean, minute.RESAMPLE_MEAN_SQL),
+    "full_slot_days": (minute.full_slot_days, minute.FULL_SLOT_DAYS_SQL),
+    "parse_hourly_payloads": (minute.parse_hourly_payloads, minute.PARSE_HOURLY_PAYLOADS_SQL),
 }
 
 
