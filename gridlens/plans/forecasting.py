@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.operators import decompose, features, forecast, readings
 from gridlens.plans import inputs
-from gridlens.plans.minute import (CLEAN_READINGS_SQL, FULL_SLOT_DAYS_SQL, HOURLY_TEMPERATURE_DATASET_SQL,
-                                   MODEL_HOURS_SQL)
+from gridlens.plans.minute import (CLEAN_READINGS_SQL, ENRICH_MINUTE_TEMPERATURE_SQL, FULL_SLOT_DAYS_SQL,
+                                   HOURLY_TEMPERATURE_DATASET_SQL, MODEL_HOURS_SQL)
 
 AS_OF = "2026-04-06 10:30:00"
 
@@ -284,3 +284,24 @@ SELECT meter_id, slot_start, greatest(imf1, 0) AS c0, greatest(imf2, 0) AS c1, g
 FROM ({MORPHOLOGICAL_IMFS_SQL})
 """
 
+
+DAILY_COMPONENT_FEATURES_SQL = f"""
+WITH b AS ({SIGNED_BRANCHES_SQL}), x AS ({FULL_SLOT_DAYS_SQL}), e AS ({ENRICH_MINUTE_TEMPERATURE_SQL}),
+st AS (SELECT meter_id, time_bucket(INTERVAL 15 MINUTE, timestamp_utc) AS slot_start, avg(air_temperature) AS slot_temp
+       FROM e GROUP BY 1, 2),
+j AS (SELECT b.*, x.date, x.power, st.slot_temp FROM b JOIN x USING (meter_id, slot_start)
+      LEFT JOIN st USING (meter_id, slot_start))
+SELECT meter_id, date, max(c0) AS c0, max(c1) AS c1, max(c2) AS c2, max(c3) AS c3, max(c4) AS c4, max(c5) AS c5,
+       sum(c5) AS base, hour(arg_min(slot_start, (-power, slot_start))) + minute(arg_min(slot_start, (-power, slot_start))) / 60.0
+       AS peak_hr, avg(slot_temp) AS temp
+FROM j GROUP BY 1, 2
+"""
+
+COMPONENT_LAG_FEATURES_SQL = f"""
+WITH d AS ({DAILY_COMPONENT_FEATURES_SQL}), l AS (
+  SELECT meter_id, date, lag(c0, 1) OVER w AS lag1_c0, lag(c0, 2) OVER w AS lag2_c0, lag(c0, 7) OVER w AS lag7_c0,
+         temp, c0, peak_hr
+  FROM d WINDOW w AS (PARTITION BY meter_id ORDER BY date))
+SELECT * FROM l WHERE lag1_c0 IS NOT NULL AND lag2_c0 IS NOT NULL AND lag7_c0 IS NOT NULL AND temp IS NOT NULL
+  AND c0 IS NOT NULL AND peak_hr IS NOT NULL
+"""

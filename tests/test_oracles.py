@@ -91,6 +91,8 @@ CASES = {
     "resample_mean": (minute.resample_mean, minute.RESAMPLE_MEAN_SQL),
     "full_slot_days": (minute.full_slot_days, minute.FULL_SLOT_DAYS_SQL),
     "parse_hourly_payloads": (minute.parse_hourly_payloads, minute.PARSE_HOURLY_PAYLOADS_SQL),
+    "daily_component_features": (forecasting.daily_component_features, forecasting.DAILY_COMPONENT_FEATURES_SQL),
+    "component_lag_features": (forecasting.component_lag_features, forecasting.COMPONENT_LAG_FEATURES_SQL),
 }
 
 
