@@ -283,3 +283,16 @@ SELECT meter_id, CAST(total_rows AS BIGINT) AS total_rows, CAST(null_count AS BI
        CASE WHEN expected_hours <> 0 THEN 100.0 * missing_count / expected_hours END AS missing_pct
 FROM a
 """
+
+ANOMALY_TIMELINE_SQL = f"""
+WITH f AS ({DETECT_ALL_SQL})
+SELECT anomaly_type, meter_id, time, "import",
+       row_number() OVER (PARTITION BY anomaly_type, meter_id ORDER BY time) - 1 AS "index",
+       count(*) OVER (PARTITION BY anomaly_type) AS type_count
+FROM f
+"""
+
+DISTINCT_METERS_SQL = f"""
+WITH s AS ({HOURLY_SERIES_SQL}), m AS (SELECT DISTINCT meter_id FROM s)
+SELECT meter_id, (SELECT count(*) FROM m) AS n_meters FROM m
+"""

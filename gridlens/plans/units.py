@@ -213,3 +213,20 @@ SELECT meter_id, CAST(k AS INTEGER) AS window_index, lo + k * INTERVAL 7 DAY AS
        least(lo + (k + 1) * INTERVAL 7 DAY, hi) AS window_end
 FROM k
 """
+
+ROLLING_VARIABILITY_SQL = f"""
+WITH s AS ({UNIT_SERIES_SQL}), r AS (
+  SELECT data_href, start_local, value, avg(value) OVER w AS rolling_mean, stddev_samp(value) OVER w AS rolling_std
+  FROM s WINDOW w AS (PARTITION BY data_href ORDER BY start_local
+                      RANGE BETWEEN INTERVAL '28 days' - INTERVAL '1 microsecond' PRECEDING AND CURRENT ROW))
+SELECT *, CASE WHEN rolling_mean <> 0 THEN rolling_std / rolling_mean END AS rolling_coeff_var FROM r
+"""
+
+ROLLING_VARIABILITY_ROWS_SQL = f"""
+WITH s AS ({UNIT_SERIES_SQL}), r AS (
+  SELECT data_href, start_local, value, count(value) OVER w AS k, avg(value) OVER w AS m, stddev_samp(value) OVER w AS sd
+  FROM s WINDOW w AS (PARTITION BY data_href ORDER BY start_local ROWS BETWEEN 167 PRECEDING AND CURRENT ROW))
+SELECT data_href, start_local, value, CASE WHEN k = 168 THEN m END AS rolling_mean,
+       CASE WHEN k = 168 THEN sd END AS rolling_std, CASE WHEN k = 168 AND m <> 0 THEN sd / m END AS rolling_coeff_var
+FROM r
+"""

@@ -93,19 +93,24 @@ CASES = {
     "parse_hourly_payloads": (minute.parse_hourly_payloads, minute.PARSE_HOURLY_PAYLOADS_SQL),
     "daily_component_features": (forecasting.daily_component_features, forecasting.DAILY_COMPONENT_FEATURES_SQL),
     "component_lag_features": (forecasting.component_lag_features, forecasting.COMPONENT_LAG_FEATURES_SQL),
+    "anomaly_timeline": (hourly.anomaly_timeline, hourly.ANOMALY_TIMELINE_SQL),
+    "distinct_meters": (hourly.distinct_meters, hourly.DISTINCT_METERS_SQL),
+    "rolling_variability": (units.rolling_variability, units.ROLLING_VARIABILITY_SQL),
+    "rolling_variability_rows": (units.rolling_variability_rows, units.ROLLING_VARIABILITY_ROWS_SQL),
 }
 
 
 def _norm(v):
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        return None if math.isnan(v) else v
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
         return v.replace(tzinfo=None)
     return v
 
 
 def _key(row):
-    return tuple((x is None, str(x)) for x in row)
+    # Floats are rounded only for ordering; values are compared with a tolerance below.
+    return tuple((x is None, str(round(x, 4) if isinstance(x, float) else x)) for x in row)
 
 
 @pytest.fixture(scope="module")
