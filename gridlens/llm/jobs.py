@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.llm import decontaminate, languages, licenses, lines, packing, quality
+from gridlens.llm import decontaminate, languages, licenses, lines, neardup, packing, quality
 from gridlens.llm.tables import fold
 
 
@@ -34,6 +34,12 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
                         decontaminate.contaminated().alias("contaminated"), "spans")
 
 
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The near-duplicate group of each document."""
+    found = neardup.near_duplicates(_table(spark, root, "documents").select("doc_id", "text"))
+    return found.withColumnRenamed("id", "doc_id")
+
+
 def boilerplate_removal(spark: SparkSession, root: str) -> DataFrame:
     """All documents without the short lines that many sites share."""
     found = lines.remove_boilerplate(_table(spark, root, "documents"))
