@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.llm import decontaminate, languages, licenses, lines, neardup, packing, quality
+from gridlens.llm import decontaminate, languages, licenses, lines, neardup, packing, quality, vectors
 from gridlens.llm.tables import fold
 
 
@@ -75,3 +75,8 @@ def quality_scores(spark: SparkSession, root: str, threshold: float = 0.3) -> Da
 def sequence_packing(spark: SparkSession, root: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Where each piece of each tokenised document stands in the training sequences."""
     return packing.pack(packing.cut(_table(spark, root, "documents"), tokenizer_text(tokenizer_folder)))
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Links and groups of near-duplicate embeddings of the same label."""
+    return vectors.near_duplicates(_table(spark, root, "embeddings")).withColumnRenamed("id", "vec_id")
