@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.llm import decontaminate, languages, licenses, lines, neardup, packing, quality, vectors
+from gridlens.llm import decontaminate, languages, licenses, lines, neardup, packing, quality, substrings, vectors
 from gridlens.llm.tables import fold
 
 
@@ -46,6 +46,11 @@ def boilerplate_removal(spark: SparkSession, root: str) -> DataFrame:
     return found.select("kept.doc_id", "kept.source", "text", "n_lines", "n_removed")
 
 
+def repeated_text_removal(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document repeats elsewhere, and a digest of what is left."""
+    return substrings.remove_repeats(_table(spark, root, "documents")).drop("rest")
+
+
 def license_scan(spark: SparkSession, root: str) -> DataFrame:
     """License phrases and notices of each document."""
     found = licenses.find_licenses(_table(spark, root, "documents"), keep=["doc_id"])
