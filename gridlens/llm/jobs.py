@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.llm import decontaminate, languages, licenses, lines, neardup, packing, quality, substrings, vectors
+from gridlens.llm import decontaminate, language_model, languages, licenses, lines, neardup, packing, quality, substrings, vectors
 from gridlens.llm.tables import fold
 
 
@@ -60,6 +60,15 @@ def license_scan(spark: SparkSession, root: str) -> DataFrame:
         F.array_join("labels", ",").alias("labels"), "score")
 
 
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The log10 probability of each document, by a model of four fifths of them and by token frequencies."""
+    documents = _table(spark, root, "documents")
+    model, counts = language_model.train(documents.where(fold("doc_id") != 1))
+    found = language_model.score(documents, model, counts, keep=["doc_id"])
+    return found.select("kept.doc_id", (fold("kept.doc_id") == 1).alias("held_out"), "n_tokens", "n_known",
+                        F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score")
+
+
 def language_identification(spark: SparkSession, root: str) -> DataFrame:
     """The language of each document, learnt from four fifths of them."""
     documents = _table(spark, root, "documents")
