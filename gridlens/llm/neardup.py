@@ -27,11 +27,11 @@ from gridlens.llm.tables import stored
 from gridlens.llm.text import WordHashes, map_text, mix, shingle_hashes, tokens
 
 SHINGLE = 5
-#: Registers of a sketch and the base of their exponents.
+#: Registers of a sketch and the base of their exponents; one byte holds them for sets of up to a million shingles.
 REGISTERS = 512
-BASE = 1.001
-#: Registers in a band: sets with similarity 0.75 share one of the 73 bands but for 3 cases in 100,000.
-BAND = 7
+BASE = 1.1
+#: Registers in a band: sets with similarity 0.75 share one of the 64 bands but for 5 cases in 10,000, with 0.8 for 1 in 100,000.
+BAND = 8
 BANDS = REGISTERS // BAND
 #: Documents that one task compares with another block of as many.
 BLOCK = 2_000
@@ -44,15 +44,18 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     order, each for another register (the order is a permutation drawn by the hash).  Once every
     register has a value below the next interval, later values can't change any.
     """
-    m, least = REGISTERS, np.full(REGISTERS, np.inf)
-    start = (shingles & np.uint64(m - 1)).astype(np.int64)
-    step = ((shingles >> np.uint64(20)) & np.uint64(m - 1)).astype(np.int64) | 1
-    for j in range(m if len(shingles) else 0):
-        uniform = (mix(shingles + np.uint64((j + 1) * 0x9E3779B97F4A7C15 % 2**64)) >> np.uint64(11)).astype(float) * 2.0**-53
-        np.minimum.at(least, (start + j * step) & (m - 1), -np.log1p(-(j + uniform) / m))
-        if least.max() < np.inf:
-            break
-    return np.clip(np.floor(1 - np.log(least) / np.log(BASE)) + 32_768, 0, 65_535).astype(np.uint16)
+    m = REGISTERS
+    least, first = np.full(m, np.inf), 0
+    start = (shingles & np.uint64(m - 1)).astype(np.int64)[:, None]
+    step = ((shingles >> np.uint64(20)) & np.uint64(m - 1)).astype(np.int64)[:, None] | 1
+    while len(shingles) and first < m and least.max() >= first:
+        # about as many intervals at once as it takes to reach every register
+        j = np.arange(first, min(m, first + 1 + 8 * m // len(shingles)))
+        uniform = mix(shingles[:, None] + j.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(11)
+        np.minimum.at(least, ((start + j * step) & (m - 1)).ravel(), (j + uniform * 2.0**-53).ravel())
+        first = int(j[-1]) + 1
+    exponents = np.floor(np.log(-np.log1p(-np.minimum(least, m - 1e-9) / m)) / -np.log(BASE))
+    return np.clip(exponents + 25, 0, 255).astype(np.uint8)
 
 
 def similarity(above: np.ndarray, below: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
@@ -93,7 +96,7 @@ def _bands(sketches: DataFrame) -> DataFrame:
     """``band`` (a hash of the band's number and registers) and ``id`` for each band of each sketch."""
     at = F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1)))
     return sketches.select("id", "registers", at.alias("k")).select(
-        F.xxhash64("k", F.expr(f"substring(registers, k * {2 * BAND} + 1, {2 * BAND})")).alias("band"), "id")
+        F.xxhash64("k", F.expr(f"substring(registers, k * {BAND} + 1, {BAND})")).alias("band"), "id")
 
 
 def _likely(pairs: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
@@ -105,7 +108,7 @@ def _likely(pairs: DataFrame, sketches: DataFrame, threshold: float) -> DataFram
         for batch in batches:
             for at in range(0, batch.num_rows, 4096):
                 part = batch.slice(at, 4096)
-                x, y = (np.frombuffer(b"".join(part.column(c).to_pylist()), np.uint16).reshape(-1, REGISTERS) for c in ("ra", "rb"))
+                x, y = (np.frombuffer(b"".join(part.column(c).to_pylist()), np.uint8).reshape(-1, REGISTERS) for c in ("ra", "rb"))
                 sizes = [part.column(c).to_numpy().astype(float) for c in ("na", "nb")]
                 good = similarity((x > y).sum(1), (x < y).sum(1), *sizes) >= least
                 yield pa.RecordBatch.from_arrays([part.column("a").filter(pa.array(good)), part.column("b").filter(pa.array(good))], ["a", "b"])
@@ -193,18 +196,18 @@ def near_duplicates(documents: DataFrame, text: str = "text", key: str = "doc_id
     first = known.groupBy("same").agg(F.min("id").alias("first"))
     copies = known.join(first, "same").where("id != first").select(F.col("id").alias("src"), F.col("first").alias("dst"))
     own = stored(known.groupBy("same").agg(F.min(F.struct("id", "n_shingles", "registers")).alias("x")).select("x.*"))
-    texts = documents.select(F.col(key).cast("long").alias("id"), F.col(text).cast("binary").alias("body")).where("body is not null")
 
     bands = _bands(own)
     often = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     shared = stored(bands.join(often, "band"))
+    ids = stored(shared.select("id").distinct())
+    texts = stored(documents.select(F.col(key).cast("long").alias("id"), F.col(text).cast("binary").alias("body")).join(ids, "id", "left_semi"))
     degree = shared.groupBy("id").agg(F.sum("n").alias("degree"))
     ranked = shared.join(degree, "id").groupBy("band").agg(F.max(F.struct("degree", F.negative("id").alias("no"))).alias("hub"))
     pairs = shared.select("band", "id").join(ranked.select("band", (-F.col("hub.no")).alias("a")), "band").where("id != a")
     likely = stored(_likely(pairs.select("a", F.col("id").alias("b")).distinct(), own, percent / 100))
     links = stored(_verified(_star_tasks(likely), texts, percent))
 
-    ids = shared.select("id").distinct()
     labels = stored(ids.join(components(links), "id", "left").select("id", F.coalesce("component_id", "id").alias("component_id")))
     more = _verified(_component_tasks(shared.select("band", "id"), labels), texts, percent)
     found = components(links.unionByName(more).unionByName(copies))
