@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,8 @@ from gridlens.llm.text import CACHED_WORDS, map_text
 
 UNKNOWN = "und"
 LONGEST = 5
+#: Words whose scores one task remembers.
+MOST_SEEN = 400_000
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -35,6 +37,26 @@ def _grams(word: str, size: int) -> list[str]:
     return [marked[k : k + size] for k in range(len(marked) - size + 1)]
 
 
+class _Seen(dict):
+    """Rows of a table with the scores of the words that a task has met; a full table is started anew."""
+
+    def __init__(self, of: Callable[[str], np.ndarray], languages: int):
+        super().__init__()
+        self.of, self.table = of, np.zeros((max(20_000, 2_000_000 // max(1, languages)), languages))
+
+    def __missing__(self, word: str) -> int:
+        row = self[word] = len(self)
+        if row == len(self.table):
+            self.table = np.concatenate([self.table, np.zeros_like(self.table)])
+        self.table[row] = self.of(word)
+        return row
+
+    def total(self, found: list[str]) -> np.ndarray:
+        if len(self) > MOST_SEEN:
+            self.clear()
+        return self.table[np.fromiter(map(self.__getitem__, found), np.int64, len(found))].sum(0)
+
+
 class LanguageModel:
     """Log frequencies of words and character n-grams by language, as plain arrays."""
 
@@ -43,35 +65,24 @@ class LanguageModel:
 
     def scorer(self):
         """A function from a text to (language, probability)."""
-        rows, logs, seen = self.rows, self.logs, {}
-        flat = np.zeros(len(self.languages))
+        logs, flat = self.logs, np.zeros(len(self.languages))
 
         def of(word: str) -> np.ndarray:
-            at = rows.get((0, word))
+            at = self.rows.get((0, word))
             if at is not None:
                 return logs[at]
             for size in range(LONGEST, 0, -1):
-                if known := [k for g in _grams(word, size) if (k := rows.get((size, g))) is not None]:
+                if known := [k for g in _grams(word, size) if (k := self.rows.get((size, g))) is not None]:
                     return logs[known].mean(0)
             return flat
 
+        seen = _Seen(of, len(self.languages))
+
         def score(body: bytes | None) -> tuple[str, float]:
-            found = Counter(_WORD.findall(_text(body)))
-            if not any(c.isalpha() for w in found for c in w):
-                return UNKNOWN, 0.0
-            if not self.languages:
+            found = _WORD.findall(_text(body))
+            if not self.languages or not any(c.isalpha() for w in found for c in w):
                 return UNKNOWN, 0.0
-            total = self.priors.copy()
-            known = []
-            for word, n in found.items():
-                vector = seen.get(word)
-                if vector is None:
-                    if len(seen) >= CACHED_WORDS // 4:
-                        seen.clear()
-                    vector = seen[word] = of(word)
-                known.append((n, vector))
-            counts = np.array([n for n, _ in known], float)
-            total += counts @ np.array([v for _, v in known])
+            total = self.priors + seen.total(found)
             best = int(total.argmax())
             return self.languages[best], float(1 / np.exp(total - total[best]).sum())
 
