@@ -218,10 +218,11 @@ def repeated_ranges(documents: DataFrame, text: str = "text") -> DataFrame:
     often = stored(grams.select(F.explode("grams").alias("gram")).groupBy("gram").agg(F.count("*").alias("n")).where("n > 1"))
     parts = max(1, -(-(often.agg(F.sum("n")).first()[0] or 0) // MERGED))
     slot = F.col("gram").bitwiseAND(SLOTS - 1)
-    bits = often.select(F.shiftright(slot, 3).alias("byte"), F.expr("shiftleft(1, cast(gram & 7 as int))").alias("bit")).groupBy("byte").agg(F.bit_or("bit").alias("bits")).toPandas()
-    table = np.zeros(SLOTS >> 3, np.uint8)
-    table[bits["byte"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64)
-    shared = spark.sparkContext.broadcast(table)
+    bits = often.select(F.shiftright(slot, 6).alias("word"), F.expr("shiftleft(1L, cast(gram & 63 as int))").alias("bit")).groupBy("word").agg(
+        F.bit_or("bit").alias("bits")).toArrow()
+    table = np.zeros(SLOTS >> 6, "<i8")
+    table[bits["word"].to_numpy()] = bits["bits"].to_numpy()
+    shared = spark.sparkContext.broadcast(table.view(np.uint8))
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = _Runs(parts)
