@@ -57,14 +57,22 @@ class TokenIds(dict):
         super().__init__()
         self.tokenizer = tokenizer
 
+    def _add(self, runs: list[str]) -> None:
+        """Encode new runs in one call; the place of each token tells its run."""
+        found = self.tokenizer.encode(" ".join(runs), add_special_tokens=False)
+        starts = np.cumsum([0, *(len(r) + 1 for r in runs)])
+        at = np.searchsorted([a for a, _ in found.offsets], starts) * 4
+        data = np.array(found.ids, "<u4").tobytes()
+        for run, a, b in zip(runs, at[:-1].tolist(), at[1:].tolist(), strict=True):
+            self[run] = data[a:b]
+
     def of(self, text: str) -> bytes:
         runs = _RUN.findall(text)
-        if new := list({r for r in runs if r not in self}):
+        if new := [r for r in dict.fromkeys(runs) if r not in self]:
             if len(self) + len(new) > CACHED_WORDS:
                 self.clear()
-                new = list(set(runs))
-            for run, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                self[run] = np.array(found.ids, "<u4").tobytes()
+                new = list(dict.fromkeys(runs))
+            self._add(new)
         return b"".join(map(self.__getitem__, runs))
 
 
