@@ -61,7 +61,8 @@ def spike_flags(clean: DataFrame, rows: int = 30, k: float = 3.0, short_rows: in
     p = F.col(P)
 
     def above(mean, std, kk):
-        return F.coalesce(p > mean + F.lit(kk) * std, F.lit(False))
+        # Without spread every value of the frame is equal; the mean may then lie a rounding error below it.
+        return F.coalesce((std > 0) & (p > mean + F.lit(kk) * std), F.lit(False))
 
     return x.select(
         "meter_id", TS, p.alias("power"), "rolling_mean", "rolling_std",

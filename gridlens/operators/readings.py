@@ -154,7 +154,7 @@ def full_slot_days(resampled: DataFrame, step_seconds: int = 900) -> DataFrame:
 
 
 def asof_temperature(clean: DataFrame, weather: DataFrame, registry: DataFrame,
-                     ts: str = "timestamp_utc", broadcast_rows: int = 2_000_000) -> DataFrame:
+                     ts: str = "timestamp_utc") -> DataFrame:
     """Attach the latest temperature observed at or before each reading at its meter's station.
 
     Backward as-of join without tolerance.  Weather is first reduced to one
@@ -163,39 +163,29 @@ def asof_temperature(clean: DataFrame, weather: DataFrame, registry: DataFrame,
     Closed validity ranges are cut at time-bucket boundaries, making the join
     an equi-join on (station, bucket) plus a range test, never a nested loop.
 
-    Weather grows with stations and time, not with the fleet.  When the cut
-    ranges number at most ``broadcast_rows`` (checked with one count) they are
-    broadcast and the readings are not shuffled at all; beyond that, ranges are
-    cut per hour so that one busy station does not put a whole day of readings
-    into one task.  The open range after a station's last observation joins on
-    the station alone (one row per station, broadcast).
+    Ranges are cut per hour, so that one busy station does not put a whole day
+    of readings into one task; whether a side is broadcast is left to Spark's
+    own size check.  The open range after a station's last observation joins on
+    the station alone (one row per station).
     """
     obs = weather.groupBy("station_id", "time").agg(F.avg("air_temperature").alias("air_temperature"))
     nxt = F.lead("time").over(Window.partitionBy("station_id").orderBy("time"))
     ranges = obs.select(F.col("station_id").alias("_rst"), F.col("time").alias("_from"), nxt.alias("_to"),
                         F.col("air_temperature").alias("_closed_t"))
 
-    def cut(unit: str, step: str) -> DataFrame:
-        return ranges.filter(F.col("_to").isNotNull()).select(
-            "_rst", "_from", "_to", "_closed_t",
-            F.explode(F.sequence(F.date_trunc(unit, "_from"),
-                                 F.date_trunc(unit, F.col("_to") - F.expr("INTERVAL 1 MICROSECOND")),
-                                 F.expr(f"INTERVAL 1 {step}"))).alias("_rbkt"))
-
-    closed = cut("day", "DAY")
-    small = closed.count() <= broadcast_rows
-    unit = "day" if small else "hour"
-    if not small:
-        closed = cut("hour", "HOUR")
+    closed = ranges.filter(F.col("_to").isNotNull()).select(
+        "_rst", "_from", "_to", "_closed_t",
+        F.explode(F.sequence(F.date_trunc("hour", "_from"),
+                             F.date_trunc("hour", F.col("_to") - F.expr("INTERVAL 1 MICROSECOND")),
+                             F.expr("INTERVAL 1 HOUR"))).alias("_rbkt"))
     last = ranges.filter(F.col("_to").isNull()).select(
         F.col("_rst").alias("_lst"), F.col("_from").alias("_lfrom"), F.col("_closed_t").alias("_open_t"))
     c = (clean.join(registry.select("meter_id", F.col("station_id").alias("_station")), "meter_id", "left")
-         .withColumn("_bkt", F.date_trunc(unit, ts)))
-    right = F.broadcast(closed) if small else closed
-    cond = ((c["_station"] == right["_rst"]) & (c["_bkt"] == right["_rbkt"])
-            & (c[ts] >= right["_from"]) & (c[ts] < right["_to"]))
-    out = c.join(right, cond, "left")
-    out = out.join(F.broadcast(last), (out["_station"] == last["_lst"]) & (out[ts] >= last["_lfrom"]), "left")
+         .withColumn("_bkt", F.date_trunc("hour", ts)))
+    cond = ((c["_station"] == closed["_rst"]) & (c["_bkt"] == closed["_rbkt"])
+            & (c[ts] >= closed["_from"]) & (c[ts] < closed["_to"]))
+    out = c.join(closed, cond, "left")
+    out = out.join(last, (out["_station"] == last["_lst"]) & (out[ts] >= last["_lfrom"]), "left")
     temp = F.when(F.col("_from").isNotNull(), F.col("_closed_t")).otherwise(F.col("_open_t"))
     return out.select(*clean.columns, temp.alias("air_temperature"))
 

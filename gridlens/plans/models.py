@@ -9,7 +9,6 @@ scores with it.
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,21 +24,14 @@ AS_OF = "2026-04-10 10:30:00"
 MODEL_TABLES = ("hourly_measures", "meter_payloads", "weather_observations", "meter_registry")
 
 
-def _fingerprint(root: str, settings: BoostSettings, day_end: int, tag: str) -> str:
-    parts = [root, repr(settings), str(day_end), tag]
-    for name in MODEL_TABLES:
-        path = table_path(root, name)
-        if "://" not in path and os.path.exists(path):
-            for dirpath, _, files in sorted(os.walk(path)) if os.path.isdir(path) else [("", [], [path])]:
-                for f in sorted(files):
-                    st = os.stat(os.path.join(dirpath, f))
-                    parts.append(f"{f}:{st.st_size}:{int(st.st_mtime)}")
-    return hashlib.sha256("|".join(parts).encode()).hexdigest()[:20]
+def _fingerprint(spark: SparkSession, root: str, settings: BoostSettings, day_end: int, tag: str) -> str:
+    files = inputs.fingerprint(spark, [table_path(root, name) for name in MODEL_TABLES])
+    return hashlib.sha256("|".join([root, repr(settings), str(day_end), tag, files]).encode()).hexdigest()[:20]
 
 
 def artifact_path(spark: SparkSession, root: str, settings: BoostSettings = BoostSettings(), day_end: int = 23,
                   tag: str = "interval") -> str:
-    return f"{checkpoint_root(spark).rstrip('/')}/gridlens-forecaster/{_fingerprint(root, settings, day_end, tag)}"
+    return f"{checkpoint_root(spark).rstrip('/')}/gridlens-forecaster/{_fingerprint(spark, root, settings, day_end, tag)}"
 
 
 def fit(spark: SparkSession, root: str, settings: BoostSettings = BoostSettings(), day_end: int = 23,

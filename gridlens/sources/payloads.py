@@ -31,9 +31,11 @@ def json_array(body: Column, schema: T.ArrayType) -> Column:
     """The body parsed as an array of records, NULL unless it is a valid JSON array.
 
     ``from_json`` would read an error object as a one-element array, so the
-    text must also open with '['.
+    text must also open with '['.  It would also ignore text after the closing
+    bracket; inside another array such text makes the whole invalid or adds an element.
     """
-    return F.when(F.ltrim(body).startswith("["), F.from_json(body, schema))
+    whole = F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(schema))
+    return F.when(F.ltrim(body).startswith("[") & (F.size(whole) == 1), whole[0])
 
 
 def parse_minute_payloads(payloads: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
-    w = df.write.mode("overwrite")
+    w = df.write.mode("overwrite").option("partitionOverwriteMode", "static")  # a rerun leaves no old partitions
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
@@ -35,7 +35,7 @@ def write_sorted(df: DataFrame, path: str, keys: Sequence[str], ts: str, partiti
 
 def write_csv(df: DataFrame, path: str, sep: str = ",", partition_by: Sequence[str] = ()) -> str:
     """Headed, UTF-8 text files; timestamps in ISO form."""
-    w = (df.write.mode("overwrite").option("header", True).option("sep", sep).option("encoding", "UTF-8")
+    w = (df.write.mode("overwrite").option("partitionOverwriteMode", "static").option("header", True).option("sep", sep).option("encoding", "UTF-8")
          .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSXXX")
          .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss"))
     if partition_by:

@@ -24,6 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -194,7 +195,9 @@ class MinuteTables:
     def _existing(self, spark: SparkSession, dates: DataFrame) -> DataFrame | None:
         try:
             cur = spark.read.parquet(self.clean)
-        except Exception:
+        except AnalysisException as e:  # any other failure must not pass for an empty table
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         return cur.join(dates, "date", "left_semi").drop("date")
 

@@ -52,8 +52,6 @@ def test_asof_temperature_matches_pandas_merge_asof(spark):
     reg = spark.createDataFrame([("m", "s")], "meter_id string, station_id string")
     clean = spark.createDataFrame([("m", t) for t in c], "meter_id string, timestamp_utc timestamp")
     got = [r.air_temperature for r in readings.asof_temperature(clean, weather, reg).orderBy("timestamp_utc").collect()]
-    hourly_cut = readings.asof_temperature(clean, weather, reg, broadcast_rows=0).orderBy("timestamp_utc").collect()
-    assert [r.air_temperature for r in hourly_cut] == got
     want = pd.merge_asof(pd.DataFrame({"t": c}), pd.DataFrame({"t": [t for t, _ in wt], "v": [v for _, v in wt]}),
                          on="t", direction="backward")["v"].tolist()
     assert [None if x is None or x != x else x for x in want] == got
