@@ -196,7 +196,7 @@ class MinuteTables:
         try:
             cur = spark.read.parquet(self.clean)
         except AnalysisException as e:  # any other failure must not pass for an empty table
-            if e.getCondition() != "PATH_NOT_FOUND":
+            if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no folder, or no file in it
                 raise
             return None
         return cur.join(dates, "date", "left_semi").drop("date")
