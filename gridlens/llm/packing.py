@@ -7,11 +7,13 @@ randomised groups of documents.
 
 from __future__ import annotations
 
+import json
 import re
 import zlib
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
@@ -22,8 +24,8 @@ from gridlens.llm.text import CACHED_WORDS, map_text
 CAPACITY = 2048
 #: Pieces packed together; the padding of a group is a fraction of one sequence.
 GROUP_PIECES = 20_000
-#: Anything but Unicode white space; Python's own split() also breaks at four control characters.
-_RUN = re.compile(r"[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
+#: Printable Latin characters, none of which composes with another.
+_LATIN = re.compile(r"[!-~\u00a1-\u024f]+")
 
 
 def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -47,33 +49,59 @@ def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray
     return at, offset
 
 
+class _PieceIds(dict):
+    """Token ids (little-endian unsigned 32-bit) by the pieces that the tokenizer cuts a text into."""
+
+    def __init__(self, tokenizer):
+        from tokenizers.pre_tokenizers import ByteLevel
+
+        super().__init__()
+        self.tokenize = tokenizer.model.tokenize
+        self.as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        found = self.tokenize(piece if piece.isascii() else self.as_bytes(piece)[0][0])
+        value = self[piece] = np.array([x.id for x in found], "<u4").tobytes()
+        return value
+
+
 class TokenIds(dict):
-    """Token ids (little-endian unsigned 32-bit) by run of non-space characters.
+    """Token ids (little-endian unsigned 32-bit) by run of bytes without ASCII white space.
 
     The tokenizer never joins characters across white space, so a text's ids are those of its runs.
+    Runs of Latin characters are put in lower case and cut by the tokenizer's own pattern, which
+    spares the cost of its normaliser; all others, and all runs for a tokenizer that is built
+    otherwise, are encoded as they are.
     """
 
-    def __init__(self, tokenizer):
+    def __init__(self, tokenizer_json: str):
+        from tokenizers import Tokenizer
+
         super().__init__()
-        self.tokenizer = tokenizer
-
-    def _add(self, runs: list[str]) -> None:
-        """Encode new runs in one call; the place of each token tells its run."""
-        found = self.tokenizer.encode(" ".join(runs), add_special_tokens=False)
-        starts = np.cumsum([0, *(len(r) + 1 for r in runs)])
-        at = np.searchsorted([a for a, _ in found.offsets], starts) * 4
-        data = np.array(found.ids, "<u4").tobytes()
-        for run, a, b in zip(runs, at[:-1].tolist(), at[1:].tolist(), strict=True):
-            self[run] = data[a:b]
-
-    def of(self, text: str) -> bytes:
-        runs = _RUN.findall(text)
-        if new := [r for r in dict.fromkeys(runs) if r not in self]:
-            if len(self) + len(new) > CACHED_WORDS:
-                self.clear()
-                new = list(dict.fromkeys(runs))
-            self._add(new)
-        return b"".join(map(self.__getitem__, runs))
+        self.tokenizer, spec = Tokenizer.from_str(tokenizer_json), json.loads(tokenizer_json)
+        self.special = [x["content"] for x in spec["added_tokens"]]
+        steps = [[x["type"] for x in (spec[k] or {}).get(inner, [])] for k, inner in (("normalizer", "normalizers"), ("pre_tokenizer", "pretokenizers"))]
+        self.cut = None
+        if steps == [["NFC", "Replace", "Lowercase"], ["Split", "ByteLevel"]]:
+            self.cut = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+            self.pieces = _PieceIds(self.tokenizer)
+
+    def __missing__(self, run: bytes) -> bytes:
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        text = run.decode("utf-8", "replace")
+        if self.cut is None or not _LATIN.fullmatch(text) or any(x in text for x in self.special):
+            value = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        else:
+            text = text.lower()
+            value = self.pieces[text] if text.isalpha() else b"".join(map(self.pieces.__getitem__, self.cut(text)))
+        self[run] = value
+        return value
+
+    def of(self, body: bytes) -> bytes:
+        return b"".join(map(self.__getitem__, body.split()))
 
 
 _PIECE = StructType([StructField(c, LongType()) for c in ("start", "length", "ids_crc32")])
@@ -90,12 +118,10 @@ def cut(documents: DataFrame, tokenizer_json: str, end_id: int = 1, capacity: in
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def make():
-        from tokenizers import Tokenizer
-
-        ids, end = TokenIds(Tokenizer.from_str(shared.value)), np.array([end_id], "<u4").tobytes()
+        ids, end = TokenIds(shared.value), np.array([end_id], "<u4").tobytes()
 
         def of(body: bytes | None) -> tuple:
-            own = (ids.of(body.decode("utf-8", "replace")) if body else b"") + end
+            own = (ids.of(body) if body else b"") + end
             step = 4 * capacity
             return len(own) // 4, [(k // 4, len(x := own[k : k + step]) // 4, zlib.crc32(x)) for k in range(0, len(own), step)]
 
