@@ -19,15 +19,17 @@ TEMP_LAG_ROWS = {"lag1_temp": 24, "lag2_temp": 48, "lag7_temp": 168}
 LAG_COLUMNS = [*LAG_ROWS, *TEMP_LAG_ROWS]
 
 
-def time_intervals(hours: DataFrame, day_end: int = 23) -> DataFrame:
+def time_intervals(hours: DataFrame, day_end: int = 23, pooled: bool = False) -> DataFrame:
     """Per meter: intervals between 0, the valleys of mean consumption by hour (ascending) and ``day_end``.
 
-    The hourly profile has 24 rows per meter, so its windows are bounded.
+    ``pooled`` takes the mean over all meters, so that every meter gets the same intervals.  The
+    hourly profile has 24 rows per meter, so its windows are bounded.
     """
-    prof = hours.groupBy("meter_id", "hour").agg(F.avg("import").alias("_mean"))
+    by = ["hour"] if pooled else ["meter_id", "hour"]
+    prof = hours.groupBy(*by).agg(F.avg("import").alias("_mean"))
     meters = hours.select("meter_id").distinct()
     grid = meters.select("meter_id", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
-    p = grid.join(prof, ["meter_id", "hour"], "left")
+    p = grid.join(prof, by, "left")
     w = Window.partitionBy("meter_id").orderBy("hour")
     prv, nxt = F.lag("_mean").over(w), F.lead("_mean").over(w)
     valley = (F.col("hour").between(1, 22) & (F.col("_mean") < prv) & (F.col("_mean") < nxt))
@@ -43,8 +45,14 @@ def time_intervals(hours: DataFrame, day_end: int = 23) -> DataFrame:
                      F.concat(F.lit("Interval "), (F.col("interval_id") + 1).cast("string")).alias("label"))
 
 
-def base_thresholds(hours: DataFrame, value: str = "import") -> DataFrame:
-    """Each meter's exact median consumption (mean of the two middle values for an even count)."""
+def base_thresholds(hours: DataFrame, value: str = "import", pooled: bool = False) -> DataFrame:
+    """Each meter's exact median consumption (mean of the two middle values for an even count).
+
+    ``pooled`` gives every meter the median over all meters.
+    """
+    if pooled:
+        every = ranks.exact_percentiles(hours.withColumn("_all", F.lit(0)), ["_all"], value, {"threshold": 0.5})
+        return hours.select("meter_id").distinct().select("meter_id", every.select("threshold").scalar().alias("threshold"))
     return ranks.exact_percentiles(hours, ["meter_id"], value, {"threshold": 0.5}).drop("n")
 
 

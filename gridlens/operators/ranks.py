@@ -93,15 +93,12 @@ def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str, probs: dic
     keys = list(keys)
     offsets = bucket_offsets(df, keys, value)
     sizes = offsets.groupBy(*keys).agg(F.max("_n").alias("n"))
-    rows = []
+    wanted = []
     for name, p in probs.items():
         r = F.lit(float(p)) * (F.col("n") - 1)
         for side, pos in (("lo", F.floor(r)), ("hi", F.ceil(r))):
-            rows.append(sizes.select(*keys, "n", F.lit(name).alias("_name"), F.lit(side).alias("_side"),
-                                     r.alias("_r"), pos.cast("bigint").alias("_q")))
-    targets = rows[0]
-    for extra in rows[1:]:
-        targets = targets.unionByName(extra)
+            wanted.append(F.struct(F.lit(name).alias("_name"), F.lit(side).alias("_side"), r.alias("_r"), pos.cast("bigint").alias("_q")))
+    targets = sizes.select(*keys, "n", F.inline(F.array(*wanted)))  # one pass, however many percentiles
     found = values_at_positions(df, keys, value, targets, offsets).withColumnRenamed("_val", "_v")
     pair = found.groupBy(*keys, "n", "_name").agg(
         F.max("_r").alias("_r"), F.min("_q").alias("_lo_pos"),

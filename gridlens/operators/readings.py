@@ -11,6 +11,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,6 +55,11 @@ def unparseable_time_count(standardized: DataFrame) -> DataFrame:
     return standardized.agg(F.count_if(F.col("timestamp_utc").isNull()).alias("unparseable_times"))
 
 
+def without_time(raw: DataFrame, time_col: str = "time") -> DataFrame:
+    """The landed records, unchanged, whose time can't be parsed; the clean table leaves them out."""
+    return raw.where(parse_instant(F.col(time_col)).isNull())
+
+
 def latest_landing(standardized: DataFrame) -> DataFrame:
     """One row per (meter, instant): greatest received_at, then greatest batch_id.
 
@@ -114,12 +121,11 @@ def model_hours(with_temperature: DataFrame) -> DataFrame:
     return g.select("meter_id", "time", F.hour("time").alias("hour"), "import", "air_temperature")
 
 
-def hourly_rollup(clean: DataFrame, ts: str = "timestamp_utc") -> DataFrame:
-    """Hourly mean power per meter; hours without readings stay absent."""
-    return (clean.groupBy("meter_id", hour_floor(ts).alias("time"))
-            .agg(F.avg("active_power_W").alias("active_power_W"),
-                 F.avg("reactive_power_VAr").alias("reactive_power_VAr"),
-                 F.count(F.lit(1)).alias("n_readings")))
+def hourly_rollup(clean: DataFrame, ts: str = "timestamp_utc",
+                  measures: Sequence[str] = ("active_power_W", "reactive_power_VAr")) -> DataFrame:
+    """Hourly means of ``measures`` per meter; hours without readings stay absent."""
+    return clean.groupBy("meter_id", hour_floor(ts).alias("time")).agg(
+        *[F.avg(m).alias(m) for m in measures], F.count(F.lit(1)).alias("n_readings"))
 
 
 def resample_mean(clean: DataFrame, step_seconds: int = 900, value: str = "active_power_W",

@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.operators import quality
-from gridlens.plans import inputs, minute, spikes, units
+from gridlens.operators import quality, readings
+from gridlens.plans import hourly, inputs, minute, spikes, units
 from gridlens.sources import writers
+from gridlens.sources.tables import read_table
 
 
 def write_clean_minutes(spark: SparkSession, root: str, out: str) -> dict:
@@ -40,6 +41,25 @@ def write_findings(spark: SparkSession, root: str, out: str) -> str:
     return writers.write_table(quality.detect_all(inputs.hourly(spark, root)), out)
 
 
+def write_quality_report(spark: SparkSession, root: str, out: str, samples: int = 5) -> dict[str, str]:
+    """The quality audit of minute data as three tables: summary, findings, and the first findings of each type."""
+    findings = writers.write_table(hourly.quality_report_findings(spark, root), f"{out}/findings")
+    first = quality.anomaly_samples(spark.read.parquet(findings), samples)
+    return {"summary": writers.write_table(hourly.quality_report(spark, root), f"{out}/summary"), "findings": findings,
+            "samples": writers.write_table(first, f"{out}/samples")}
+
+
+def write_quarantine(spark: SparkSession, root: str, out: str) -> str:
+    """The landed minute records that no clean table holds, because their time can't be parsed."""
+    return writers.write_table(readings.without_time(read_table(spark, root, "minute_readings")), out)
+
+
+def write_hourly_means(spark: SparkSession, root: str, out: str) -> str:
+    """Hourly means of all measures and of the air temperature, per meter."""
+    enriched = minute.enrich_minute_temperature(spark, root)
+    return writers.write_table(readings.hourly_rollup(enriched, measures=[*readings.CLEAN_MEASURES, "air_temperature"]), out)
+
+
 def write_meter_statistics(spark: SparkSession, root: str, out: str) -> str:
     """One statistics file per meter."""
     return writers.write_csv(minute.meter_statistics(spark, root), out, partition_by=["meter_id"])
@@ -47,7 +67,7 @@ def write_meter_statistics(spark: SparkSession, root: str, out: str) -> str:
 
 def write_load_reports(spark: SparkSession, root: str, out: str) -> str:
     """One load report per meter (JSON lines, as the report holds a list of hours)."""
-    spikes.minute_load_report(spark, root).write.mode("overwrite").partitionBy("meter_id").json(out)
+    spikes.minute_load_report(spark, root).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("meter_id").json(out)
     return out
 
 

@@ -70,38 +70,37 @@ def component_lag_features(spark: SparkSession, root: str) -> DataFrame:
     return decompose.component_lag_features(daily_component_features(spark, root))
 
 
-def time_intervals(spark: SparkSession, root: str, day_end: int = 23) -> DataFrame:
-    return features.time_intervals(inputs.model_hours(spark, root), day_end)
+def time_intervals(spark: SparkSession, root: str, day_end: int = 23, pooled: bool = False) -> DataFrame:
+    return features.time_intervals(inputs.model_hours(spark, root), day_end, pooled)
 
 
-def base_peak_split(spark: SparkSession, root: str) -> DataFrame:
+def base_peak_split(spark: SparkSession, root: str, pooled: bool = False) -> DataFrame:
     hours = inputs.model_hours(spark, root)
-    return features.base_peak_split(hours, features.base_thresholds(hours))
-
-
-def _assigned(spark: SparkSession, root: str, day_end: int = 23) -> DataFrame:
-    hours = inputs.model_hours(spark, root)
-    return features.assign_interval(hours, features.time_intervals(hours, day_end))
+    return features.base_peak_split(hours, features.base_thresholds(hours, pooled=pooled))
 
 
 def assign_interval(spark: SparkSession, root: str) -> DataFrame:
-    return _assigned(spark, root)
+    return inputs.assigned_hours(spark, root)
 
 
 def lag_features(spark: SparkSession, root: str) -> DataFrame:
-    return features.lag_features(_assigned(spark, root))
+    return features.lag_features(inputs.assigned_hours(spark, root))
 
 
 def peak_hour_label(spark: SparkSession, root: str) -> DataFrame:
-    return features.peak_hour_label(_assigned(spark, root))
+    return features.peak_hour_label(inputs.assigned_hours(spark, root))
 
 
-def training_table(spark: SparkSession, root: str, day_end: int = 23) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    """(model hours, intervals, thresholds, training features) of the interval forecaster."""
+def training_table(spark: SparkSession, root: str, day_end: int = 23,
+                   pooled: bool = False) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """(model hours, intervals, thresholds, training features) of the interval forecaster.
+
+    ``pooled`` learns one set of intervals and one threshold over all meters.
+    """
     hours = inputs.model_hours(spark, root)
-    intervals = features.time_intervals(hours, day_end)
-    thresholds = features.base_thresholds(hours)
-    assigned = features.assign_interval(hours, intervals)
+    intervals = features.time_intervals(hours, day_end, pooled)
+    thresholds = features.base_thresholds(hours, pooled=pooled)
+    assigned = inputs.assigned_hours(spark, root, day_end, pooled)
     return hours, intervals, thresholds, features.training_features(assigned, thresholds)
 
 
@@ -122,7 +121,7 @@ def statistical_forecast(spark: SparkSession, root: str, as_of: str = AS_OF) ->
     hours = inputs.model_hours(spark, root)
     intervals = features.time_intervals(hours)
     thresholds = features.base_thresholds(hours)
-    return features.statistical_forecast(features.assign_interval(hours, intervals), intervals, thresholds, as_of)
+    return features.statistical_forecast(inputs.assigned_hours(spark, root), intervals, thresholds, as_of)
 
 
 def holdout_split(spark: SparkSession, root: str, seed: int = 42, test_fraction: float = 0.2,

@@ -1,11 +1,11 @@
 """Shared inputs of the jobs, built from the landed tables under a root folder.
 
-The two inputs that most jobs reuse, the clean minute readings and the model
-hours, are written once as tables under ``spark.checkpoint.dir`` and read
+The inputs that most jobs reuse, the clean minute readings, the model hours
+and their forecast intervals, are written once as tables under ``spark.checkpoint.dir`` and read
 back: a job's plan then starts from a compact Parquet table instead of
 repeating the parsing, de-duplication and joins in every branch, and the
 lineage is cut.  A written table is keyed by a fingerprint of its input files
-(path, size, modification time), so changed inputs give a new table.
+(path, size, modification time) and by ``RULES``, so changed inputs or rules give a new table.
 """
 
 from __future__ import annotations
@@ -14,12 +14,16 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridlens.operators import readings
+from gridlens.operators import features, readings
 from gridlens.session import checkpoint_root
 from gridlens.sources import payloads
 from gridlens.sources.tables import read_table, table_path
 
 
+#: Version of the rules behind the written tables; raise it whenever they give other rows.
+RULES = 2
+
+
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A digest of the files under ``paths`` (names, sizes, modification times)."""
     jvm = spark.sparkContext._jvm
@@ -41,7 +45,7 @@ def fingerprint(spark: SparkSession, paths: list[str]) -> str:
 def materialized(spark: SparkSession, name: str, root: str, tables: list[str], build) -> DataFrame:
     """The table ``build()`` returns, written once under the checkpoint folder and read back."""
     key = fingerprint(spark, [table_path(root, t) for t in tables])
-    path = f"{checkpoint_root(spark).rstrip('/')}/gridlens-tables/{name}-{key}"
+    path = f"{checkpoint_root(spark).rstrip('/')}/gridlens-tables/{name}-{RULES}-{key}"
     jvm = spark.sparkContext._jvm
     done = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
     if not done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done):
@@ -82,13 +86,24 @@ def hourly_temperature(spark: SparkSession, root: str) -> DataFrame:
     return readings.hourly_with_temperature(hourly(spark, root), weather(spark, root), registry(spark, root))
 
 
+MODEL_TABLES = ["hourly_measures", "meter_payloads", "weather_observations", "meter_registry"]
+
+
 def model_hours(spark: SparkSession, root: str) -> DataFrame:
     """One row per meter and hour with consumption and temperature (a written table)."""
-    tables = ["hourly_measures", "meter_payloads", "weather_observations", "meter_registry"]
-    return materialized(spark, "model-hours", root, tables,
+    return materialized(spark, "model-hours", root, MODEL_TABLES,
                         lambda: readings.model_hours(hourly_temperature(spark, root)))
 
 
+def assigned_hours(spark: SparkSession, root: str, day_end: int = 23, pooled: bool = False) -> DataFrame:
+    """Model hours with their forecast interval (a written table: lags, labels and features all read it)."""
+    def build() -> DataFrame:
+        hours = model_hours(spark, root)
+        return features.assign_interval(hours, features.time_intervals(hours, day_end, pooled))
+
+    return materialized(spark, f"assigned-hours-{day_end}{'-pooled' * pooled}", root, MODEL_TABLES, build)
+
+
 def rollup(spark: SparkSession, root: str) -> DataFrame:
     return readings.hourly_rollup(clean(spark, root))
 

@@ -32,6 +32,15 @@ def test_threshold_is_the_median(spark):
     assert [r.peak_amount for r in split] == [0.0, 0.0, 0.5, 7.5]
 
 
+def test_pooled_intervals_and_threshold_cover_all_meters(spark):
+    rows = [(m, T0 + dt.timedelta(hours=h), h, v - (h == at) * 9.0, None) for m, v, at in (("a", 10.0, 5), ("b", 20.0, 14)) for h in range(24)]
+    hours = spark.createDataFrame(rows, "meter_id string, time timestamp, hour int, import double, air_temperature double")
+    found = features.time_intervals(hours, pooled=True).orderBy("meter_id", "start").collect()
+    assert [(r.meter_id, r.start, r.end) for r in found] == [(m, *x) for m in "ab" for x in ((0, 5), (5, 14), (14, 23))]
+    assert [(r.start, r.end) for r in features.time_intervals(hours).filter("meter_id = 'a'").orderBy("start").collect()] == [(0, 5), (5, 23)]
+    assert {r.meter_id: r.threshold for r in features.base_thresholds(hours, pooled=True).collect()} == {"a": 10.5, "b": 10.5}
+
+
 def test_lags_count_rows_not_hours(spark):
     hours = _hours(spark, [float(h) for h in range(24)], days=3)
     assigned = features.assign_interval(hours, features.time_intervals(hours))
