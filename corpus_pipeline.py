@@ -25,7 +25,7 @@ def keep_identified(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """All documents without the short lines that many sites share; ``n_chars`` follows the text."""
+    """All documents without the lines that many sites share; ``n_chars`` follows the text."""
     found = lines.remove_boilerplate(docs).select("kept.*", "text")
     if "n_chars" in docs.columns:
         found = found.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

@@ -41,7 +41,7 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 
 
 def boilerplate_removal(spark: SparkSession, root: str) -> DataFrame:
-    """All documents without the short lines that many sites share."""
+    """All documents without the lines that many sites share."""
     found = lines.remove_boilerplate(_table(spark, root, "documents"))
     return found.select("kept.doc_id", "kept.source", "text", "n_lines", "n_removed")
 

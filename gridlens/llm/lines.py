@@ -22,20 +22,23 @@ def _hash(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
-def _is_short(line: Column, longest: int) -> Column:
-    return F.length(F.trim(line)).between(1, longest)
+def _is_filled(line: Column) -> Column:
+    return F.trim(line) != ""
 
 
-def boilerplate(documents: DataFrame, text: str = "text", site: str = "source", min_sites: int = 10, min_texts: int = 25,
-                longest: int = 160) -> DataFrame:
-    """Hashes of the short lines that stand on ``min_sites`` sites and in ``min_texts`` different texts.
+def _hashes(text: Column) -> Column:
+    return F.array_distinct(F.transform(F.filter(_lines(text), _is_filled), _hash))
 
-    Different texts are asked for so that the lines of a document which was merely copied to many
-    sites are no boilerplate; longer shared passages are left to document and substring
-    deduplication.  Rows without a site add texts but no site.
+
+def boilerplate(documents: DataFrame, text: str = "text", site: str = "source", min_sites: int = 10,
+                min_texts: int | None = None) -> DataFrame:
+    """Hashes of the lines that stand on ``min_sites`` sites and in ``min_texts`` different texts.
+
+    Different texts (by default as many as sites) are asked for so that the lines of a document which
+    was merely copied to many sites are no boilerplate.  Rows without a site add texts but no site.
     """
-    short = F.array_distinct(F.transform(F.filter(_lines(F.col(text)), lambda x: _is_short(x, longest)), _hash))
-    places = documents.select(F.explode(short).alias("line"), F.col(site).cast("string").alias("site"), F.xxhash64(text).alias("body"))
+    min_texts = min_sites if min_texts is None else min_texts
+    places = documents.select(F.explode(_hashes(F.col(text))).alias("line"), F.col(site).cast("string").alias("site"), F.xxhash64(text).alias("body"))
     spread = places.groupBy("line").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_BITS)).alias("sites"),
         F.hll_sketch_estimate(F.hll_sketch_agg("body", SKETCH_BITS)).alias("texts"))
@@ -49,7 +52,7 @@ def boilerplate(documents: DataFrame, text: str = "text", site: str = "source",
 
 
 def remove_boilerplate(documents: DataFrame, text: str = "text", site: str = "source", key: str = "doc_id", min_sites: int = 10,
-                       min_texts: int = 25, longest: int = 160) -> DataFrame:
+                       min_texts: int | None = None) -> DataFrame:
     """The documents without their boilerplate lines, as ``kept`` (a struct of the other columns),
     ``text``, ``n_lines`` and ``n_removed``.
 
@@ -58,14 +61,13 @@ def remove_boilerplate(documents: DataFrame, text: str = "text", site: str = "so
     brings the hashes of boilerplate lines back to the rows that hold them.
     """
     row = F.coalesce(F.col(key).cast("string"), F.sha2(text, 256))
-    short = F.array_distinct(F.transform(F.filter(_lines(F.col(text)), lambda x: _is_short(x, longest)), _hash))
-    found = (documents.select(row.alias("row"), F.explode(short).alias("line"))
-             .join(boilerplate(documents, text, site, min_sites, min_texts, longest), "line")
+    found = (documents.select(row.alias("row"), F.explode(_hashes(F.col(text))).alias("line"))
+             .join(boilerplate(documents, text, site, min_sites, min_texts), "line")
              .groupBy("row").agg(F.collect_set("line").alias("drop")))
     rest = F.struct(*[F.col(f"`{c}`") for c in documents.columns if c != text])
     joined = documents.select(rest.alias("kept"), F.col(text).alias("text"), row.alias("row")).join(found, "row", "left")
     lines = F.split("text", "\n")
-    stays = F.filter(lines, lambda x: ~(_is_short(x, longest) & F.array_contains("drop", _hash(x))))
+    stays = F.filter(lines, lambda x: ~(_is_filled(x) & F.array_contains("drop", _hash(x))))
     cleaned = joined.withColumn("stays", F.when(F.col("drop").isNotNull(), stays))
     return cleaned.select(
         "kept", F.when(F.col("drop").isNull(), F.col("text")).otherwise(F.array_join("stays", "\n")).alias("text"),
