@@ -30,8 +30,8 @@ SHINGLE = 5
 #: Registers of a sketch and the base of their exponents; one byte holds them for sets of up to a million shingles.
 REGISTERS = 512
 BASE = 1.1
-#: Registers in a band: sets with similarity 0.75 share one of the 64 bands but for 5 cases in 10,000, with 0.8 for 1 in 100,000.
-BAND = 8
+#: Registers in a band: sets with similarity 0.75 share one of the 73 bands but for about 1 case in 100,000.
+BAND = 7
 BANDS = REGISTERS // BAND
 #: Documents that one task compares with another block of as many.
 BLOCK = 2_000
