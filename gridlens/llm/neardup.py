@@ -18,7 +18,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField
 
@@ -89,7 +89,13 @@ def _sketches(documents: DataFrame, text: str, key: str) -> DataFrame:
 
         return of
 
-    return map_text(documents, fields, make, text, [key]).select(F.col(f"kept.{key}").cast("long").alias("id"), "n_shingles", "same", "registers")
+    rows = documents.select(F.col(key).cast("long").alias("id"), _text_key(text).alias("node"), F.col(text).alias("text"))
+    return map_text(rows, fields, make, "text", ["id", "node"]).select("kept.*", "n_shingles", "same", "registers")
+
+
+def _text_key(text: str) -> Column:
+    """A hash of a text that isn't negative."""
+    return F.xxhash64(text).bitwiseAND((1 << 63) - 1)
 
 
 def _bands(sketches: DataFrame) -> DataFrame:
@@ -195,13 +201,17 @@ def near_duplicates(documents: DataFrame, text: str = "text", key: str = "doc_id
     known = sketches.where("same is not null and id is not null")
     first = known.groupBy("same").agg(F.min("id").alias("first"))
     copies = known.join(first, "same").where("id != first").select(F.col("id").alias("src"), F.col("first").alias("dst"))
-    own = stored(known.groupBy("same").agg(F.min(F.struct("id", "n_shingles", "registers")).alias("x")).select("x.*"))
+    # an id may have several texts, so sets are compared under the hash of one of their texts
+    kept = stored(known.groupBy("same").agg(F.min(F.struct("id", "node", "n_shingles", "registers")).alias("x")).select("x.*"))
+    own = kept.select(F.col("node").alias("id"), "n_shingles", "registers")
 
     bands = _bands(own)
     often = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     shared = stored(bands.join(often, "band"))
     ids = stored(shared.select("id").distinct())
-    texts = stored(documents.select(F.col(key).cast("long").alias("id"), F.col(text).cast("binary").alias("body")).join(ids, "id", "left_semi"))
+    owners = kept.select(F.col("node").alias("id"), F.col("id").alias("owner"))
+    bodies = documents.select(_text_key(text).alias("id"), F.col(key).cast("long").alias("owner"), F.col(text).cast("binary").alias("body"))
+    texts = stored(bodies.join(owners.join(ids, "id"), ["id", "owner"], "left_semi").select("id", "body"))
     degree = shared.groupBy("id").agg(F.sum("n").alias("degree"))
     ranked = shared.join(degree, "id").groupBy("band").agg(F.max(F.struct("degree", F.negative("id").alias("no"))).alias("hub"))
     pairs = shared.select("band", "id").join(ranked.select("band", (-F.col("hub.no")).alias("a")), "band").where("id != a")
@@ -210,7 +220,10 @@ def near_duplicates(documents: DataFrame, text: str = "text", key: str = "doc_id
 
     labels = stored(ids.join(components(links), "id", "left").select("id", F.coalesce("component_id", "id").alias("component_id")))
     more = _verified(_component_tasks(shared.select("band", "id"), labels), texts, percent)
-    found = components(links.unionByName(more).unionByName(copies))
+    named = links.unionByName(more)
+    for end in ("src", "dst"):
+        named = named.join(owners.select(F.col("id").alias(end), "owner"), end).drop(end).withColumnRenamed("owner", end)
+    found = components(named.unionByName(copies))
     return sketches.join(found, "id", "left").select(
         "id", "n_shingles", F.coalesce("component_id", "id").alias("component_id"),
         F.coalesce(F.col("id") == F.coalesce("component_id", "id"), F.lit(True)).alias("kept"))
