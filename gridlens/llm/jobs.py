@@ -1,18 +1,19 @@
 """Corpus jobs over the tables of a folder: each applies one operator to the whole of its table.
 
-All take ``(spark, root)``; ``root`` holds documents.parquet, benchmark.parquet, labels.parquet and
-embeddings.parquet.  Models learn from a fixed share of the documents, split by a CRC-32 of the id, so
+All take ``(spark, root)``; ``root`` holds documents.parquet, benchmark.parquet, labels.parquet,
+embeddings.parquet and pages.parquet.  Models learn from a fixed share of the documents, split by a CRC-32 of the id, so
 that the rest can measure them.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.llm import decontaminate, language_model, languages, licenses, lines, neardup, packing, quality, substrings, vectors
+from gridlens.llm import addresses, decontaminate, language_model, languages, licenses, lines, neardup, packing, quality, substrings, vectors
 from gridlens.llm.tables import fold
 
 
@@ -94,3 +95,10 @@ def sequence_packing(spark: SparkSession, root: str, tokenizer_folder: str | Non
 def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Links and groups of near-duplicate embeddings of the same label."""
     return vectors.near_duplicates(_table(spark, root, "embeddings")).withColumnRenamed("id", "vec_id")
+
+
+def page_verdicts(spark: SparkSession, root: str, allow: Sequence[str] = ("com/", "www.example.com/en/"),
+                  block: Sequence[str] = ("example.com/en/", "net/es/", "net/fr/")) -> DataFrame:
+    """Which pages to keep by their addresses: rules decide some, and teach a model that decides the rest."""
+    found = addresses.judge(_table(spark, root, "pages"), allow, block, keep=["page_id"])
+    return found.select("kept.page_id", "host", "path", "rule", "verdict", "score")
