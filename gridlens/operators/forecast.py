@@ -18,9 +18,10 @@ from dataclasses import dataclass, field
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gridlens.operators import features as interval_features
 from gridlens.operators.features import LAG_COLUMNS
 
 TARGETS = {"amount": "peak_amount", "hour": "peak_hour"}
@@ -73,7 +74,9 @@ def train_interval_models(training: DataFrame, settings: BoostSettings = BoostSe
         # Partitions sized to the interval's rows: boosting runs a few stages per tree,
         # and empty tasks would dominate a small interval.
         parts = max(1, -(-counts[i] // rows_per_partition))
-        part = data.filter((F.col("interval_id") == i) & F.col(label).isNotNull()).repartition(parts)
+        part = data.filter((F.col("interval_id") == i) & F.col(label).isNotNull())
+        # Tree learning samples rows by their position, so equal data must lie in equal order.
+        part = part.repartition(parts, *features).sortWithinPartitions(*features, label)
         return i, key, _pipeline(features, label, settings).fit(part)
 
     out = IntervalModels(features=list(features), rows={i: counts[i] for i in eligible})
@@ -86,6 +89,30 @@ def train_interval_models(training: DataFrame, settings: BoostSettings = BoostSe
     return out
 
 
+@dataclass
+class Forecaster:
+    """What was learnt from a set of hourly series, with the tables it was learnt from."""
+    intervals: DataFrame
+    thresholds: DataFrame
+    assigned: DataFrame
+    training: DataFrame
+    models: IntervalModels
+
+
+def learn(hours: DataFrame, settings: BoostSettings = BoostSettings(), day_end: int = 23, pooled: bool = False) -> Forecaster:
+    """Learn intervals, thresholds and interval models from the hours of any series.
+
+    ``hours`` has the columns of model hours; ``meter_id`` may name whatever the series belong to.
+    ``pooled`` learns one set of intervals and one threshold for all series.  Each table is used
+    several times and checkpointed once.
+    """
+    intervals = interval_features.time_intervals(hours, day_end, pooled).checkpoint()
+    thresholds = interval_features.base_thresholds(hours, pooled=pooled).checkpoint()
+    assigned = interval_features.assign_interval(hours, intervals).checkpoint()
+    training = interval_features.training_features(assigned, thresholds).checkpoint()
+    return Forecaster(intervals, thresholds, assigned, training, train_interval_models(training, settings))
+
+
 def models_summary(spark: SparkSession, models: IntervalModels) -> DataFrame:
     """One row per fitted model: interval, target, training rows and number of trees."""
     rows = [(int(i), TARGETS[k], int(models.rows[i]), len(m.stages[-1].trees))
@@ -93,8 +120,8 @@ def models_summary(spark: SparkSession, models: IntervalModels) -> DataFrame:
     return spark.createDataFrame(rows, "interval_id int, target string, training_rows bigint, trees int")
 
 
-def score_peaks(upcoming: DataFrame, models: IntervalModels) -> DataFrame:
-    """Model outputs for each upcoming interval row whose interval has both models."""
+def score_peaks(upcoming: DataFrame, models: IntervalModels, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Model outputs for each upcoming interval row whose interval has both models; ``keep`` names more columns to carry along."""
     parts = []
     for i, per in sorted(models.models.items()):
         if set(per) != set(TARGETS):
@@ -102,12 +129,12 @@ def score_peaks(upcoming: DataFrame, models: IntervalModels) -> DataFrame:
         x = upcoming.filter(F.col("interval_id") == i)
         x = per["amount"].transform(x).drop("_features")
         x = per["hour"].transform(x).drop("_features")
-        parts.append(x.select("meter_id", "interval_id", "start", "end", "threshold",
+        parts.append(x.select("meter_id", "interval_id", *keep, "start", "end", "threshold",
                               F.col("_pred_peak_amount").alias("predicted_amount"),
                               F.col("_pred_peak_hour").alias("predicted_hour")))
     if not parts:
         return upcoming.limit(0).select(
-            "meter_id", "interval_id", "start", "end", "threshold",
+            "meter_id", "interval_id", *keep, "start", "end", "threshold",
             F.lit(None).cast("double").alias("predicted_amount"), F.lit(None).cast("double").alias("predicted_hour"),
             F.lit(None).cast("double").alias("predicted_total"))
     scored = parts[0]
@@ -117,22 +144,26 @@ def score_peaks(upcoming: DataFrame, models: IntervalModels) -> DataFrame:
                              F.col("threshold") + F.greatest(F.lit(0.0), F.col("predicted_amount")))
 
 
-def peak_warnings(scored: DataFrame, intervals: DataFrame, as_of: str, min_lead_minutes: float = 30.0) -> DataFrame:
-    """Warnings for peaks at least ``min_lead_minutes`` ahead that fall inside their interval.
-
-    The peak time is ``as_of``'s date at hour ``int(predicted_hour)`` with
-    ``as_of``'s seconds kept, rolled to the next day when already past.
-    """
+def minutes_until_peak(predicted_hour: Column, as_of: str) -> Column:
+    """Minutes from ``as_of`` to its date at hour ``int(predicted_hour)``, ``as_of``'s seconds kept; tomorrow's when already past."""
     t = F.to_timestamp(F.lit(as_of))
-    whole = F.col("predicted_hour").cast("int")
     seconds_into_minute = F.unix_micros(t) - F.unix_micros(F.date_trunc("minute", t))
-    base = F.unix_micros(F.date_trunc("day", t)) + whole.cast("bigint") * 3_600_000_000 + seconds_into_minute
+    base = F.unix_micros(F.date_trunc("day", t)) + predicted_hour.cast("int").cast("bigint") * 3_600_000_000 + seconds_into_minute
     peak = F.when(base < F.unix_micros(t), base + 86_400_000_000).otherwise(base)
-    minutes = (peak - F.unix_micros(t)) / 60_000_000
+    return (peak - F.unix_micros(t)) / 60_000_000
+
+
+def is_warning(as_of: str, min_lead_minutes: float = 30.0) -> Column:
+    """Whether a forecast peak lies at least ``min_lead_minutes`` ahead and inside its interval."""
+    return ((minutes_until_peak(F.col("predicted_hour"), as_of) >= min_lead_minutes) & (F.col("start") <= F.col("predicted_hour"))
+            & (F.col("predicted_hour") < F.col("end")))
+
+
+def peak_warnings(scored: DataFrame, intervals: DataFrame, as_of: str, min_lead_minutes: float = 30.0) -> DataFrame:
+    """The forecasts that are warnings, with the peak time of ``minutes_until_peak``."""
+    minutes = minutes_until_peak(F.col("predicted_hour"), as_of)
     x = scored.join(intervals.select("meter_id", "interval_id", "label"), ["meter_id", "interval_id"])
-    keep = (minutes >= min_lead_minutes) & (F.col("start") <= F.col("predicted_hour")) & \
-        (F.col("predicted_hour") < F.col("end"))
-    x = x.filter(keep)
+    x = x.filter(is_warning(as_of, min_lead_minutes))
     return x.select("meter_id", "label", F.bround("predicted_amount", 2).alias("predicted_amount"),
                     F.bround("predicted_hour", 2).alias("predicted_hour"),
                     F.bround("predicted_total", 2).alias("total_predicted_peak"),

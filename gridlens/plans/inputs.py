@@ -13,9 +13,10 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridlens.operators import features, readings
-from gridlens.session import checkpoint_root
+from gridlens.session import checkpoint_root, is_written
 from gridlens.sources import payloads
 from gridlens.sources.tables import read_table, table_path
 
@@ -46,9 +47,7 @@ def materialized(spark: SparkSession, name: str, root: str, tables: list[str], b
     """The table ``build()`` returns, written once under the checkpoint folder and read back."""
     key = fingerprint(spark, [table_path(root, t) for t in tables])
     path = f"{checkpoint_root(spark).rstrip('/')}/gridlens-tables/{name}-{RULES}-{key}"
-    jvm = spark.sparkContext._jvm
-    done = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    if not done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done):
+    if not is_written(spark, path):
         build().write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -95,6 +94,17 @@ def model_hours(spark: SparkSession, root: str) -> DataFrame:
                         lambda: readings.model_hours(hourly_temperature(spark, root)))
 
 
+def end_of_hours(hours: DataFrame) -> str:
+    """The instant at which the latest of the hours ends, as text."""
+    latest = hours.agg(F.date_format(F.max("time") + F.expr("INTERVAL 1 HOUR"), "yyyy-MM-dd HH:mm:ss")).first()[0]
+    return latest or "1970-01-01 00:00:00"
+
+
+def ended(hours: DataFrame, as_of: str) -> DataFrame:
+    """The hours that are over at ``as_of``."""
+    return hours.where(F.col("time") + F.expr("INTERVAL 1 HOUR") <= F.to_timestamp(F.lit(as_of)))
+
+
 def assigned_hours(spark: SparkSession, root: str, day_end: int = 23, pooled: bool = False) -> DataFrame:
     """Model hours with their forecast interval (a written table: lags, labels and features all read it)."""
     def build() -> DataFrame:

@@ -13,7 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.operators import features, forecast, segments
+from gridlens.operators import backtest, features, forecast, segments
 from gridlens.operators.forecast import LIMITED, BoostSettings
 from gridlens.plans import forecasting, inputs
 from gridlens.plans import hourly as hourly_plans
@@ -148,6 +148,33 @@ def robust_forecast(spark: SparkSession, root: str, as_of: str = AS_OF, min_rows
     return forecast.with_fallback(stat, scored)
 
 
+def fleet_peak_forecast(spark: SparkSession, root: str, as_of: str | None = None, settings: BoostSettings = BoostSettings()) -> DataFrame:
+    """Each meter's coming peaks by intervals, threshold and models that were learnt from all meters together.
+
+    ``as_of`` defaults to the end of the latest hour; later hours are not used.
+    """
+    checkpoint_root(spark)
+    hours = inputs.model_hours(spark, root)
+    as_of = as_of or inputs.end_of_hours(hours)
+    learnt = forecast.learn(inputs.ended(hours, as_of), settings, pooled=True)
+    upcoming = features.upcoming_interval_features(learnt.training, learnt.intervals, as_of)
+    minutes = forecast.minutes_until_peak(F.col("predicted_hour"), as_of)
+    return forecast.score_peaks(upcoming, learnt.models).select(
+        "*", F.bround(minutes, 0).cast("bigint").alias("minutes_until_peak"), forecast.is_warning(as_of).alias("is_warning"))
+
+
+def forecast_accuracy(spark: SparkSession, root: str, share: float = 0.2) -> DataFrame:
+    """Forecast beside actual peak for the last ``share`` of days, learnt from the earlier ones (a written table)."""
+    checkpoint_root(spark)
+    return inputs.materialized(spark, f"forecast-accuracy-{share}", root, inputs.MODEL_TABLES,
+                               lambda: backtest.forecast_days(inputs.model_hours(spark, root), share))
+
+
+def forecast_errors(spark: SparkSession, root: str, share: float = 0.2) -> DataFrame:
+    """Mean absolute errors of the backtest, apart for forecasts by models ('high') and by history alone ('low')."""
+    return backtest.errors(forecast_accuracy(spark, root, share))
+
+
 def day_ahead_peak_forecast(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     days = forecasting.daily_lag_features(spark, root)
     split = forecast.holdout_split(days, seed)

@@ -19,7 +19,7 @@ from the last committed micro-batch:
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -32,6 +32,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from gridlens.functions.timeparse import nan_to_null, parse_instant
 from gridlens.operators import readings
+from gridlens.session import is_written
 from gridlens.sources.tables import MINUTE_READINGS
 
 # The per-meter state function runs in Python workers; ship this module's code with it
@@ -175,15 +176,45 @@ def run_available(stream: DataFrame, out: str, checkpoint: str, mode: str = "app
     q.awaitTermination()
 
 
+def dated_rows(spark: SparkSession, path: str, dates: DataFrame | None = None) -> DataFrame | None:
+    """The rows of a table partitioned by ``date`` (of the given dates only), or None while nothing was written."""
+    try:
+        table = spark.read.parquet(path)
+    except AnalysisException as e:  # any other failure must not pass for an empty table
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no folder, or no file in it
+            raise
+        return None
+    return table if dates is None else table.join(dates, "date", "left_semi")
+
+
+def replace_dates(rows: Callable[[], DataFrame], stage: str, table: str, spark: SparkSession) -> DataFrame:
+    """Replace the dates of ``rows()`` in a table partitioned by ``date``; return the new rows.
+
+    ``rows`` may read the table itself: its result is first written to ``stage``.  When the replacement
+    stops halfway, dates may be missing from the table, so a rerun with the same ``stage`` takes the
+    rows from there and does not compute them again.
+    """
+    if not is_written(spark, stage):
+        rows().write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(stage)
+    staged = spark.read.parquet(stage)
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(table)
+    return staged
+
+
+def batch_name(spark: SparkSession, batch_id: int) -> str:
+    """The name of a micro-batch: the same when a stream is resumed, another for a new stream."""
+    return f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId') or 'batch'}-{batch_id}"
+
+
 class MinuteTables:
     """Idempotent upsert of landed minute batches into the clean table and the hourly rollup.
 
     Both tables are partitioned by UTC ``date``.  For a batch, the clean rows of
     the dates it touches are merged with it (latest landing wins) and those
     date partitions are rewritten, then the hourly rollup of the same dates is
-    recomputed from the merged rows.  The merged rows are first written to a
-    staging folder of this batch, which cuts the lineage before the table's own
-    partitions are replaced.  A batch id log records what was committed.
+    recomputed from the merged rows.  A log records the batches that are done:
+    a batch that comes again is skipped, and one that was stopped halfway is
+    finished from its staged rows.
     """
 
     def __init__(self, root: str):
@@ -192,34 +223,33 @@ class MinuteTables:
         self.hourly = f"{self.root}/hourly"
         self.log = f"{self.root}/_batches"
 
-    def _existing(self, spark: SparkSession, dates: DataFrame) -> DataFrame | None:
-        try:
-            cur = spark.read.parquet(self.clean)
-        except AnalysisException as e:  # any other failure must not pass for an empty table
-            if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no folder, or no file in it
-                raise
-            return None
-        return cur.join(dates, "date", "left_semi").drop("date")
+    def _merged(self, batch: DataFrame) -> DataFrame:
+        fresh = readings.latest_landing(readings.standardize_minute(batch)).withColumn("date", F.to_date("timestamp_utc"))
+        existing = dated_rows(batch.sparkSession, self.clean, fresh.select("date").distinct())
+        both = fresh if existing is None else existing.unionByName(fresh)
+        return readings.latest_landing(both).withColumn("date", F.to_date("timestamp_utc"))
 
-    def upsert(self, batch: DataFrame, batch_id: int) -> None:
+    def is_done(self, spark: SparkSession, name: str) -> bool:
+        return is_written(spark, f"{self.log}/{name}")
+
+    def upsert(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Merge one batch; return the clean rows of the dates that it touches."""
         spark = batch.sparkSession
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        fresh = readings.latest_landing(readings.standardize_minute(batch))
-        dates = fresh.select(F.to_date("timestamp_utc").alias("date")).distinct()
-        existing = self._existing(spark, dates)
-        merged = fresh if existing is None else readings.latest_landing(
-            existing.unionByName(fresh))
-        stage = f"{self.root}/_staging/batch={batch_id}"
-        merged.withColumn("date", F.to_date("timestamp_utc")).write.mode("overwrite").parquet(stage)
-        staged = spark.read.parquet(stage)
-        staged.write.mode("overwrite").partitionBy("date").parquet(self.clean)
-        hourly = readings.hourly_rollup(staged.drop("date")).withColumn("date", F.to_date("time"))
-        hourly.write.mode("overwrite").partitionBy("date").parquet(self.hourly)
-        spark.createDataFrame([(int(batch_id), fresh.count())], "batch_id bigint, clean_rows bigint") \
-            .write.mode("append").parquet(self.log)
+        name = batch_name(spark, batch_id)
+        stage = f"{self.root}/_staging/{name}"
+        if self.is_done(spark, name):
+            return spark.read.parquet(stage)
+        staged = replace_dates(lambda: self._merged(batch), stage, self.clean, spark)
+        hourly = readings.hourly_rollup(staged).withColumn("date", F.to_date("time"))
+        hourly.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(self.hourly)
+        staged.agg(F.count(F.lit(1)).alias("clean_rows")).write.mode("overwrite").parquet(f"{self.log}/{name}")
+        return staged
 
     def start(self, raw_stream: DataFrame, checkpoint: str, trigger: dict | None = None):
-        w = raw_stream.writeStream.foreachBatch(self.upsert).option("checkpointLocation", checkpoint)
+        def each_batch(batch: DataFrame, batch_id: int) -> None:
+            self.upsert(batch, batch_id)
+
+        w = raw_stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
         return w.trigger(**(trigger or {"availableNow": True})).start()
 
     def clean_table(self, spark: SparkSession) -> DataFrame:
