@@ -129,3 +129,49 @@ def anomaly_timeline(findings: DataFrame) -> DataFrame:
     counts = findings.groupBy("anomaly_type").agg(F.count(F.lit(1)).alias("type_count"))
     return findings.withColumn("index", (F.row_number().over(w) - 1).cast("bigint")).join(counts, "anomaly_type") \
         .select("anomaly_type", "meter_id", "time", "import", "index", "type_count")
+
+
+#: Finding types with their count, the count that their share refers to, and the share, as columns of ``quality_by_meter``.
+REPORTED = {
+    "null_value": ("null_count", "total_rows", "null_pct"),
+    "negative_value": ("negative_count", "total_rows", "negative_pct"),
+    "missing_hour": ("missing_count", "expected_hours", "missing_pct"),
+}
+
+
+def report_rows(by_meter: DataFrame, findings: DataFrame, k: int = 5) -> DataFrame:
+    """The quality report as rows: a summary of each finding type, the same for each meter, and the first ``k`` findings.
+
+    Totals and meters come from one pass over the per-meter counts (grouping sets).
+    """
+    counts = sorted({c for count, of, _ in REPORTED.values() for c in (count, of)})
+    totals = by_meter.groupingSets([["meter_id"], []], "meter_id").agg(
+        F.grouping("meter_id").alias("_all"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts])
+    types = F.explode(F.array(*[F.struct(
+        F.lit(name).alias("anomaly_type"), F.col(count).alias("finding_count"),
+        F.when(F.col(of) != 0, 100.0 * F.col(count) / F.col(of)).alias("pct")) for name, (count, of, _) in REPORTED.items()]))
+    none = lambda kind: F.lit(None).cast(kind)
+    tallies = totals.select("_all", "meter_id", "total_rows", types.alias("t")).select(
+        F.when(F.col("_all") == 1, "summary").otherwise("meter").alias("section"), "meter_id", "t.anomaly_type", none("int").alias("sample_rank"),
+        none("timestamp").alias("time"), none("double").alias("value"), F.col("total_rows").cast("bigint").alias("total_rows"),
+        F.col("t.finding_count").cast("bigint").alias("finding_count"), "t.pct")
+    first = anomaly_samples(findings, k).join(findings.groupBy("anomaly_type").agg(F.count(F.lit(1)).alias("finding_count")), "anomaly_type")
+    return tallies.unionByName(first.select(
+        F.lit("sample").alias("section"), "meter_id", "anomaly_type", "sample_rank", "time", F.col("import").alias("value"),
+        none("bigint").alias("total_rows"), "finding_count", none("double").alias("pct")))
+
+
+def report_lines(rows: DataFrame) -> DataFrame:
+    """The report as text: ``line`` with its place, ``part, meter_id, row``."""
+    part = F.when(F.col("section") == "summary", 1).when(F.col("section") == "meter", 3).otherwise(5)
+    kind = F.rpad(F.translate("anomaly_type", "_", " "), 16, " ")
+    count = F.concat(kind, F.format_string("%,12d", "finding_count"), F.when(F.col("pct").isNull(), "        -").otherwise(F.format_string("%9.2f %%", "pct")))
+    sample = F.concat(kind, F.format_string("%3d of %,d  ", "sample_rank", "finding_count"), "meter_id", F.lit("  "),
+                      F.date_format("time", "yyyy-MM-dd HH:mm"), F.when(F.col("value").isNull(), "").otherwise(F.format_string("%14.3f", "value")))
+    text = F.when(F.col("section") == "summary", count).when(F.col("section") == "meter", F.concat(F.rpad("meter_id", 12, " "), count)).otherwise(sample)
+    body = rows.select(part.alias("part"), F.when(F.col("section") == "meter", F.col("meter_id")).otherwise("").alias("meter_id"),
+                       F.concat("anomaly_type", F.when(F.col("sample_rank").isNull(), "").otherwise(F.format_string("%05d", "sample_rank"))).alias("row"), text.alias("line"))
+    titles = ["DATA QUALITY REPORT: all meters", "", "BY METER", "", "FIRST FINDINGS OF EACH TYPE"]
+    heads = rows.sparkSession.createDataFrame(list(zip((0, 2, 2, 4, 4), titles)), "part int, line string")
+    heads = heads.select("part", F.lit("").alias("meter_id"), F.when(F.col("line") == "", "0").otherwise("1").alias("row"), "line")
+    return body.withColumn("part", F.col("part").cast("int")).unionByName(heads)

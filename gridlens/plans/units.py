@@ -22,15 +22,15 @@ def parse_energy_series(spark: SparkSession, root: str) -> DataFrame:
     return inputs.unit_series(spark, root)
 
 
-def _lookup(spark: SparkSession, root: str) -> DataFrame:
+def catalog_series(spark: SparkSession, root: str) -> DataFrame:
     """Catalog rows paired with their series by endpoint, keeping the catalog row's path and line."""
     cat = read_unit_catalog(spark, root)
     s = inputs.unit_series(spark, root)
     return cat.join(s, cat["api_endpoint"] == s["data_href"]).drop("data_href", "request_id")
 
 
-def unit_series_lookup(spark: SparkSession, root: str) -> DataFrame:
-    return _lookup(spark, root).select("unit_id", "name", "api_endpoint", "start_utc", "start_local", "value")
+def unit_seriescatalog_series(spark: SparkSession, root: str) -> DataFrame:
+    return catalog_series(spark, root).select("unit_id", "name", "api_endpoint", "start_utc", "start_local", "value")
 
 
 def variability_query(spark: SparkSession, root: str) -> DataFrame:
@@ -56,7 +56,7 @@ def last_complete_week(spark: SparkSession, root: str, as_of: str = AS_OF) -> Da
 
 def unit_variability_report(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Weekly variability per catalog unit over the last complete week before ``as_of``."""
-    week = variability.last_complete_week(_lookup(spark, root), as_of)
+    week = variability.last_complete_week(catalog_series(spark, root), as_of)
     v = variability.variability(week, ["path", "line_number", "unit_id", "name", "api_endpoint"])
     return v.select("std_dev", "mean", "coeff_var", "unit_id", "name", "api_endpoint", "path",
                     F.col("line_number").cast("int").alias("line_number"))
@@ -73,7 +73,7 @@ def unit_rolling_variability(spark: SparkSession, root: str, date_from: str = PE
                              n: int = 168) -> DataFrame:
     lo = F.to_timestamp_ntz(F.lit(date_from))
     hi = F.to_timestamp_ntz(F.lit(date_to))
-    rows = _lookup(spark, root).filter((F.col("start_local") >= lo) & (F.col("start_local") < hi))
+    rows = catalog_series(spark, root).filter((F.col("start_local") >= lo) & (F.col("start_local") < hi))
     rows = rows.select("path", "line_number", "unit_id", "name", "api_endpoint", "start_local", "value")
     r = variability.rolling_by_rows(rows, ["path", "line_number"], "start_local", "value", n)
     return r.select("path", "line_number", "unit_id", "name", "api_endpoint", F.col("start_local").alias("timestamp"),
@@ -92,7 +92,7 @@ def export_unit_series(spark: SparkSession, root: str, date_from: str = PERIOD[0
     """Each catalog unit's series for a period, with a folder-safe unit name."""
     lo = F.to_timestamp_ntz(F.lit(date_from))
     hi = F.to_timestamp_ntz(F.lit(date_to))
-    rows = _lookup(spark, root).filter((F.col("start_local") >= lo) & (F.col("start_local") < hi))
+    rows = catalog_series(spark, root).filter((F.col("start_local") >= lo) & (F.col("start_local") < hi))
     return rows.select("unit_id", F.translate("name", " /", "__").alias("safe_name"),
                        F.col("start_local").alias("Time"), F.col("value").alias("Energy"))
 

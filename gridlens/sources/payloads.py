@@ -31,11 +31,13 @@ def json_array(body: Column, schema: T.ArrayType) -> Column:
     """The body parsed as an array of records, NULL unless it is a valid JSON array.
 
     ``from_json`` would read an error object as a one-element array, so the
-    text must also open with '['.  It would also ignore text after the closing
-    bracket; inside another array such text makes the whole invalid or adds an element.
+    text must also open with '['.  It would also ignore whatever follows the
+    value that it reads; the body therefore stands as the only element of an
+    array, and a field after that array is read only if the whole is valid.
     """
-    whole = F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(schema))
-    return F.when(F.ltrim(body).startswith("[") & (F.size(whole) == 1), whole[0])
+    whole = F.from_json(F.concat(F.lit('{"body":['), body, F.lit('],"end":1}')),
+                        T.StructType([T.StructField("body", T.ArrayType(schema)), T.StructField("end", T.IntegerType())]))
+    return F.when(F.ltrim(body).startswith("[") & (whole["end"] == 1) & (F.size(whole["body"]) == 1), whole["body"][0])
 
 
 def parse_minute_payloads(payloads: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

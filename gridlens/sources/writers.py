@@ -7,6 +7,7 @@ key (one file set per meter, site or unit).
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -42,3 +43,22 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", partition_by: Sequence[s
         w = w.partitionBy(*partition_by)
     w.csv(path)
     return path
+
+
+def write_text_file(lines: DataFrame, path: str, order: Sequence[str], line: str = "line") -> str:
+    """Write the lines in order as one text file, which takes the place of an earlier one as a whole.
+
+    One task writes all lines, so this is for reports.
+    """
+    spark = lines.sparkSession
+    hadoop, conf = spark.sparkContext._jvm.org.apache.hadoop.fs, spark.sparkContext._jsc.hadoopConfiguration()
+    folder = f"{path}.{uuid.uuid4().hex}.part"
+    lines.repartition(1).sortWithinPartitions(*order).select(line).write.text(folder)
+    made = hadoop.Path(folder)
+    part = next(f.getPath() for f in made.getFileSystem(conf).listStatus(made) if f.getPath().getName().startswith("part-"))
+    overwrite = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 1)
+    overwrite[0] = getattr(hadoop, "Options$Rename").OVERWRITE
+    target = hadoop.Path(path)
+    hadoop.FileContext.getFileContext(made.getFileSystem(conf).getUri(), conf).rename(part, target, overwrite)
+    made.getFileSystem(conf).delete(made, True)
+    return path

@@ -4,9 +4,9 @@ import os
 
 import pytest
 
-from gridlens.plans import forecasting, hourly, minute, spikes, units
+from gridlens.plans import followup, forecasting, hourly, minute, spikes, units
 
-MODULES = [minute, hourly, spikes, units, forecasting]
+MODULES = [minute, hourly, spikes, units, forecasting, followup]
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"]
 
 
