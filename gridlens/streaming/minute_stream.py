@@ -230,7 +230,7 @@ class MinuteTables:
         return readings.latest_landing(both).withColumn("date", F.to_date("timestamp_utc"))
 
     def is_done(self, spark: SparkSession, name: str) -> bool:
-        return is_written(spark, f"{self.log}/{name}")
+        return is_written(spark, f"{self.log}/batch={name}")
 
     def upsert(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Merge one batch; return the clean rows of the dates that it touches."""
@@ -242,7 +242,7 @@ class MinuteTables:
         staged = replace_dates(lambda: self._merged(batch), stage, self.clean, spark)
         hourly = readings.hourly_rollup(staged).withColumn("date", F.to_date("time"))
         hourly.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(self.hourly)
-        staged.agg(F.count(F.lit(1)).alias("clean_rows")).write.mode("overwrite").parquet(f"{self.log}/{name}")
+        staged.agg(F.count(F.lit(1)).alias("clean_rows")).write.mode("overwrite").parquet(f"{self.log}/batch={name}")
         return staged
 
     def start(self, raw_stream: DataFrame, checkpoint: str, trigger: dict | None = None):
