@@ -4,13 +4,15 @@ The inputs that most jobs reuse, the clean minute readings, the model hours
 and their forecast intervals, are written once as tables under ``spark.checkpoint.dir`` and read
 back: a job's plan then starts from a compact Parquet table instead of
 repeating the parsing, de-duplication and joins in every branch, and the
-lineage is cut.  A written table is keyed by a fingerprint of its input files
-(path, size, modification time) and by ``RULES``, so changed inputs or rules give a new table.
+lineage is cut.  The minute tables are partitioned by date and take in new files as they land.  The
+others are keyed by a fingerprint of their input files (path, size, modification time) and by ``RULES``,
+so changed inputs or rules give a new table.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,28 +21,33 @@ from gridlens.operators import features, readings
 from gridlens.session import checkpoint_root, is_written
 from gridlens.sources import payloads
 from gridlens.sources.tables import read_table, table_path
+from gridlens.streaming.minute_stream import MinuteTables, dated_rows
 
 
 #: Version of the rules behind the written tables; raise it whenever they give other rows.
 RULES = 2
 
 
+def landed_files(spark: SparkSession, path: str) -> list[str]:
+    """The data files under ``path``, each as its name, size and modification time; empty when there is nothing."""
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(at):
+        return []
+    files, out = fs.listFiles(at, True), []
+    while files.hasNext():
+        st = files.next()
+        out.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+    return sorted(f for f in out if f.rsplit("/", 1)[1][0] not in "._")
+
+
+def _digest(texts: list[str]) -> str:
+    return hashlib.sha256("|".join(texts).encode()).hexdigest()[:24]
+
+
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A digest of the files under ``paths`` (names, sizes, modification times)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = []
-    for p in paths:
-        hp = jvm.org.apache.hadoop.fs.Path(p)
-        fs = hp.getFileSystem(conf)
-        if not fs.exists(hp):
-            parts.append(f"{p}:missing")
-            continue
-        files = fs.listFiles(hp, True)
-        while files.hasNext():
-            st = files.next()
-            parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
-    return hashlib.sha256("|".join(sorted(parts)).encode()).hexdigest()[:24]
+    return _digest(sorted(f for p in paths for f in landed_files(spark, p) or [f"{p}:missing"]))
 
 
 def materialized(spark: SparkSession, name: str, root: str, tables: list[str], build) -> DataFrame:
@@ -48,7 +55,13 @@ def materialized(spark: SparkSession, name: str, root: str, tables: list[str], b
     key = fingerprint(spark, [table_path(root, t) for t in tables])
     path = f"{checkpoint_root(spark).rstrip('/')}/gridlens-tables/{name}-{RULES}-{key}"
     if not is_written(spark, path):
-        build().write.mode("overwrite").parquet(path)
+        # Written aside and renamed, so that another job that builds the same table never reads half of it.
+        own = f"{path}-{uuid.uuid4().hex}"
+        build().write.parquet(own)
+        hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+        fs = hadoop.Path(own).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(hadoop.Path(path)) or not fs.rename(hadoop.Path(own), hadoop.Path(path)):
+            return spark.read.parquet(own)
     return spark.read.parquet(path)
 
 
@@ -57,9 +70,35 @@ def clean_plan(spark: SparkSession, root: str) -> DataFrame:
     return readings.clean_readings(read_table(spark, root, "minute_readings"))
 
 
-def clean(spark: SparkSession, root: str) -> DataFrame:
-    """Clean minute readings: one row per meter and instant, latest landing wins."""
-    return materialized(spark, "clean-minutes", root, ["minute_readings"], lambda: clean_plan(spark, root))
+def minute_tables(spark: SparkSession, root: str) -> MinuteTables:
+    """The written clean readings and hourly rollup of the landed minute readings.
+
+    Files that have landed since the last call are merged into the dates that they touch.  Only when a
+    file was changed or removed do the tables start anew, in a folder of their own.
+    """
+    path = table_path(root, "minute_readings")
+    landed = landed_files(spark, path)
+    base, version = f"{checkpoint_root(spark).rstrip('/')}/gridlens-tables/minutes-{RULES}-{_digest([path])}", 0
+    while True:
+        tables = MinuteTables(f"{base}/{version}")
+        record = dated_rows(spark, f"{tables.root}/_files")
+        known = set() if record is None else {r["file"] for r in record.collect()}
+        if known <= set(landed):
+            break
+        version += 1
+    new = sorted(set(landed) - known)
+    if new or not landed:  # reading a missing table tells what is missing
+        rows = read_table(spark, root, "minute_readings")
+        if known:
+            rows = spark.read.schema(rows.schema).parquet(*[f.rsplit(":", 2)[0] for f in new])
+        tables.merge(rows, _digest(new))
+        spark.createDataFrame([(f,) for f in new], "file string").write.mode("append").parquet(f"{tables.root}/_files")
+    return tables
+
+
+def clean(spark: SparkSession, root: str, first_day: str | None = None, last_day: str | None = None) -> DataFrame:
+    """Clean minute readings: one row per meter and instant, latest landing wins.  A range of days reads only those."""
+    return minute_tables(spark, root).clean_table(spark, first_day, last_day)
 
 
 def standardized(spark: SparkSession, root: str) -> DataFrame:
@@ -115,7 +154,8 @@ def assigned_hours(spark: SparkSession, root: str, day_end: int = 23, pooled: bo
 
 
 def rollup(spark: SparkSession, root: str) -> DataFrame:
-    return readings.hourly_rollup(clean(spark, root))
+    """Hourly means of the clean readings (a written table)."""
+    return minute_tables(spark, root).hourly_table(spark)
 
 
 def unit_series(spark: SparkSession, root: str) -> DataFrame:

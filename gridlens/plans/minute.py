@@ -6,6 +6,8 @@ landed Parquet tables, and returns a lazy DataFrame.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -140,7 +142,9 @@ def representative_days(spark: SparkSession, root: str, min_rows: int = 1380) ->
 
 
 def latest_reading(spark: SparkSession, root: str, as_of: str = "2026-04-05 12:00:00") -> DataFrame:
-    return profiles.latest_reading(inputs.clean(spark, root), as_of)
+    """Each meter's newest reading of the five minutes up to ``as_of``; only the dates of those minutes are read."""
+    until = dt.datetime.fromisoformat(as_of)
+    return profiles.latest_reading(inputs.clean(spark, root, str((until - dt.timedelta(minutes=5)).date()), str(until.date())), as_of)
 
 
 def hour_of_day_profile(spark: SparkSession, root: str) -> DataFrame:

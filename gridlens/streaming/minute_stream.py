@@ -197,7 +197,7 @@ def replace_dates(rows: Callable[[], DataFrame], stage: str, table: str, spark:
     if not is_written(spark, stage):
         rows().write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(stage)
     staged = spark.read.parquet(stage)
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(table)
+    staged.hint("rebalance", "date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(table)
     return staged
 
 
@@ -232,18 +232,29 @@ class MinuteTables:
     def is_done(self, spark: SparkSession, name: str) -> bool:
         return is_written(spark, f"{self.log}/batch={name}")
 
-    def upsert(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Merge one batch; return the clean rows of the dates that it touches."""
+    def merge(self, batch: DataFrame, name: str) -> DataFrame:
+        """Merge the landed rows of a batch; return the clean rows of the dates that it touches.
+
+        The first batch of a table has nothing to lose and is written at once, without a staged copy.
+        """
         spark = batch.sparkSession
-        name = batch_name(spark, batch_id)
         stage = f"{self.root}/_staging/{name}"
         if self.is_done(spark, name):
-            return spark.read.parquet(stage)
-        staged = replace_dates(lambda: self._merged(batch), stage, self.clean, spark)
-        hourly = readings.hourly_rollup(staged).withColumn("date", F.to_date("time"))
+            return spark.read.parquet(stage if is_written(spark, stage) else self.clean)
+        if dated_rows(spark, self.clean) is None:
+            self._merged(batch).hint("rebalance", "date").write.mode("overwrite").partitionBy("date").parquet(self.clean)
+            merged = dated_rows(spark, self.clean)
+            merged = self._merged(batch.limit(0)) if merged is None else merged
+        else:
+            merged = replace_dates(lambda: self._merged(batch), stage, self.clean, spark)
+        hourly = readings.hourly_rollup(merged).withColumn("date", F.to_date("time")).hint("rebalance", "date")
         hourly.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(self.hourly)
-        staged.agg(F.count(F.lit(1)).alias("clean_rows")).write.mode("overwrite").parquet(f"{self.log}/batch={name}")
-        return staged
+        merged.agg(F.count(F.lit(1)).alias("clean_rows")).write.mode("overwrite").parquet(f"{self.log}/batch={name}")
+        return merged
+
+    def upsert(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """``merge`` for a micro-batch of a stream."""
+        return self.merge(batch, batch_name(batch.sparkSession, batch_id))
 
     def start(self, raw_stream: DataFrame, checkpoint: str, trigger: dict | None = None):
         def each_batch(batch: DataFrame, batch_id: int) -> None:
@@ -252,9 +263,16 @@ class MinuteTables:
         w = raw_stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
         return w.trigger(**(trigger or {"availableNow": True})).start()
 
-    def clean_table(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.clean).drop("date").select(*readings.CLEAN_COLUMNS)
+    def clean_table(self, spark: SparkSession, first_day: str | None = None, last_day: str | None = None) -> DataFrame:
+        """The clean readings; of a range of days, only their partitions are read."""
+        found = dated_rows(spark, self.clean)
+        if found is None:  # nothing but rows without a time has landed
+            return readings.clean_readings(spark.createDataFrame([], MINUTE_READINGS))
+        for day, inside in ((first_day, F.col("date") >= F.lit(first_day).cast("date")), (last_day, F.col("date") <= F.lit(last_day).cast("date"))):
+            found = found if day is None else found.where(inside)
+        return found.select(*readings.CLEAN_COLUMNS)
 
     def hourly_table(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.hourly).drop("date").select(
-            "meter_id", "time", "active_power_W", "reactive_power_VAr", "n_readings")
+        found = dated_rows(spark, self.hourly)
+        found = readings.hourly_rollup(self.clean_table(spark)) if found is None else found
+        return found.select("meter_id", "time", "active_power_W", "reactive_power_VAr", "n_readings")

@@ -6,9 +6,9 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from gridlens.operators import features
+from gridlens.operators import features, readings
 from gridlens.operators.forecast import BoostSettings
-from gridlens.plans import inputs
+from gridlens.plans import inputs, minute
 from gridlens.sources.tables import MINUTE_READINGS
 from gridlens.streaming import minute_stream as ms
 from gridlens.streaming.reforecast import Reforecaster
@@ -99,3 +99,27 @@ def test_landed_hours_give_a_new_model_and_warnings(spark, data_root):
     assert any(14.0 <= r.predicted_hour <= 16.0 for r in warned if r.epoch == 1)
     known = job.learning.hours(spark).where((F.col("meter_id") == meter) & (F.col("time") == F.to_timestamp(F.lit("2026-01-19 15:00:00")))).first()
     assert known["import"] == 90.0 and known.from_minutes
+
+
+def test_a_new_file_changes_only_its_dates(spark, tmp_path):
+    root, landing = str(tmp_path), str(tmp_path / "minute_readings.parquet")
+    _minutes(spark, "m", START, 72, lambda t: 1.0).coalesce(1).write.mode("append").parquet(landing)
+    assert inputs.clean(spark, root).count() == 72 * 4
+    tables = inputs.minute_tables(spark, root)
+    files = lambda: {d: sorted(os.listdir(f"{tables.clean}/{d}")) for d in os.listdir(tables.clean) if d.startswith("date=")}
+    before = files()
+    _minutes(spark, "m", START + dt.timedelta(hours=48), 1, lambda t: 9.0, 2).coalesce(1).write.mode("append").parquet(landing)
+    raw = spark.read.schema(MINUTE_READINGS).parquet(landing)
+    _same(inputs.rollup(spark, root), readings.hourly_rollup(readings.clean_readings(raw)))
+    after = files()
+    assert [d for d in before if before[d] != after[d]] == ["date=2026-01-07"] and set(before) == set(after)
+
+    plan = minute.latest_reading(spark, root, "2026-01-07 12:00:00")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(date" in plan
+    assert minute.latest_reading(spark, root, "2026-01-07 00:02:00").first().timestamp_utc == dt.datetime(2026, 1, 7)
+
+    for name in os.listdir(landing):  # a file that was replaced starts the table anew
+        if name.startswith("part-"):
+            _minutes(spark, "other", START, 2, lambda t: 3.0).coalesce(1).write.mode("overwrite").parquet(landing)
+            break
+    assert {r.meter_id for r in inputs.clean(spark, root).collect()} == {"other"}
