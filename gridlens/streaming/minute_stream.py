@@ -226,8 +226,9 @@ class MinuteTables:
     def _merged(self, batch: DataFrame) -> DataFrame:
         fresh = readings.latest_landing(readings.standardize_minute(batch)).withColumn("date", F.to_date("timestamp_utc"))
         existing = dated_rows(batch.sparkSession, self.clean, fresh.select("date").distinct())
-        both = fresh if existing is None else existing.unionByName(fresh)
-        return readings.latest_landing(both).withColumn("date", F.to_date("timestamp_utc"))
+        if existing is None:
+            return fresh
+        return readings.latest_landing(existing.unionByName(fresh)).withColumn("date", F.to_date("timestamp_utc"))
 
     def is_done(self, spark: SparkSession, name: str) -> bool:
         return is_written(spark, f"{self.log}/batch={name}")
