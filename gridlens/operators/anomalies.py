@@ -54,7 +54,7 @@ def spike_flags(clean: DataFrame, rows: int = 30, k: float = 3.0, short_rows: in
                                     {"t": percentile})
         thr = q.groupBy("meter_id").agg(F.max(F.when(F.col("kind") == "inc", F.col("t"))).alias("inc_threshold"),
                                         F.max(F.when(F.col("kind") == "chg", F.col("t"))).alias("chg_threshold"))
-        x = x.join(thr, "meter_id", "left")
+        x = ordered.join_per_series(x, thr, ["meter_id"], TS)
     else:
         x = x.withColumn("inc_threshold", F.lit(None).cast("double")) \
             .withColumn("chg_threshold", F.lit(None).cast("double"))

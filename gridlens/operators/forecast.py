@@ -243,7 +243,7 @@ def forest_forecast(days: DataFrame, split: DataFrame, features: list[str], targ
     out = test.select("meter_id", "date", *[c for t, stem in targets.items()
                                             for c in (F.col(t).cast("double").alias(f"actual_{stem}"),
                                                       F.col(f"predicted_{stem}"))])
-    # Mean absolute errors over all test rows, as scalar subqueries evaluated once.
+    out = out.checkpoint()  # the errors below read the predictions, which are made once
     maes = [out.agg(F.avg(F.abs(F.col(f"actual_{stem}") - F.col(f"predicted_{stem}")))).scalar().alias(f"mae_{stem}")
             for stem in targets.values()]
     return out.select("*", *maes)

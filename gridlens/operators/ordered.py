@@ -92,6 +92,17 @@ def apply_row_frames(df: DataFrame, keys: Sequence[str], order: Sequence[Column
     return out if keep_position else out.drop(POS)
 
 
+def join_per_series(rows: DataFrame, per_series: DataFrame, keys: Sequence[str], spread: str, parts: int = 32) -> DataFrame:
+    """Left-join a table of one row for each series to the rows of the series.
+
+    The rows of a series are dealt over ``parts`` join keys by a hash of ``spread``, so that a series with
+    a third of all rows doesn't meet in one task.  A small enough table is broadcast all the same.
+    """
+    dealt = per_series.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    own = rows.withColumn("_part", F.pmod(F.xxhash64(spread), F.lit(parts)).cast("int"))
+    return own.join(dealt, [*keys, "_part"], "left").drop("_part")
+
+
 def time_blocked(df: DataFrame, ts: str, window_micros: int, block_micros: int) -> DataFrame:
     """Fixed time blocks with a halo of one window length, for time-range frames.
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlens.functions.calendar import calendar_columns, is_weekend, minute_of_day, weekday
-from gridlens.operators import ranks
+from gridlens.operators import ordered, ranks
 from gridlens.operators.readings import CLEAN_MEASURES
 
 P = "active_power_W"
@@ -34,7 +34,7 @@ def power_factor(clean: DataFrame) -> DataFrame:
     rows = clean.select("meter_id", TS, s.alias("apparent_power"),
                         F.when(s != 0, p / s).alias("power_factor"))
     means = rows.groupBy("meter_id").agg(F.avg("power_factor").alias("mean_power_factor"))
-    return rows.join(means, "meter_id", "left")
+    return ordered.join_per_series(rows, means, ["meter_id"], TS)
 
 
 def describe_power(clean: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from gridlens.functions.calendar import hour_floor, slot_start
 from gridlens.functions.timeparse import nan_to_null, parse_instant
+from gridlens.operators import ordered
 from gridlens.sources.tables import HOURLY_FIELDS, MEASURES_RAW
 
 # Raw minute field -> clean column name (units unchanged: W, VAr, mA, V as delivered).
@@ -171,8 +172,8 @@ def asof_temperature(clean: DataFrame, weather: DataFrame, registry: DataFrame,
 
     Ranges are cut per hour, so that one busy station does not put a whole day
     of readings into one task; whether a side is broadcast is left to Spark's
-    own size check.  The open range after a station's last observation joins on
-    the station alone (one row per station).
+    own size check.  Stations of meters, and the open range after a station's last
+    observation, are one row each and join with the readings dealt over many keys.
     """
     obs = weather.groupBy("station_id", "time").agg(F.avg("air_temperature").alias("air_temperature"))
     nxt = F.lead("time").over(Window.partitionBy("station_id").orderBy("time"))
@@ -185,14 +186,14 @@ def asof_temperature(clean: DataFrame, weather: DataFrame, registry: DataFrame,
                              F.date_trunc("hour", F.col("_to") - F.expr("INTERVAL 1 MICROSECOND")),
                              F.expr("INTERVAL 1 HOUR"))).alias("_rbkt"))
     last = ranges.filter(F.col("_to").isNull()).select(
-        F.col("_rst").alias("_lst"), F.col("_from").alias("_lfrom"), F.col("_closed_t").alias("_open_t"))
-    c = (clean.join(registry.select("meter_id", F.col("station_id").alias("_station")), "meter_id", "left")
-         .withColumn("_bkt", F.date_trunc("hour", ts)))
+        F.col("_rst").alias("_station"), F.col("_from").alias("_lfrom"), F.col("_closed_t").alias("_open_t"))
+    stations = registry.select("meter_id", F.col("station_id").alias("_station"))
+    c = ordered.join_per_series(clean, stations, ["meter_id"], ts).withColumn("_bkt", F.date_trunc("hour", ts))
     cond = ((c["_station"] == closed["_rst"]) & (c["_bkt"] == closed["_rbkt"])
             & (c[ts] >= closed["_from"]) & (c[ts] < closed["_to"]))
     out = c.join(closed, cond, "left")
-    out = out.join(last, (out["_station"] == last["_lst"]) & (out[ts] >= last["_lfrom"]), "left")
-    temp = F.when(F.col("_from").isNotNull(), F.col("_closed_t")).otherwise(F.col("_open_t"))
+    out = ordered.join_per_series(out, last, ["_station"], ts)
+    temp = F.when(F.col("_from").isNotNull(), F.col("_closed_t")).when(F.col(ts) >= F.col("_lfrom"), F.col("_open_t"))
     return out.select(*clean.columns, temp.alias("air_temperature"))
 
 

@@ -43,3 +43,16 @@ def test_scans_read_only_the_needed_columns(spark, data_root):
     assert "active_power_W" in plan and "phase1_voltage_V" not in plan
     raw_plan = hourly.gap_report(spark, root)._jdf.queryExecution().executedPlan().toString()
     assert "startMeasureExport" not in raw_plan.split("ReadSchema")[1].split("\n")[0] if "ReadSchema" in raw_plan else True
+
+
+@pytest.mark.parametrize("job", [minute.power_factor, minute.enrich_minute_temperature, spikes.rapid_changes, spikes.spikes_by_hour])
+def test_readings_never_join_on_their_meter_alone(spark, data_root, job):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(job(spark, os.path.join(data_root, "sf0.001")))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    keys = [line.split("[", 1)[1].split("]", 1)[0] for line in plan.splitlines() if "SortMergeJoin" in line]
+    assert len(keys) > 0
+    alone = [k for k in keys if "," not in k]
+    assert alone == [], alone
