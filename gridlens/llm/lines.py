@@ -12,24 +12,36 @@ from pyspark.sql import functions as F
 #: log2 of the registers of a sketch, and its error (about 1.04 / sqrt(registers), times four).
 SKETCH_BITS = 10
 MARGIN = 0.13
+#: Keys over which the rows of each line are dealt in joins, as a third of all documents may hold the same line.
+SALTS = 64
 
 
 def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
+def _bare(line: Column) -> Column:
+    return F.trim(line, F.lit(" \t\r\f\v"))
+
+
 def _hash(line: Column) -> Column:
-    return F.xxhash64(F.trim(line))
+    return F.xxhash64(_bare(line))
 
 
 def _is_filled(line: Column) -> Column:
-    return F.trim(line) != ""
+    return _bare(line) != ""
 
 
 def _hashes(text: Column) -> Column:
     return F.array_distinct(F.transform(F.filter(_lines(text), _is_filled), _hash))
 
 
+def _holding(places: DataFrame, chosen: DataFrame, by: str) -> DataFrame:
+    """The rows of ``places`` whose line is among the ``chosen`` ones; the rows of a line are dealt by the column ``by``."""
+    every = chosen.select("line", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+    return places.withColumn("salt", F.pmod(F.hash(by), F.lit(SALTS))).join(every, ["line", "salt"], "left_semi").drop("salt")
+
+
 def boilerplate(documents: DataFrame, text: str = "text", site: str = "source", min_sites: int = 10,
                 min_texts: int | None = None) -> DataFrame:
     """Hashes of the lines that stand on ``min_sites`` sites and in ``min_texts`` different texts.
@@ -44,7 +56,7 @@ def boilerplate(documents: DataFrame, text: str = "text", site: str = "source",
         F.hll_sketch_estimate(F.hll_sketch_agg("body", SKETCH_BITS)).alias("texts"))
     above = lambda share: (F.col("sites") >= min_sites * share) & (F.col("texts") >= min_texts * share)
     spread = spread.where(above(1 - MARGIN)).withColumn("sure", above(1 + MARGIN))
-    near = places.join(spread.where(~F.col("sure")).select("line"), "line", "left_semi")
+    near = _holding(places, spread.where(~F.col("sure")), "body")
     exact = (near.select("line", "site").distinct().groupBy("line").agg(F.count("site").alias("sites"))
              .join(near.select("line", "body").distinct().groupBy("line").agg(F.count("body").alias("texts")), "line")
              .where((F.col("sites") >= min_sites) & (F.col("texts") >= min_texts)))
@@ -56,14 +68,14 @@ def remove_boilerplate(documents: DataFrame, text: str = "text", site: str = "so
     """The documents without their boilerplate lines, as ``kept`` (a struct of the other columns),
     ``text``, ``n_lines`` and ``n_removed``.
 
-    Lines end at a line feed and are compared without surrounding spaces; empty lines stay.  A null
+    Lines end at a line feed and are compared without surrounding white space, a carriage return
+    included; empty lines stay.  A null
     text stays null.  Every input row gives one row.  Null or repeated keys are harmless: the key only
     brings the hashes of boilerplate lines back to the rows that hold them.
     """
     row = F.coalesce(F.col(key).cast("string"), F.sha2(text, 256))
-    found = (documents.select(row.alias("row"), F.explode(_hashes(F.col(text))).alias("line"))
-             .join(boilerplate(documents, text, site, min_sites, min_texts), "line")
-             .groupBy("row").agg(F.collect_set("line").alias("drop")))
+    places = documents.select(row.alias("row"), F.explode(_hashes(F.col(text))).alias("line"))
+    found = _holding(places, boilerplate(documents, text, site, min_sites, min_texts), "row").groupBy("row").agg(F.collect_set("line").alias("drop"))
     rest = F.struct(*[F.col(f"`{c}`") for c in documents.columns if c != text])
     joined = documents.select(rest.alias("kept"), F.col(text).alias("text"), row.alias("row")).join(found, "row", "left")
     lines = F.split("text", "\n")
