@@ -6,7 +6,6 @@ scored by its longest known character n-grams, from five characters down to one.
 
 from __future__ import annotations
 
-import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Sequence
@@ -94,8 +93,10 @@ def train(documents: DataFrame, text: str = "text", language: str = "lang", key:
     """Learn from the labelled rows of ``documents``.
 
     The model is fitted on about ``max_documents`` rows at most (chosen by a hash of ``key``, the
-    same ones in each run) and keeps the ``max_entries`` most frequent words and as many n-grams of
-    each length, which bounds what is broadcast.  Rows without language or text teach nothing.
+    same ones in each run) and keeps ``max_entries`` words and as many n-grams of each length, which
+    bounds what is broadcast.  Entries rank by their share in the language that uses them most, so a
+    small language keeps its frequent words beside large ones.  Rows without language or text teach
+    nothing.
     """
     labelled = documents.where(F.col(language).isNotNull() & F.col(text).isNotNull()).select(key, language, text)
 
@@ -125,26 +126,31 @@ def train(documents: DataFrame, text: str = "text", language: str = "lang", key:
 
     table = bounded(labelled, key, max_documents).select(language, F.col(text).cast("binary")).mapInArrow(
         counts, "language string, size int, gram string, n long").groupBy("language", "size", "gram").agg(F.sum("n").alias("n"))
-    by_gram = table.groupBy("size", "gram").agg(
-        F.sum("n").alias("n"), F.map_from_entries(F.collect_list(F.struct("language", "n"))).alias("by"))
-    by_gram = stored(by_gram)
-    kept = [r for size in range(LONGEST + 1)
-            for r in by_gram.where(F.col("size") == size).orderBy(F.desc("n"), "gram").limit(max_entries).collect()]
-    languages = sorted({x for r in kept for x in r["by"]})
-    sizes = Counter()
-    for r in kept:
-        for x, n in r["by"].items():
-            sizes[r["size"], x] += n
-    logs = np.array([[math.log((r["by"].get(x, 0) + 0.5) / (sizes[r["size"], x] + 0.5 * max_entries)) for x in languages] for r in kept])
-    total = sum(sizes[0, x] for x in languages)
-    priors = np.array([math.log((sizes[0, x] + 1) / (total + len(languages))) for x in languages])
-    return LanguageModel(languages, {(r["size"], r["gram"]): k for k, r in enumerate(kept)}, logs.reshape(len(kept), len(languages)), priors)
+    table = stored(table)
+    sums = table.groupBy("language", "size").agg(F.sum("n").alias("all"))
+    languages = sorted({r["language"] for r in sums.select("language").distinct().collect()})
+    by_gram = stored(table.join(F.broadcast(sums), ["language", "size"]).groupBy("size", "gram").agg(
+        F.max(F.col("n") / F.col("all")).alias("share"), F.map_from_entries(F.collect_list(F.struct("language", "n"))).alias("by")))
+    at, rows, logs, priors = {x: k for k, x in enumerate(languages)}, {}, [], np.zeros(len(languages))
+    for size in range(LONGEST + 1):
+        kept = by_gram.where(F.col("size") == size).orderBy(F.desc("share"), "gram").limit(max_entries).collect()
+        counts = np.zeros((len(kept), len(languages)))
+        for k, r in enumerate(kept):
+            rows[size, r["gram"]] = len(rows)
+            for x, n in r["by"].items():
+                counts[k, at[x]] = n
+        total = counts.sum(0)
+        logs.append(np.log((counts + 0.5) / (total + 0.5 * max_entries)))
+        if size == 0:
+            priors = np.log((total + 1) / (total.sum() + len(languages)))
+    return LanguageModel(languages, rows, np.concatenate(logs), priors)
 
 
 def identify(documents: DataFrame, model: LanguageModel, text: str = "text", keep: Sequence[str] | None = None) -> DataFrame:
     """The language of each document: ``kept`` (struct of ``keep``), ``lang_pred`` and ``score``.
 
-    A text that is null or has no letter is ``und`` with score 0; every input row gives one row.
+    A text that is null or has no letter is ``und`` with score 0; of equally likely languages the first
+    in alphabetical order is taken.  Every input row gives one row.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     fields = [StructField("lang_pred", StringType()), StructField("score", DoubleType())]
