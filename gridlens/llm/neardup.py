@@ -5,9 +5,10 @@ shingle, taken from consecutive truncated intervals; registers merge by their ma
 agree in a register about as often as they share shingles.  Bands of registers find candidates, the
 likelihood of all registers together estimates their similarity, and full shingle sets decide.
 
-Documents with equal sets count as one from the start.  Candidates are compared in rounds that never
-list the pairs of a group: first every document with the most connected one of each of its bands,
-then what is still apart, component by component.
+Documents with equal sets count as one from the start.  Candidates are compared in two rounds: first
+every document with the most connected one of each of its bands, then the sketches of documents that
+still are in different groups, band by band in blocks.  Only pairs whose sketches allow the wanted
+similarity go on to the comparison of full sets, so pages that merely share a template cost little.
 """
 
 from __future__ import annotations
@@ -33,8 +34,10 @@ BASE = 1.1
 #: Registers in a band: sets with similarity 0.75 share one of the 73 bands but for about 1 case in 100,000.
 BAND = 7
 BANDS = REGISTERS // BAND
-#: Documents that one task compares with another block of as many.
+#: Sketches of a band that are compared with another block of as many at once.
 BLOCK = 2_000
+#: Shingles of the documents that one task compares with a hub; a longer document stays whole.
+BLOCK_SHINGLES = 2_000_000
 
 
 def sketch(shingles: np.ndarray) -> np.ndarray:
@@ -105,23 +108,37 @@ def _bands(sketches: DataFrame) -> DataFrame:
         F.xxhash64("k", F.expr(f"substring(registers, k * {BAND} + 1, {BAND})")).alias("band"), "id")
 
 
+def _least(threshold: float) -> float:
+    """The smallest estimate that allows a similarity of ``threshold``: four standard errors are left."""
+    return threshold - 4 * (threshold * (1 - threshold) / REGISTERS) ** 0.5
+
+
 def _likely(pairs: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
-    """The pairs (``a, b``) whose sketches allow a similarity of ``threshold``: four standard errors are left."""
-    least = threshold - 4 * (threshold * (1 - threshold) / REGISTERS) ** 0.5
+    """The pairs whose sketches allow a similarity of ``threshold``: ``a, b`` and the size of ``b``."""
     side = lambda x: sketches.select(F.col("id").alias(x), F.col("n_shingles").alias(f"n{x}"), F.col("registers").alias(f"r{x}"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 4096):
                 part = batch.slice(at, 4096)
-                x, y = (np.frombuffer(b"".join(part.column(c).to_pylist()), np.uint8).reshape(-1, REGISTERS) for c in ("ra", "rb"))
+                x, y = (_registers(part.column(c)) for c in ("ra", "rb"))
                 sizes = [part.column(c).to_numpy().astype(float) for c in ("na", "nb")]
-                good = similarity((x > y).sum(1), (x < y).sum(1), *sizes) >= least
-                yield pa.RecordBatch.from_arrays([part.column("a").filter(pa.array(good)), part.column("b").filter(pa.array(good))], ["a", "b"])
+                good = pa.array(similarity((x > y).sum(1), (x < y).sum(1), *sizes) >= _least(threshold))
+                yield pa.RecordBatch.from_arrays([part.column(c).filter(good) for c in ("a", "b", "nb")], ["a", "b", "size"])
 
     sized = pairs.join(side("a"), "a").join(side("b"), "b").where(
         (F.least("na", "nb") >= threshold * F.greatest("na", "nb")))
-    return sized.select("a", "b", "na", "nb", "ra", "rb").mapInArrow(run, "a long, b long")
+    return sized.select("a", "b", "na", "nb", "ra", "rb").mapInArrow(run, "a long, b long, size long")
+
+
+def _registers(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, REGISTERS)
+
+
+def _differing(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """The number of registers in which the rows differ, added up eight at a time."""
+    lanes = (x != y).view(np.uint64).sum(1)
+    return lanes.view(np.uint8).reshape(-1, 8).sum(1)
 
 
 def _verified(tasks: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -158,51 +175,71 @@ def _verified(tasks: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
 
 def _star_tasks(pairs: DataFrame) -> DataFrame:
     """Tasks for pairs of a hub ``a`` and a member ``b``; the members of a large hub are dealt to parts."""
-    parts = pairs.groupBy("a").agg(F.ceil(F.count("*") / BLOCK).cast("long").alias("parts"))
+    parts = pairs.groupBy("a").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("long").alias("parts"))
     dealt = pairs.join(parts, "a").withColumn("part", F.pmod(F.xxhash64("b"), F.col("parts")))
     hubs = dealt.select("a", "part").distinct().select(F.col("a").alias("group"), "part", F.lit(True).alias("asks"), F.col("a").alias("id"))
     return hubs.unionByName(dealt.select(F.col("a").alias("group"), "part", F.lit(False).alias("asks"), F.col("b").alias("id")))
 
 
-def _component_tasks(shared: DataFrame, labels: DataFrame) -> DataFrame:
-    """Tasks that compare the components which still meet in a band.
+def _band_tasks(shared: DataFrame, labels: DataFrame) -> DataFrame:
+    """Rows ``task, part, id, component_id`` for every band in which different components meet.
 
-    ``shared`` has ``band, id``, ``labels`` has ``id, component_id`` of every document in it.  The
-    members of the smaller component ask those of the larger one, in blocks of bounded size.
+    ``shared`` has ``band, id``, ``labels`` has ``id, component_id`` of every document in it.  Bands
+    with the same members count once.  A large band is dealt to parts, with a task for each two parts
+    and for each alone (``part`` is then -1).
     """
-    sizes = labels.groupBy("component_id").agg(F.count("*").alias("size"))
-    met = shared.join(labels, "id").select("band", "component_id").distinct().join(sizes, "component_id")
-    apart = met.join(met.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band"), "band", "left_semi")
-    one, two = (apart.select("band", F.col("size").alias(f"s{x}"), F.col("component_id").alias(f"c{x}")) for x in "12")
-    pairs = stored(one.join(two, "band").where("s1 < s2 or s1 = s2 and c1 < c2").select("c1", "c2", "s1", "s2").distinct())
-    member = labels.select("id", F.col("component_id").alias("c"))
-    asks = pairs.groupBy("c2").agg(F.sum("s1").alias("asking"), F.first("s2").alias("asked"))
-    grid = asks.select(F.col("c2").alias("group"), F.ceil(F.col("asking") / BLOCK).cast("long").alias("rows"),
-                       F.ceil(F.col("asked") / BLOCK).cast("long").alias("columns"))
-    ask = pairs.select(F.col("c1").alias("c"), F.col("c2").alias("group")).join(member, "c").join(grid, "group").select(
-        "group", F.explode(F.transform(F.sequence(F.lit(0), F.col("columns") - 1), lambda k: F.pmod(F.xxhash64("id"), F.col("rows")) * F.col("columns") + k)).alias("part"),
-        F.lit(True).alias("asks"), "id")
-    asked = grid.withColumn("c", F.col("group")).join(member, "c").select(
-        "group", F.explode(F.transform(F.sequence(F.lit(0), F.col("rows") - 1), lambda k: k * F.col("columns") + F.pmod(F.xxhash64("id"), F.col("columns")))).alias("part"),
-        F.lit(False).alias("asks"), "id")
-    return ask.unionByName(asked)
+    met = shared.join(labels, "id")
+    bands = (met.groupBy("band").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"), F.count("*").alias("n"),
+                                     F.bit_xor(F.xxhash64("id")).alias("members")).where("low < high")
+             .groupBy("n", "members").agg(F.min("band").alias("band")).select("band", F.ceil(F.col("n") / BLOCK).cast("int").alias("parts")))
+    own = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int").alias("own")
+    dealt = met.join(bands, "band").select("band", "id", "component_id", own, F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
+    return dealt.select(F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other")).alias("task"),
+                        F.when(F.col("own") == F.col("other"), -1).otherwise(F.col("own")).alias("part"), "id", "component_id")
+
+
+def _apart(tasks: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of different components that meet in a task and whose sketches allow ``threshold``: ``a, b, size``."""
+    most = REGISTERS * (1 - threshold) + 4 * (REGISTERS * threshold * (1 - threshold)) ** 0.5
+
+    def compare(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        task, part, ids, component, size = (rows.column(c).to_numpy() for c in ("task", "part", "id", "component_id", "n_shingles"))
+        registers = _registers(rows.column("registers"))
+        for step in range(1, len(ids)):  # each row with the one so many rows later; sizes ascend in a task
+            near = (task[:-step] == task[step:]) & (size[:-step] >= threshold * size[step:])
+            if not near.any():
+                return
+            i = np.flatnonzero(near & (component[:-step] != component[step:]) & ((part[:-step] != part[step:]) | (part[step:] == -1)))
+            i = i[_differing(registers[i], registers[i + step]) <= most]
+            x, y = registers[i], registers[i + step]
+            i = i[similarity((x > y).sum(1), (x < y).sum(1), size[i].astype(float), size[i + step].astype(float)) >= _least(threshold)]
+            if len(i):
+                yield pa.RecordBatch.from_arrays([pa.array(ids[i + step]), pa.array(ids[i]), pa.array(size[i])], ["a", "b", "size"])
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            rows = rows if rest is None else pa.concat_tables([rest, rows])
+            task = rows.column("task").to_numpy()
+            whole = int(np.argmax(task == task[-1])) if len(task) else 0  # the last task may go on in the next batch
+            yield from compare(rows.slice(0, whole))
+            rest = rows.slice(whole)
+        if rest is not None:
+            yield from compare(rest)
 
-def near_duplicates(documents: DataFrame, text: str = "text", key: str = "doc_id", percent: int = 75) -> DataFrame:
-    """Groups of near-duplicate documents: ``id, n_shingles, component_id, kept``.
+    rows = tasks.join(sketches, "id").select("task", "part", "id", "component_id", "n_shingles", "registers")
+    return rows.repartition("task").sortWithinPartitions("task", "n_shingles", "id").mapInArrow(run, "a long, b long, size long").distinct()
 
-    Two documents are linked when their sets of five-word shingles have a Jaccard similarity of at
-    least ``percent`` / 100; a text of fewer words is one shingle.  ``component_id`` is the smallest
-    id reachable by links and ``kept`` marks it.  Null, empty and blank texts are linked with nothing.
-    Every input row gives one row; rows that repeat an id share the group of that id's texts.  Rows
-    with a null id are never linked and have a null ``component_id``.
+
+def _linked(documents: DataFrame, text: str, key: str, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Sketches of all rows; one row (``id, node``) for each different set of shingles; links between their nodes.
+
+    An id may have several texts, so sets are compared under ``node``, the hash of one of their texts.
     """
     sketches = stored(_sketches(documents, text, key))
     known = sketches.where("same is not null and id is not null")
-    first = known.groupBy("same").agg(F.min("id").alias("first"))
-    copies = known.join(first, "same").where("id != first").select(F.col("id").alias("src"), F.col("first").alias("dst"))
-    # an id may have several texts, so sets are compared under the hash of one of their texts
-    kept = stored(known.groupBy("same").agg(F.min(F.struct("id", "node", "n_shingles", "registers")).alias("x")).select("x.*"))
+    kept = stored(known.groupBy("same").agg(F.min(F.struct("id", "node", "n_shingles", "registers")).alias("x")).select("same", "x.*"))
     own = kept.select(F.col("node").alias("id"), "n_shingles", "registers")
 
     bands = _bands(own)
@@ -211,7 +248,7 @@ def near_duplicates(documents: DataFrame, text: str = "text", key: str = "doc_id
     ids = stored(shared.select("id").distinct())
     owners = kept.select(F.col("node").alias("id"), F.col("id").alias("owner"))
     bodies = documents.select(_text_key(text).alias("id"), F.col(key).cast("long").alias("owner"), F.col(text).cast("binary").alias("body"))
-    texts = stored(bodies.join(owners.join(ids, "id"), ["id", "owner"], "left_semi").select("id", "body"))
+    texts = stored(bodies.join(owners.join(ids, "id"), ["id", "owner"], "left_semi").dropDuplicates(["id", "owner"]).select("id", "body"))
     degree = shared.groupBy("id").agg(F.sum("n").alias("degree"))
     ranked = shared.join(degree, "id").groupBy("band").agg(F.max(F.struct("degree", F.negative("id").alias("no"))).alias("hub"))
     pairs = shared.select("band", "id").join(ranked.select("band", (-F.col("hub.no")).alias("a")), "band").where("id != a")
@@ -219,11 +256,41 @@ def near_duplicates(documents: DataFrame, text: str = "text", key: str = "doc_id
     links = stored(_verified(_star_tasks(likely), texts, percent))
 
     labels = stored(ids.join(components(links), "id", "left").select("id", F.coalesce("component_id", "id").alias("component_id")))
-    more = _verified(_component_tasks(shared.select("band", "id"), labels), texts, percent)
-    named = links.unionByName(more)
+    apart = stored(_apart(_band_tasks(shared.select("band", "id"), labels), own, percent / 100))
+    return sketches, kept, links.unionByName(_verified(_star_tasks(apart), texts, percent))
+
+
+def near_duplicates(documents: DataFrame, text: str = "text", key: str = "doc_id", percent: int = 75) -> DataFrame:
+    """Groups of near-duplicate documents: ``id, n_shingles, component_id, kept``.
+
+    Two documents are linked when their sets of five-word shingles have a Jaccard similarity of at
+    least ``percent`` / 100; a text of fewer words is one shingle.  ``component_id`` is the smallest
+    id reachable by links and ``kept`` marks it.  Null, empty and blank texts are linked with nothing.
+    Every input row gives one row; rows that repeat an id share the group of that id's texts.  Rows
+    with a null id are never linked and have a null ``component_id``.
+    """
+    sketches, kept, named = _linked(documents, text, key, percent)
+    owners = kept.select(F.col("node").alias("id"), F.col("id").alias("owner"))
+    copies = (sketches.where("id is not null").join(kept.select("same", F.col("id").alias("dst")), "same")
+              .where("id != dst").select(F.col("id").alias("src"), "dst"))
     for end in ("src", "dst"):
         named = named.join(owners.select(F.col("id").alias(end), "owner"), end).drop(end).withColumnRenamed("owner", end)
     found = components(named.unionByName(copies))
     return sketches.join(found, "id", "left").select(
         "id", "n_shingles", F.coalesce("component_id", "id").alias("component_id"),
         F.coalesce(F.col("id") == F.coalesce("component_id", "id"), F.lit(True)).alias("kept"))
+
+
+def one_of_each_group(documents: DataFrame, text: str = "text", key: str = "doc_id", percent: int = 75) -> DataFrame:
+    """The documents without near-duplicates: of each group of linked texts, the one with the smallest id.
+
+    Texts are linked as in ``near_duplicates``, but each text of a repeated id is judged alone, so an id
+    keeps those of its texts that no other document has.  Rows that repeat both id and text count once.
+    Null, empty and blank texts and rows with a null id stay.  All columns are returned.
+    """
+    sketches, kept, links = _linked(documents, text, key, percent)
+    group = kept.join(components(links).withColumnRenamed("id", "node"), "node", "left").withColumn("group", F.coalesce("component_id", "node"))
+    first = group.groupBy("group").agg(F.min(F.struct("id", "node")).alias("x")).select("x.*")
+    gone = sketches.where("same is not null and id is not null").select("id", "node").distinct().join(first, ["id", "node"], "left_anti")
+    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"), F.col(key).cast("long").alias("id"), _text_key(text).alias("node"))
+    return rows.join(gone, ["id", "node"], "left_anti").dropDuplicates(["id", "node"]).select("row.*")
