@@ -33,9 +33,8 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each near-duplicate group, the one with the smallest id; repeated rows count once."""
-    copies = neardup.near_duplicates(docs.select("doc_id", "text")).where("not kept").select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*[F.col(f"`{c}`") for c in docs.columns])
+    """One document of each near-duplicate group, the one with the smallest id; each text of a repeated id is judged alone."""
+    return neardup.one_of_each_group(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
