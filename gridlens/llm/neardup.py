@@ -7,8 +7,8 @@ likelihood of all registers together estimates their similarity, and full shingl
 
 Documents with equal sets count as one from the start.  Candidates are compared in two rounds: first
 every document with the most connected one of each of its bands, then the sketches of documents that
-still are in different groups, band by band in blocks.  Only pairs whose sketches allow the wanted
-similarity go on to the comparison of full sets, so pages that merely share a template cost little.
+still are in different groups, band by band in blocks.  Only groups with members whose sketches allow
+the wanted similarity go on to the comparison of full sets, so pages that merely share a template cost little.
 """
 
 from __future__ import annotations
@@ -199,22 +199,28 @@ def _band_tasks(shared: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _apart(tasks: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of different components that meet in a task and whose sketches allow ``threshold``: ``a, b, size``."""
+    """Pairs of components (``a < b``) with members that share a task and whose sketches allow ``threshold``."""
     most = REGISTERS * (1 - threshold) + 4 * (REGISTERS * threshold * (1 - threshold)) ** 0.5
+    batch_of = lambda pairs: pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
     def compare(rows: pa.Table) -> Iterator[pa.RecordBatch]:
         task, part, ids, component, size = (rows.column(c).to_numpy() for c in ("task", "part", "id", "component_id", "n_shingles"))
-        registers = _registers(rows.column("registers"))
+        registers, found = _registers(rows.column("registers")), np.zeros((0, 2), np.int64)
         for step in range(1, len(ids)):  # each row with the one so many rows later; sizes ascend in a task
             near = (task[:-step] == task[step:]) & (size[:-step] >= threshold * size[step:])
             if not near.any():
-                return
+                break
             i = np.flatnonzero(near & (component[:-step] != component[step:]) & ((part[:-step] != part[step:]) | (part[step:] == -1)))
             i = i[_differing(registers[i], registers[i + step]) <= most]
             x, y = registers[i], registers[i + step]
             i = i[similarity((x > y).sum(1), (x < y).sum(1), size[i].astype(float), size[i + step].astype(float)) >= _least(threshold)]
             if len(i):
-                yield pa.RecordBatch.from_arrays([pa.array(ids[i + step]), pa.array(ids[i]), pa.array(size[i])], ["a", "b", "size"])
+                found = np.unique(np.concatenate([found, np.sort(np.stack([component[i], component[i + step]], 1), 1)]), axis=0)
+            if len(found) > 100_000:
+                yield batch_of(found)
+                found = found[:0]
+        if len(found):
+            yield batch_of(found)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
@@ -229,7 +235,29 @@ def _apart(tasks: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame
             yield from compare(rest)
 
     rows = tasks.join(sketches, "id").select("task", "part", "id", "component_id", "n_shingles", "registers")
-    return rows.repartition("task").sortWithinPartitions("task", "n_shingles", "id").mapInArrow(run, "a long, b long, size long").distinct()
+    return rows.repartition("task").sortWithinPartitions("task", "n_shingles", "id").mapInArrow(run, "a long, b long").distinct()
+
+
+def _component_tasks(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Tasks that compare the members of pairs of components ``a, b``.
+
+    ``labels`` has ``id, component_id, n_shingles``.  The members of the smaller component ask those
+    of the larger one, in blocks of bounded size.
+    """
+    sizes = labels.groupBy("component_id").agg(F.sum("n_shingles").alias("size"))
+    for end in "ab":
+        pairs = pairs.join(sizes.select(F.col("component_id").alias(end), F.struct("size", "component_id").alias(f"of_{end}")), end)
+    pairs = stored(pairs.select(F.least("of_a", "of_b").alias("x"), F.greatest("of_a", "of_b").alias("y")).select(
+        F.col("x.component_id").alias("c"), F.col("x.size").alias("asking"), F.col("y.component_id").alias("group"), F.col("y.size").alias("asked")))
+    blocks = lambda size: F.ceil(size / BLOCK_SHINGLES).cast("long")
+    grid = pairs.groupBy("group").agg(blocks(F.sum("asking")).alias("rows"), blocks(F.first("asked")).alias("columns"))
+    member, place = labels.select("id", F.col("component_id").alias("c")), lambda n: F.pmod(F.xxhash64("id"), F.col(n))
+    each = lambda n, part: F.explode(F.transform(F.sequence(F.lit(0).cast("long"), F.col(n) - 1), part)).alias("part")
+    ask = pairs.select("c", "group").join(member, "c").join(grid, "group").select(
+        "group", each("columns", lambda k: place("rows") * F.col("columns") + k), F.lit(True).alias("asks"), "id")
+    asked = grid.withColumn("c", F.col("group")).join(member, "c").select(
+        "group", each("rows", lambda k: k * F.col("columns") + place("columns")), F.lit(False).alias("asks"), "id")
+    return ask.unionByName(asked)
 
 
 def _linked(documents: DataFrame, text: str, key: str, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -245,7 +273,7 @@ def _linked(documents: DataFrame, text: str, key: str, percent: int) -> tuple[Da
     bands = _bands(own)
     often = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     shared = stored(bands.join(often, "band"))
-    ids = stored(shared.select("id").distinct())
+    ids = stored(own.select("id", "n_shingles").join(shared.select("id").distinct(), "id"))
     owners = kept.select(F.col("node").alias("id"), F.col("id").alias("owner"))
     bodies = documents.select(_text_key(text).alias("id"), F.col(key).cast("long").alias("owner"), F.col(text).cast("binary").alias("body"))
     texts = stored(bodies.join(owners.join(ids, "id"), ["id", "owner"], "left_semi").dropDuplicates(["id", "owner"]).select("id", "body"))
@@ -255,9 +283,9 @@ def _linked(documents: DataFrame, text: str, key: str, percent: int) -> tuple[Da
     likely = stored(_likely(pairs.select("a", F.col("id").alias("b")).distinct(), own, percent / 100))
     links = stored(_verified(_star_tasks(likely), texts, percent))
 
-    labels = stored(ids.join(components(links), "id", "left").select("id", F.coalesce("component_id", "id").alias("component_id")))
-    apart = stored(_apart(_band_tasks(shared.select("band", "id"), labels), own, percent / 100))
-    return sketches, kept, links.unionByName(_verified(_star_tasks(apart), texts, percent))
+    labels = stored(ids.join(components(links), "id", "left").select("id", "n_shingles", F.coalesce("component_id", "id").alias("component_id")))
+    apart = stored(_apart(_band_tasks(shared.select("band", "id"), labels.drop("n_shingles")), own, percent / 100))
+    return sketches, kept, links.unionByName(_verified(_component_tasks(apart, labels), texts, percent))
 
 
 def near_duplicates(documents: DataFrame, text: str = "text", key: str = "doc_id", percent: int = 75) -> DataFrame:
