@@ -37,7 +37,7 @@ BANDS = REGISTERS // BAND
 #: Sketches of a band that are compared with another block of as many at once.
 BLOCK = 2_000
 #: Shingles of the documents that one task compares with a hub; a longer document stays whole.
-BLOCK_SHINGLES = 2_000_000
+BLOCK_SHINGLES = 500_000
 
 
 def sketch(shingles: np.ndarray) -> np.ndarray:
@@ -119,8 +119,8 @@ def _likely(pairs: DataFrame, sketches: DataFrame, threshold: float) -> DataFram
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 4096):
-                part = batch.slice(at, 4096)
+            for at in range(0, batch.num_rows, 1024):
+                part = batch.slice(at, 1024)
                 x, y = (_registers(part.column(c)) for c in ("ra", "rb"))
                 sizes = [part.column(c).to_numpy().astype(float) for c in ("na", "nb")]
                 good = pa.array(similarity((x > y).sum(1), (x < y).sum(1), *sizes) >= _least(threshold))
@@ -212,9 +212,9 @@ def _apart(tasks: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame
                 break
             i = np.flatnonzero(near & (component[:-step] != component[step:]) & ((part[:-step] != part[step:]) | (part[step:] == -1)))
             i = i[_differing(registers[i], registers[i + step]) <= most]
-            x, y = registers[i], registers[i + step]
-            i = i[similarity((x > y).sum(1), (x < y).sum(1), size[i].astype(float), size[i + step].astype(float)) >= _least(threshold)]
-            if len(i):
+            for i in np.split(i, range(1024, len(i), 1024)):  # an estimate takes some kilobytes for each pair
+                x, y = registers[i], registers[i + step]
+                i = i[similarity((x > y).sum(1), (x < y).sum(1), size[i].astype(float), size[i + step].astype(float)) >= _least(threshold)]
                 found = np.unique(np.concatenate([found, np.sort(np.stack([component[i], component[i + step]], 1), 1)]), axis=0)
             if len(found) > 100_000:
                 yield batch_of(found)
