@@ -36,6 +36,8 @@ UPDATES = 2
 SMOOTHING = 40
 #: Tokens that one step handles at a time.
 STEP = 2_048
+#: Tokens whose expected classes are added up at a time (8 bytes for each token and class).
+BLOCK = 32_768
 #: The token that ends each text; white space can't be part of another token.
 END = b" "
 _LINES = 64
@@ -181,7 +183,8 @@ def _gradients(codes: DataFrame, shared, expected: bool) -> np.ndarray:
         from pyspark import TaskContext
 
         model = shared.value
-        total, held, size = np.zeros((FEATURES * HASHED, CLASSES)), [], 0
+        held, size = [], 0
+        total = np.zeros((FEATURES * HASHED, CLASSES), order="F" if expected else "C")  # expected counts are added class by class
 
         def add() -> None:
             rows, classes = np.concatenate([x[0] for x in held]), np.concatenate([x[1] for x in held])
@@ -189,26 +192,27 @@ def _gradients(codes: DataFrame, shared, expected: bool) -> np.ndarray:
                 for k in range(FEATURES):
                     total.reshape(-1)[:] += np.bincount(rows[:, k] * CLASSES + classes, minlength=total.size)
                 return
-            for a in range(0, len(rows), STEP):
-                part = rows[a : a + STEP]
-                chance = model.chances(part)
+            for first in range(0, len(rows), BLOCK):
+                part = rows[first : first + BLOCK]
+                chances = np.empty((CLASSES, len(part)))
+                for a in range(0, len(part), STEP):
+                    chances[:, a : a + STEP] = model.chances(part[a : a + STEP]).T
                 for k in range(FEATURES):
-                    order = np.argsort(part[:, k], kind="stable")
-                    own = part[order, k]
-                    first = np.flatnonzero(np.r_[True, own[1:] != own[:-1]])
-                    total[own[first]] += np.add.reduceat(chance[order], first, 0)
+                    values = part[:, k] - k * HASHED
+                    for c in range(CLASSES):
+                        total[k * HASHED : (k + 1) * HASHED, c] += np.bincount(values, chances[c], HASHED)
 
         for batch in batches:
             for body in batch.column(0):
                 text = np.frombuffer(body.as_py(), np.uint32).astype(np.uint64)
                 held.append((model.features(text), model.classes(text)))
                 size += len(text)
-                if size > (STEP if expected else 2_000_000):
+                if size > (BLOCK if expected else 2_000_000):
                     add()
                     held, size = [], 0
         if held:
             add()
-        blocks = total.astype(np.float32).reshape(_LINES, -1)
+        blocks = total.astype(np.float32, order="C").reshape(_LINES, -1)
         task = TaskContext.get().partitionId()
         yield pa.RecordBatch.from_arrays([pa.array([task] * _LINES, pa.int64()), pa.array(range(_LINES), pa.int64()), pa.array([b.tobytes() for b in blocks])],
                                          ["task", "line", "sums"])

@@ -289,6 +289,32 @@ def test_language_model_frequencies(spark, docs, texts, empty):
     assert language_model.score(docs, *language_model.train(empty)).where("n_known > 0").count() == 0
 
 
+def test_language_model_counts_tokens_beyond_the_broadcast_ones(docs, monkeypatch):
+    def scores():
+        found = language_model.score(docs, *language_model.train(docs), keep=["doc_id"])
+        return {r["kept"]["doc_id"]: (r["n_known"], r["base_score"], r["score"]) for r in found.collect()}
+
+    every = scores()
+    monkeypatch.setattr(language_model, "HEAD", 60)
+    few = scores()
+    assert few.keys() == every.keys() and all(few[k] == pytest.approx(every[k]) for k in every)
+
+
+def test_expected_classes_are_summed_over_all_tokens(spark):
+    texts = [np.random.default_rng(k).integers(0, 1 << 32, 40_000 * k + 3, np.uint32) for k in range(3)]  # one is longer than a block
+    count = np.array([9, 7, 5])
+    model = language_model.TokenModel(texts[0].astype(np.uint64), count, 21, 3, np.full(language_model.SHARED, 2), np.ones(language_model.SHARED))
+    model.weights = np.random.default_rng(1).normal(size=model.weights.shape).astype(np.float32)
+    codes = spark.createDataFrame([(bytearray(t.tobytes()),) for t in texts], "codes binary").coalesce(1)
+    got = language_model._gradients(codes, spark.sparkContext.broadcast(model), expected=True)
+    want = np.zeros(got.shape)
+    for t in texts:
+        rows = model.features(t.astype(np.uint64))
+        for k in range(language_model.FEATURES):
+            np.add.at(want, rows[:, k], model.chances(rows))
+    assert np.allclose(got, want, rtol=1e-4, atol=1e-4)
+
+
 def test_language_model_tells_frequent_tokens_apart(spark):
     words = [f"{x}{y}ing" for x in "bdfk" for y in "aeioux"]  # 24 tokens with one ending, always in this order
     rows = [(k, " ".join(words * 250)) for k in range(8)]
