@@ -15,6 +15,7 @@ T0 = dt.datetime(2026, 4, 8)
 
 def test_series_are_not_broadcast_by_the_size_of_their_files(spark, tmp_path):
     # Made-up responses: the files stay far below the 10 MB up to which Spark broadcasts, the parsed values need much more memory.
+    spark = spark.newSession()  # with the settings that a session starts with
     rng = random.Random(1)
     hours = [f"2026-03-{d:02d}T{h:02d}:00:00+01:00" for d in range(2, 9) for h in range(24)]
     rows = [(k, f"unit-{k}", "2026-03-02", "2026-03-09", T0, 200, json.dumps([{"Start": h, "Value": rng.random()} for h in hours])) for k in range(500)]
