@@ -108,7 +108,7 @@ class TrainingTable:
                 both = both.unionByName(known.withColumn("_new", F.lit(0)))
             order = F.struct(F.col("import").isNotNull(), ~F.col("from_minutes"), "_new")
             rows = both.groupBy("meter_id", "time").agg(F.max_by(F.struct("hour", "import", "air_temperature", "date", "from_minutes"), order).alias("r"))
-            return rows.select("meter_id", "time", "r.*")
+            return rows.select("meter_id", "time", "r.*").hint("rebalance", "date")
 
         first_day = replace_dates(merged, f"{self.root}/_staging/{stage}", self.hours_path, spark).agg(F.min("date")).first()[0]
         if first_day is None:

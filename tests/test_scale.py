@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridlens.operators import readings
 from gridlens.plans import inputs
 from gridlens.sources.tables import MINUTE_READINGS, UNIT_ENERGY_PAYLOADS
-from gridlens.streaming.minute_stream import MinuteTables
+from gridlens.streaming.minute_stream import MinuteTables, dated_rows
 
 T0 = dt.datetime(2026, 4, 8)
 
@@ -44,3 +44,14 @@ def test_written_readings_keep_a_few_files_for_each_date(spark, tmp_path):
     assert tables.clean_table(spark).count() == 4000
     files = [f.parent.name for f in tmp_path.glob("clean/date=*/*.parquet")]
     assert len(set(files)) == 3 and max(files.count(d) for d in files) <= 8
+
+
+def test_a_table_is_not_shuffled_to_find_the_dates_of_a_batch(spark, tmp_path):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    days = spark.range(20).select("id", F.date_add(F.lit("2026-04-01").cast("date"), F.col("id").cast("int")).alias("date"))
+    days.write.partitionBy("date").parquet(f"{tmp_path}/table")
+    found = dated_rows(spark, f"{tmp_path}/table", days.where("id < 3").select("date").distinct())
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert found.count() == 3
